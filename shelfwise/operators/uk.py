@@ -252,6 +252,8 @@ def uk_fields(docs: DataFrame) -> DataFrame:
         d["url"].alias("doc_url"),
         F.col("unit_price"),
         d["price"]["formattedValue"].alias("current_price_text"),
+        F.col("raw_price"),
+        F.col("raw_sale").alias("raw_sale_price"),
         spec.alias("spec_lines"),
         "retailer_locale",
         "retailer_locale_name",

@@ -358,11 +358,14 @@ def extract_fields(text: str | None, spec: tuple) -> dict:
     return {f.name: _eval(root, f) for f in spec}
 
 
-def extract_html(pages: DataFrame, spec: tuple, text_col: str = "text", keep: list | None = None) -> DataFrame:
+def extract_html(
+    pages: DataFrame, spec: tuple, text_col: str = "text", keep: list | None = None, keep_text: bool = False
+) -> DataFrame:
     """Add one column per field of ``spec`` to a table of pages, in one Arrow pass.
 
     Only ``keep`` columns and the text are sent to Python; select and filter before calling,
-    because column pruning does not pass through ``mapInArrow``. The page text is dropped.
+    because column pruning does not pass through ``mapInArrow``. The page text is dropped
+    unless ``keep_text``.
     """
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -372,7 +375,8 @@ def extract_html(pages: DataFrame, spec: tuple, text_col: str = "text", keep: li
     keep = list(keep or [c for c in pages.columns if c != text_col])
     src = pages.select(*keep, text_col)
     in_schema = src.schema
-    out_schema = T.StructType([in_schema[c] for c in keep] + list(spec_schema(spec).fields))
+    passed = keep + ([text_col] if keep_text else [])
+    out_schema = T.StructType([in_schema[c] for c in passed] + list(spec_schema(spec).fields))
     ship_package(pages.sparkSession)
     arrow_schema = to_arrow_schema(out_schema)
 
@@ -382,7 +386,7 @@ def extract_html(pages: DataFrame, spec: tuple, text_col: str = "text", keep: li
             n = batch.num_rows
             rows = []
             for i in range(n):
-                r = {c: cols[c][i] for c in keep}
+                r = {c: cols[c][i] for c in passed}
                 r.update(extract_fields(cols[text_col][i], spec))
                 rows.append(r)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
