@@ -118,3 +118,49 @@ def uk_catalogue_job(spark: SparkSession, data_root: str, run_date: str = DEFAUL
 def job_key(retailer_locale: str, run_date: str) -> str:
     """Ledger key ``<shop>-<yyyyMMdd>`` of one shop's run."""
     return f"{retailer_locale.lower()}-{_dt.date.fromisoformat(run_date).strftime('%Y%m%d')}"
+
+
+LEDGER_SCHEMA = "event_id bigint, ts timestamp, job_name string, status string, message string"
+
+
+def record_status(spark: SparkSession, ledger_path: str, job_name: str, status: str, message: str | None = None) -> None:
+    """Append one event to the run ledger (a Parquet table of job events)."""
+    import time
+    import uuid
+
+    event_id = int(time.time() * 1000) * 1000 + uuid.uuid4().int % 1000
+    row = [(event_id, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), job_name, status, message)]
+    spark.createDataFrame(row, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+
+
+def all_shops_catalogue_job(
+    spark: SparkSession,
+    data_root: str,
+    run_date: str = DEFAULT_RUN_DATE,
+    out_root: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Daily workflow: every shop's job, published under one root, registered for SQL.
+
+    Each shop runs on its own; a failing shop is recorded ``FAILED`` in the ledger at
+    ``<out_root>/ledger`` and does not stop the others. Returns the union of the product lists.
+    """
+    from shelfwise.sources.catalog import refresh_catalog, register_catalog
+
+    out_root = out_root or fresh_dir(spark, "workflow")
+    responses = read_table(spark, data_root, "crawl_responses")
+    constants = {r["profile"]: r["retailer_locale"] for r in shop_profiles(spark, data_root).select("profile", "retailer_locale").collect()}
+    for profile in ("dk", "de", "uk"):
+        key = job_key(constants.get(profile, profile), run_date)
+        record_status(spark, f"{out_root}/ledger", key, "RUNNING")
+        try:
+            run_shop_job(spark, data_root, profile, run_date, out_root, responses=responses)
+        except Exception as exc:
+            record_status(spark, f"{out_root}/ledger", key, "FAILED", str(exc)[:500])
+            continue
+        record_status(spark, f"{out_root}/ledger", key, "SUCCEEDED")
+    name = table or f"catalogue_details_{_dt.date.fromisoformat(run_date).strftime('%Y%m%d')}"
+    register_catalog(spark, f"{out_root}/details", name)
+    refresh_catalog(spark, name)
+    listing = read_published(spark, f"{out_root}/list", LIST_SCHEMA)
+    return listing.filter(F.col("scrape_date") == F.lit(run_date).cast("date"))

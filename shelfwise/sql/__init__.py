@@ -1,0 +1,8 @@
+"""Reference SQL for queries whose result plain SQL can state, used to cross-check them.
+
+Each statement reads the landed tables as views named after them (DuckDB dialect).
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
