@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.details import conform_details, product_list, split_rejects
 from shelfwise.profiles import shop_profiles, with_profile
-from shelfwise.schemas import DETAILS_COLUMNS, LIST_SCHEMA, ORDER_COLUMNS, PARTITION_COLUMNS
+from shelfwise.schemas import DETAILS_COLUMNS, LIST_COLUMNS, LIST_SCHEMA, ORDER_COLUMNS, PARTITION_COLUMNS
 from shelfwise.session import fresh_dir
 from shelfwise.sources.responses import read_table
 from shelfwise.sources.snapshot import publish, read_published
@@ -98,9 +98,10 @@ def run_shop_job(
     publish_shop(tables, out_root)
     name = profiles.filter(F.col("profile") == profile).select("retailer_locale_name")
     listing = read_published(spark, f"{out_root}/list", LIST_SCHEMA)
-    return listing.filter(F.col("scrape_date") == F.lit(run_date).cast("date")).join(
+    mine = listing.filter(F.col("scrape_date") == F.lit(run_date).cast("date")).join(
         F.broadcast(name), "retailer_locale_name", "left_semi"
     )
+    return mine.select(*LIST_COLUMNS)
 
 
 def dk_catalogue_job(spark: SparkSession, data_root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None) -> DataFrame:

@@ -222,3 +222,137 @@ def crawl_frontier_job(
         issued = issued.unionByName(nxt).checkpoint()
         level = nxt
     return issued.select("depth", "profile", "kind", "method", "url", "request_body", "fingerprint")
+
+
+# ---- reference SQL (DuckDB, tables as views by name) used to cross-check the jobs above ----
+
+# A body is valid when it decodes as UTF-8; its text drops exactly one leading U+FEFF.
+_UTF8_OK = "(body IS NOT NULL AND try(decode(body)) IS NOT NULL)"
+_TEXT = f"""CASE WHEN {_UTF8_OK} THEN
+    CASE WHEN starts_with(decode(body), chr(65279)) THEN substr(decode(body), 2) ELSE decode(body) END
+END"""
+
+# Every response as text without one leading BOM, with its UTF-8 validity.
+DECODE_RESPONSES_SQL = f"""
+SELECT seq, {_TEXT} AS text, {_UTF8_OK} AS is_valid_utf8 FROM crawl_responses
+"""
+
+# uk product and listing, de listing bodies: validity, document url, item count and pages.
+PARSE_JSON_PAYLOADS_SQL = f"""
+WITH t AS (
+    SELECT seq, profile, kind, {_TEXT} AS text FROM crawl_responses
+    WHERE status = 200 AND ((profile = 'uk' AND kind IN ('product', 'listing'))
+                            OR (profile = 'de' AND kind = 'listing'))
+), v AS (
+    SELECT *, CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS ok FROM t
+)
+SELECT seq, ok AS is_valid,
+       CASE WHEN ok AND profile = 'uk' AND kind = 'product' THEN json_extract_string(text, '$.url') END AS doc_url,
+       CAST(CASE WHEN NOT ok THEN NULL
+                 WHEN profile = 'uk' AND kind = 'listing' THEN json_array_length(text, '$.products')
+                 WHEN profile = 'de' THEN json_array_length(text, '$.listing.products') END AS INTEGER) AS item_count,
+       CAST(CASE WHEN NOT ok THEN NULL
+                 WHEN profile = 'uk' AND kind = 'listing' THEN json_extract(text, '$.pagination.currentPage')
+                 WHEN profile = 'de' THEN json_extract(text, '$.listing.currentPage') END AS INTEGER) AS current_page,
+       CAST(CASE WHEN NOT ok THEN NULL
+                 WHEN profile = 'uk' AND kind = 'listing' THEN json_extract(text, '$.pagination.totalPages')
+                 WHEN profile = 'de' THEN json_extract(text, '$.listing.numberOfPages') END AS INTEGER) AS total_pages
+FROM v
+"""
+
+# Fetches per shop, kind, UTC day and status.
+FETCH_OUTCOMES_DAILY_SQL = f"""
+SELECT profile, kind, CAST(timezone('UTC', fetched_at) AS DATE) AS day, status,
+       count(*) AS n_responses,
+       count(DISTINCT request_id) AS n_requests,
+       count(*) FILTER (WHERE body IS NULL OR octet_length(body) = 0) AS n_empty,
+       count(*) FILTER (WHERE body IS NOT NULL AND NOT {_UTF8_OK}) AS n_bad_utf8
+FROM crawl_responses
+GROUP BY ALL
+"""
+
+# Requests without a status-200 response, with attempts and the status of the last fetch.
+FAILED_REQUESTS_SQL = """
+WITH r AS (
+    SELECT request_id, status,
+           count(*) OVER (PARTITION BY request_id) AS n,
+           max(CASE WHEN status = 200 THEN 1 ELSE 0 END) OVER (PARTITION BY request_id) AS ok,
+           row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, seq DESC) AS rn
+    FROM crawl_responses
+)
+SELECT q.request_id, q.profile, q.kind, q.url, coalesce(r.n, 0) AS n_attempts, r.status AS last_status
+FROM crawl_requests q LEFT JOIN (SELECT * FROM r WHERE rn = 1) r ON q.request_id = r.request_id
+WHERE coalesce(r.ok, 0) = 0
+"""
+
+# Each response with its request's context fields.
+ATTACH_CONTEXT_SQL = """
+SELECT s.seq, s.request_id, q.context.brand_name AS brand_name, q.context.slug AS slug,
+       q.context.category AS category, q.context.page AS page, q.context.is_variant AS is_variant
+FROM crawl_responses s JOIN crawl_requests q ON s.request_id = q.request_id
+"""
+
+# With no limit every request is kept.
+LIMIT_PER_PARENT_SQL = """
+SELECT request_id, parent_request_id, pos, url FROM crawl_requests
+"""
+
+# Request identity: method, body and url without fragment, query pairs sorted.
+_URL0 = "split_part(url, '#', 1)"
+_QUERY = f"CASE WHEN strpos({_URL0}, '?') > 0 THEN substr({_URL0}, strpos({_URL0}, '?') + 1) END"
+_PARAMS = f"list_sort(list_filter(string_split({_QUERY}, '&'), lambda x: x <> ''))"
+_CANONICAL = f"""CASE WHEN {_QUERY} IS NOT NULL AND len({_PARAMS}) > 0
+    THEN split_part({_URL0}, '?', 1) || '?' || array_to_string({_PARAMS}, '&')
+    ELSE split_part({_URL0}, '?', 1) END"""
+
+# First GET per request identity (earliest queued_at, then lowest request_id), all POSTs.
+DEDUP_REQUESTS_FULL_SQL = f"""
+SELECT request_id, profile, kind, method, url, request_body FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY method, coalesce(request_body, ''), {_CANONICAL}
+        ORDER BY queued_at, request_id) AS rn
+    FROM crawl_requests WHERE method = 'GET'
+) WHERE rn = 1
+UNION ALL
+SELECT request_id, profile, kind, method, url, request_body FROM crawl_requests WHERE method <> 'GET'
+"""
+
+DEDUP_REQUESTS_SQL = f"""
+SELECT request_id, method, url FROM ({DEDUP_REQUESTS_FULL_SQL})
+"""
+
+# Responses fetched more than an hour before the latest fetch time of earlier arrivals.
+LATE_ARRIVALS_SQL = """
+WITH w AS (
+    SELECT seq, profile, fetched_at,
+           max(fetched_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+    FROM crawl_responses
+)
+SELECT seq, profile, fetched_at, CAST((epoch_us(m) - epoch_us(fetched_at)) // 1000000 AS BIGINT) AS lag_seconds
+FROM w WHERE epoch_us(m) - epoch_us(fetched_at) > 3600000000
+"""
+
+# One product request per JSON listing item: de by url, uk by code.
+PRODUCT_LINKS_JSON_SQL = f"""
+WITH t AS (
+    SELECT s.seq, s.profile, p.base_url, {_TEXT.replace('body', 's.body')} AS text
+    FROM crawl_responses s JOIN shop_profiles p ON s.profile = p.profile
+    WHERE s.status = 200 AND s.kind = 'listing' AND s.profile IN ('de', 'uk')
+), v AS (
+    SELECT * FROM t WHERE CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END
+), items AS (
+    SELECT seq, profile, base_url,
+           unnest(CASE WHEN profile = 'de' THEN json_extract(text, '$.listing.products[*]')
+                       ELSE json_extract(text, '$.products[*]') END) AS item,
+           unnest(range(CAST(coalesce(CASE WHEN profile = 'de' THEN json_array_length(text, '$.listing.products')
+                                           ELSE json_array_length(text, '$.products') END, 0) AS BIGINT))) AS pos
+    FROM v
+)
+SELECT seq AS parent_seq, CAST(pos AS INTEGER) AS pos, profile,
+       CASE WHEN profile = 'de' THEN base_url || json_extract_string(item, '$.url')
+            ELSE base_url || '/api/v2/products/' || json_extract_string(item, '$.code')
+                 || '?fields=FULL&lang=en_GB&curr=GBP' END AS url
+FROM items
+WHERE (profile = 'de' AND json_extract_string(item, '$.url') IS NOT NULL)
+   OR (profile = 'uk' AND json_extract_string(item, '$.code') IS NOT NULL)
+"""

@@ -41,3 +41,45 @@ def run_status_digest_job(
 
 def job_attempts_summary(spark: SparkSession, root: str) -> DataFrame:
     return G.job_attempts_summary(events(spark, root))
+
+
+# ---- reference SQL (DuckDB, tables as views by name) used to cross-check the jobs above ----
+
+# Final status per job key: latest ts among exact SUCCEEDED/FAILED events, ties by event_id.
+LATEST_JOB_STATUS_SQL = """
+SELECT job_name, status, ts
+FROM (
+    SELECT job_name, status, ts,
+           row_number() OVER (PARTITION BY job_name ORDER BY ts DESC, event_id DESC) AS rn
+    FROM (SELECT DISTINCT event_id, ts, job_name, status FROM job_events
+          WHERE status IN ('SUCCEEDED', 'FAILED'))
+)
+WHERE rn = 1
+"""
+
+# Final statuses of the jobs of 2026-11-30, with the shop name before the first '-'.
+STATUSES_FOR_DATE_SQL = f"""
+SELECT job_name, split_part(job_name, '-', 1) AS name, status
+FROM ({LATEST_JOB_STATUS_SQL})
+WHERE contains(job_name, '{DEFAULT_DIGEST_DATE}')
+  AND split_part(job_name, '-', 1) <> '' AND status <> ''
+"""
+
+# The notification text: heading, then sorted 'name: status' lines.
+STATUS_DIGEST_SQL = f"""
+SELECT '{G.DEFAULT_HEADING}' || coalesce(
+    string_agg(chr(10) || name || ': ' || status, '' ORDER BY name || ': ' || status), '') AS digest
+FROM ({STATUSES_FOR_DATE_SQL})
+"""
+
+# Per job key: distinct events, distinct failures, first and last ts, final status.
+JOB_ATTEMPTS_SUMMARY_SQL = f"""
+SELECT e.job_name,
+       count(DISTINCT e.event_id) AS n_events,
+       count(DISTINCT CASE WHEN e.status = 'FAILED' THEN e.event_id END) AS n_failed,
+       min(e.ts) AS first_ts,
+       max(e.ts) AS last_ts,
+       any_value(l.status) AS final_status
+FROM job_events e LEFT JOIN ({LATEST_JOB_STATUS_SQL}) l ON e.job_name = l.job_name
+GROUP BY e.job_name
+"""

@@ -158,3 +158,149 @@ def price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def top_brands_per_retailer(spark: SparkSession, root: str) -> DataFrame:
     return S.top_brands_per_retailer(snapshot(spark, root))
+
+
+# ---- reference SQL (DuckDB, tables as views by name) used to cross-check the jobs above ----
+
+_DETAILS = ", ".join(DETAILS_COLUMNS)
+_STAGED = "seq, variant_pos, " + _DETAILS
+
+# Staged rows exactly as given (the CSV and Parquet round trips must return them).
+STAGED_ROWS_SQL = f"SELECT {_STAGED} FROM staged_details"
+
+# Published rows of untouched retailer-days plus every staged row, as a bag.
+SNAPSHOT_UPSERT_SQL = f"""
+SELECT {_DETAILS} FROM published_details p
+WHERE NOT EXISTS (SELECT 1 FROM staged_details s
+                  WHERE s.retailer_locale_name = p.retailer_locale_name AND s.scrape_date = p.scrape_date)
+UNION ALL
+SELECT {_DETAILS} FROM staged_details
+"""
+
+# Rows per retailer-day after publishing published, then staged details.
+PUBLISH_SNAPSHOT_SQL = f"""
+SELECT retailer_locale_name, scrape_date, count(*) AS n_rows FROM ({SNAPSHOT_UPSERT_SQL}) GROUP BY ALL
+"""
+
+# Rows and days per retailer of the registered table after both publishes.
+REGISTER_CATALOG_SQL = f"""
+SELECT retailer_locale_name, count(*) AS n_rows, count(DISTINCT scrape_date) AS n_days
+FROM ({SNAPSHOT_UPSERT_SQL}) GROUP BY ALL
+"""
+
+# Both tables as one bag of 19-column rows.
+UNION_DETAILS_SQL = f"""
+SELECT {_DETAILS} FROM published_details UNION ALL SELECT {_DETAILS} FROM staged_details
+"""
+
+# Smallest name per retailer, day and url, ties by seq then variant_pos.
+FIRST_PER_PRODUCT_SQL = f"""
+SELECT {_STAGED} FROM (
+    SELECT *, row_number() OVER (PARTITION BY retailer_locale_name, scrape_date, product_url
+                                 ORDER BY product_name, seq, variant_pos) AS rn
+    FROM staged_details
+) WHERE rn = 1
+"""
+
+# The product list of a finalised staging run.
+FINALISE_STAGING_SQL = f"""
+SELECT retailer_locale, retailer_locale_name, brand_name, product_name, product_url,
+       CAST(strptime(scrape_date, '%Y-%m-%d') AS DATE) AS scrape_date
+FROM ({FIRST_PER_PRODUCT_SQL})
+"""
+
+# The product list of the published snapshot; ties on name by brand, then table order.
+PRODUCT_LIST_SQL = f"""
+SELECT retailer_locale, retailer_locale_name, brand_name, product_name, product_url,
+       CAST(strptime(scrape_date, '%Y-%m-%d') AS DATE) AS scrape_date
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY retailer_locale_name, scrape_date, product_url
+                                 ORDER BY product_name, brand_name, {", ".join(c for c in DETAILS_COLUMNS if c not in ("product_name", "brand_name"))}) AS rn
+    FROM published_details
+) WHERE rn = 1
+"""
+
+# Position in the (product_name, seq, variant_pos) order; equal keys share a position.
+SORT_DETAILS_SQL = f"""
+SELECT {_STAGED}, rank() OVER (ORDER BY product_name, seq, variant_pos) AS position FROM staged_details
+"""
+
+_PLAIN_DECIMAL = r"'^[+-]?(\d+\.?\d*|\.\d+)$'"
+
+
+def _decimal_sql(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, {_PLAIN_DECIMAL}) THEN TRY_CAST({col} AS DECIMAL(12,2)) END"
+
+
+# Typed view of staged rows.
+TYPED_DETAILS_SQL = f"""
+SELECT seq, variant_pos, retailer_locale_name, product_url, product_name,
+       {_decimal_sql('price')} AS price,
+       CASE sale WHEN 'Y' THEN true WHEN 'N' THEN false END AS on_sale,
+       {_decimal_sql('sale_price')} AS sale_price,
+       CASE sold_out WHEN 'Y' THEN true WHEN 'N' THEN false END AS sold_out,
+       CASE WHEN regexp_matches(num_reviews, '^[+-]?\\d+$') THEN TRY_CAST(num_reviews AS BIGINT) END AS num_reviews,
+       CASE WHEN regexp_matches(star_rating, '^[+-]?\\d+([.,]\\d+)?$')
+            THEN TRY_CAST(replace(star_rating, ',', '.') AS DOUBLE) END AS star_rating,
+       CAST(try_strptime(scrape_date, '%Y-%m-%d') AS DATE) AS scrape_date
+FROM staged_details
+"""
+
+# Snapshot rows with their current price (sale price when on sale) as a decimal.
+_PRICED_SNAPSHOT = f"""
+SELECT *, CASE WHEN sale = 'Y' THEN {_decimal_sql('sale_price')} ELSE {_decimal_sql('price')} END AS cur
+FROM ({SNAPSHOT_UPSERT_SQL})
+"""
+
+# Per retailer-day: rows, distinct products, on sale, sold out, mean current price.
+DAILY_CATALOGUE_SUMMARY_SQL = f"""
+SELECT retailer_locale_name, scrape_date, count(*) AS n_rows, count(DISTINCT product_url) AS n_products,
+       count(*) FILTER (WHERE sale = 'Y') AS n_on_sale, count(*) FILTER (WHERE sold_out = 'Y') AS n_sold_out,
+       CAST(avg(cur) AS DOUBLE) AS avg_price
+FROM ({_PRICED_SNAPSHOT}) GROUP BY ALL
+"""
+
+# Items whose lowest current price of a day differs from their previous listed day.
+PRICE_CHANGES_SQL = f"""
+WITH d AS (
+    SELECT retailer_locale_name, product_url, variant_name, scrape_date, min(cur) AS price
+    FROM ({_PRICED_SNAPSHOT}) GROUP BY ALL
+), l AS (
+    SELECT *, lag(scrape_date) OVER w AS prev_date, lag(price) OVER w AS prev_price FROM d
+    WINDOW w AS (PARTITION BY retailer_locale_name, product_url, variant_name ORDER BY scrape_date)
+)
+SELECT retailer_locale_name, product_url, variant_name, scrape_date, prev_date, prev_price, price,
+       CAST(price - prev_price AS DECIMAL(12,2)) AS change
+FROM l
+WHERE prev_date IS NOT NULL AND price IS NOT NULL AND prev_price IS NOT NULL AND price <> prev_price
+"""
+
+# Urls new on a retailer's day, or gone since its previous day.
+NEW_AND_DROPPED_PRODUCTS_SQL = f"""
+WITH listed AS (SELECT DISTINCT retailer_locale_name, scrape_date, product_url FROM ({SNAPSHOT_UPSERT_SQL})),
+days AS (
+    SELECT retailer_locale_name, scrape_date,
+           lag(scrape_date) OVER (PARTITION BY retailer_locale_name ORDER BY scrape_date) AS prev
+    FROM (SELECT DISTINCT retailer_locale_name, scrape_date FROM listed)
+)
+SELECT d.retailer_locale_name, d.scrape_date, c.product_url, 'new' AS change
+FROM days d JOIN listed c ON c.retailer_locale_name = d.retailer_locale_name AND c.scrape_date = d.scrape_date
+WHERE d.prev IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM listed p WHERE p.retailer_locale_name = d.retailer_locale_name
+      AND p.scrape_date = d.prev AND p.product_url = c.product_url)
+UNION ALL
+SELECT d.retailer_locale_name, d.scrape_date, p.product_url, 'dropped' AS change
+FROM days d JOIN listed p ON p.retailer_locale_name = d.retailer_locale_name AND p.scrape_date = d.prev
+WHERE NOT EXISTS (
+    SELECT 1 FROM listed c WHERE c.retailer_locale_name = d.retailer_locale_name
+      AND c.scrape_date = d.scrape_date AND c.product_url = p.product_url)
+"""
+
+# Ten brands with most distinct products per retailer, ties by brand name.
+TOP_BRANDS_PER_RETAILER_SQL = f"""
+SELECT retailer_locale_name, CAST(rank AS INTEGER) AS rank, brand_name, n_products FROM (
+    SELECT *, row_number() OVER (PARTITION BY retailer_locale_name ORDER BY n_products DESC, brand_name) AS rank
+    FROM (SELECT retailer_locale_name, brand_name, count(DISTINCT product_url) AS n_products
+          FROM ({SNAPSHOT_UPSERT_SQL}) WHERE brand_name <> 'N/A' GROUP BY ALL)
+) WHERE rank <= 10
+"""

@@ -206,3 +206,13 @@ def fetches_per_hour_stream(spark: SparkSession, data_root: str, out: str | None
     out = out or fresh_dir(spark, "stream-hourly")
     fetches_per_hour(spark, data_root, data_root, out)
     return sinks.latest_version(spark, f"{out}/state", _HOURLY_SCHEMA)
+
+
+# ---- reference SQL (DuckDB, tables as views by name) used to cross-check the jobs above ----
+
+# Fetches and successes per shop and UTC clock hour of fetch time.
+FETCHES_PER_HOUR_SQL = """
+SELECT profile, timezone('UTC', date_trunc('hour', timezone('UTC', fetched_at))) AS window_start,
+       count(*) AS n_fetches, count(*) FILTER (WHERE status = 200) AS n_ok
+FROM crawl_responses GROUP BY ALL
+"""
