@@ -121,17 +121,17 @@ def de_page_fields(pages: DataFrame) -> DataFrame:
 
 
 def _state_of(slice_text: Column, variant_id: Column) -> Column:
-    price_obj = first_match(slice_text, r'(?s)"price":\{"(.*?)\},')
-    orig_obj = first_match(slice_text, r'(?s)"originalPrice":\{"(.*?)\},')
+    price_obj = first_match(slice_text, r'(?s)"price":\{(.*?)\}')
+    orig_obj = first_match(slice_text, r'(?s)"originalPrice":\{(.*?)\}')
     chars = first_match(slice_text, r'(?d)characteristics":(.*?)\}\],')
     return F.struct(
         variant_id.alias("variant_id"),
         slice_text.isNotNull().alias("has_state"),
         first_match(slice_text, r'(?s)"additionalInfo":"(.*?)"').alias("label"),
         first_match(slice_text, r'(?s)"webId":"(.*?)"').alias("web_id"),
-        F.replace(first_match(slice_text, r'(?s)"state":(.*?),'), F.lit('"'), F.lit("")).alias("state"),
-        first_match(price_obj, r'(?d)"value":(.*?),').alias("price_value"),
-        first_match(orig_obj, r'(?d)"value":(.*?),').alias("original_price"),
+        F.replace(first_match(slice_text, r'(?s)"state":("[^"]*"|[^,}]*)'), F.lit('"'), F.lit("")).alias("state"),
+        first_match(price_obj, r'"value":([^,}]*)').alias("price_value"),
+        first_match(orig_obj, r'"value":([^,}]*)').alias("original_price"),
         strip(first_match(slice_text, r'(?d)"ingredients":(.*?),"')).alias("ingredients_raw"),
         all_matches(chars, r'(?d)"name":"(.*?)",').alias("char_names"),
         all_matches(chars, r'(?d)"values":\[(.*?)\]').alias("char_values"),

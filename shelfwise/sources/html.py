@@ -358,6 +358,19 @@ def extract_fields(text: str | None, spec: tuple) -> dict:
     return {f.name: _eval(root, f) for f in spec}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer partitions than cores.
+
+    Parsing is CPU-bound Python. A large scan already has many more splits than cores and is
+    left as it is (no shuffle); a small input, such as one landed file that is a single row
+    group, would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def extract_html(
     pages: DataFrame, spec: tuple, text_col: str = "text", keep: list | None = None, keep_text: bool = False
 ) -> DataFrame:
@@ -373,7 +386,7 @@ def extract_html(
     from shelfwise.session import ship_package
 
     keep = list(keep or [c for c in pages.columns if c != text_col])
-    src = pages.select(*keep, text_col)
+    src = spread(pages.select(*keep, text_col))
     in_schema = src.schema
     passed = keep + ([text_col] if keep_text else [])
     out_schema = T.StructType([in_schema[c] for c in passed] + list(spec_schema(spec).fields))
