@@ -75,6 +75,7 @@ def details_with_position(details: DataFrame, partitions: int | None = None) ->
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
     return (
+        # One row per range partition: bounded by the partition count.
         local.join(F.broadcast(offsets), "_part")
         .select(*details.columns, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint").alias("position"))
     )

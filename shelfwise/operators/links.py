@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.joins import bounded_broadcast
+
 from shelfwise import profiles as P
 from shelfwise.functions.text import first_match, strip
 from shelfwise.sources.html import extract_html
@@ -21,7 +23,7 @@ LINK_KEYS = ["seq", "request_id", "profile", "url"]
 
 def _constants(profiles: DataFrame, cols: list[str]) -> DataFrame:
     # One row per shop: a bounded broadcast.
-    return F.broadcast(profiles.select("profile", *cols))
+    return bounded_broadcast(profiles.select("profile", *cols))
 
 
 def brand_links(responses: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -73,8 +75,9 @@ def listing_requests(responses: DataFrame, requests: DataFrame, profiles: DataFr
     pages = payloads(responses, "de", "brand_page").join(
         requests.select("request_id", F.col("context.slug").alias("slug")), "request_id", "left"
     )
-    pages = pages.join(F.broadcast(consts.select("profile", "base_url", "listing_page_size")), "profile")
-    category = first_match(F.col("text"), r'(?Ud)"category":\s\[(.+?)\]')
+    pages = pages.join(bounded_broadcast(consts.select("profile", "base_url", "listing_page_size")), "profile")
+    # The text up to the next ']' after the first '"category": [' (none when empty).
+    category = first_match(F.col("text"), r'(?U)"category":\s\[([^\]]+)\]')
     de = pages.filter(category.isNotNull()).select(
         "profile",
         F.col("seq").alias("parent_seq"),
@@ -90,7 +93,7 @@ def listing_requests(responses: DataFrame, requests: DataFrame, profiles: DataFr
         ).alias("request_body"),
     )
     links = brand_links(responses, profiles).filter(F.col("profile") == "uk")
-    links = links.join(F.broadcast(consts.select("profile", "base_url", "listing_page_size")), "profile")
+    links = links.join(bounded_broadcast(consts.select("profile", "base_url", "listing_page_size")), "profile")
     uk = links.select(
         "profile",
         F.col("seq").alias("parent_seq"),

@@ -23,11 +23,23 @@ def canonical_url(url: Column | str) -> Column:
     return F.when(has_query & (F.size(params) > 0), F.concat(base, F.lit("?"), F.array_join(params, "&"))).otherwise(base)
 
 
-def fingerprint(method: Column | str, body: Column | str, url: Column | str) -> Column:
-    """SHA-256 over method, body text and canonical URL."""
-    return F.sha2(
-        F.concat_ws("\u0001", col_or(method), F.coalesce(col_or(body), F.lit("")), canonical_url(url)), 256
-    )
+def canonical_json(body: Column | str) -> Column:
+    """A JSON object body by value: keys sorted, values re-serialised; other text unchanged.
+
+    Two bodies that differ only in white space, escapes or key order get the same text.
+    """
+    b = col_or(body)
+    entries = F.map_entries(F.from_json(b, "map<string,string>"))
+    return F.coalesce(F.to_json(F.map_from_entries(F.array_sort(entries))), b)
+
+
+def fingerprint(method: Column | str, body: Column | str, url: Column | str, json_body: bool = False) -> Column:
+    """SHA-256 over method, body and canonical URL.
+
+    The body is compared as text, or by JSON value when ``json_body`` is set.
+    """
+    b = canonical_json(body) if json_body else col_or(body)
+    return F.sha2(F.concat_ws("\u0001", col_or(method), F.coalesce(b, F.lit("")), canonical_url(url)), 256)
 
 
 def with_fingerprint(requests: DataFrame) -> DataFrame:

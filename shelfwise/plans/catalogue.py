@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.joins import bounded_broadcast
+
 from shelfwise.operators.details import conform_details, product_list, split_rejects
 from shelfwise.profiles import shop_profiles, with_profile
 from shelfwise.schemas import DETAILS_COLUMNS, LIST_COLUMNS, LIST_SCHEMA, ORDER_COLUMNS, PARTITION_COLUMNS
@@ -99,7 +101,7 @@ def run_shop_job(
     name = profiles.filter(F.col("profile") == profile).select("retailer_locale_name")
     listing = read_published(spark, f"{out_root}/list", LIST_SCHEMA)
     mine = listing.filter(F.col("scrape_date") == F.lit(run_date).cast("date")).join(
-        F.broadcast(name), "retailer_locale_name", "left_semi"
+        bounded_broadcast(name), "retailer_locale_name", "left_semi"
     )
     return mine.select(*LIST_COLUMNS)
 

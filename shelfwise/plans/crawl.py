@@ -166,7 +166,7 @@ def _children(responses: DataFrame, requests: DataFrame, profiles: DataFrame, fo
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("fingerprint", Q.fingerprint("method", "request_body", "url"))
+    return out.withColumn("fingerprint", Q.fingerprint("method", "request_body", "url", json_body=True))
 
 
 def crawl_frontier_job(
@@ -188,7 +188,7 @@ def crawl_frontier_job(
         responses.filter(F.col("status") == 200)
         .select("seq", "request_id")
         .join(requests.select("request_id", "method", "url", "request_body"), "request_id")
-        .select("seq", Q.fingerprint("method", "request_body", "url").alias("fingerprint"))
+        .select("seq", Q.fingerprint("method", "request_body", "url", json_body=True).alias("fingerprint"))
     )
     edges = _children(responses, requests, profiles, follow_next_pages)
     edges = edges.join(fetched.withColumnRenamed("seq", "parent_seq").withColumnRenamed("fingerprint", "parent_fp"), "parent_seq")
@@ -203,7 +203,7 @@ def crawl_frontier_job(
         F.explode("seed_urls").alias("url"),
         F.lit(None).cast("string").alias("request_body"),
     )
-    level = seeds_dk.unionByName(seeds_idx).withColumn("fingerprint", Q.fingerprint("method", "request_body", "url"))
+    level = seeds_dk.unionByName(seeds_idx).withColumn("fingerprint", Q.fingerprint("method", "request_body", "url", json_body=True))
     level = level.dropDuplicates(["fingerprint"]).withColumn("depth", F.lit(0)).checkpoint()
     issued = level
     for depth in range(1, max_levels + 1):

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.joins import bounded_broadcast
+
 from shelfwise.sources.html import Field
 
 PROFILES = ("dk", "de", "uk")
@@ -136,7 +138,7 @@ def shop_profiles(spark: SparkSession, root: str) -> DataFrame:
 def with_profile(df: DataFrame, profiles: DataFrame, cols: list[str]) -> DataFrame:
     """Attach shop constants by ``profile``.
 
-    ``shop_profiles`` has one row per shop (a handful), so it is broadcast.
+    ``shop_profiles`` has one row per shop, so it is broadcast once its size is checked.
     """
     p = profiles.select("profile", *cols)
-    return df.join(F.broadcast(p), "profile", "left")
+    return df.join(bounded_broadcast(p), "profile", "left")

@@ -67,6 +67,7 @@ def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """The newest version of a table written by :func:`upsert_versioned`."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     df = spark.read.schema(full).option("basePath", path).parquet(path)
+    # A global aggregate has exactly one row.
     newest = df.agg(F.max("batch_id").alias("batch_id"))
     return df.join(F.broadcast(newest), "batch_id", "left_semi").drop("batch_id")
 
