@@ -11,13 +11,22 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _SHIPPED_CONF = "spark.shelfwise.codeShipped"
+# Checkpoint folder used when the session names none (local runs only).
+_LOCAL_ROOT: str | None = None
 
 
-def build_session(app: str = "shelfwise", master: str | None = None, partitions: int = 8) -> SparkSession:
-    """A session with the settings the operators assume: UTC, AQE on, no UI."""
+def build_session(
+    app: str = "shelfwise", master: str | None = None, partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with the settings the operators assume: UTC, AQE on, no UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (shared storage on a cluster).
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     builder = (
         builder.config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -34,15 +43,19 @@ def build_session(app: str = "shelfwise", master: str | None = None, partitions:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. When it is unset (a local run or a test)
-    a fresh local folder is created and recorded in the session.
+    On a cluster this must be set (at submit time) to shared storage. When it is unset, as in
+    a local run or a test, the SparkContext's checkpoint folder is used, and failing that a
+    fresh local folder is created for this application.
     """
+    global _LOCAL_ROOT
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="shelfwise-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if _LOCAL_ROOT is None:
+            _LOCAL_ROOT = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="shelfwise-ckpt-")
+        root = _LOCAL_ROOT
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
