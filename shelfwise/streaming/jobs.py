@@ -93,39 +93,70 @@ _DEDUP_SCHEMA = T.StructType(
 )
 
 
+_REQUEST_DDL = (
+    "fingerprint string, request_id bigint, profile string, kind string, method string, url string, "
+    "request_body string, queued_at timestamp"
+)
+
+
+def _earliest_per_fingerprint(batches):
+    """Within one partition, keep the earliest request (queued_at, request_id) per fingerprint."""
+    import pandas as pd
+
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True).sort_values(["fingerprint", "queued_at", "request_id"], kind="stable")
+    yield rows.drop_duplicates("fingerprint", keep="first")
+
+
+def _emit_once(key, pdfs, state):
+    """Emit a fingerprint's earliest request the first time the fingerprint is seen in the run."""
+    import pandas as pd
+
+    if state.exists:
+        return
+    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["queued_at", "request_id"], kind="stable")
+    state.update((True,))
+    yield rows.head(1)
+
+
 def stream_request_dedup(spark: SparkSession, landing: str, data_root: str, out: str, files_per_trigger: int | None = None) -> None:
     """Emit each GET fingerprint once per run (its earliest request); POSTs pass.
 
-    Within a micro-batch the earliest request per fingerprint is chosen by aggregation;
-    fingerprints emitted by earlier batches (the run's dedup state, kept in the sink itself)
-    are dropped. A replayed batch sees the same earlier batches and rewrites the same rows.
+    The set of fingerprints already emitted is the query's keyed state (one flag per
+    fingerprint, kept in the checkpoint's state store), so a restart resumes without
+    re-emitting and a micro-batch only touches the state of its own fingerprints. Before the
+    shuffle, each partition keeps one row per fingerprint, so a request queued very many
+    times does not pile into one task. The sink is the exactly-once Parquet file sink.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     schema = read_table(spark, data_root, "crawl_requests").schema
     stream = sinks.stream_table(spark, landing, "crawl_requests", schema, files_per_trigger)
-    sinks.ensure_table(spark, f"{out}/gets", _DEDUP_SCHEMA)
-    sinks.ensure_table(spark, f"{out}/posts", _DEDUP_SCHEMA)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fp = with_fingerprint(batch)
-        gets = fp.filter(F.col("method") == "GET")
-        first = gets.groupBy("fingerprint").agg(
-            F.min(F.struct("queued_at", "request_id", "profile", "kind", "method", "url", "request_body")).alias("r")
-        )
-        first = first.select("fingerprint", *[F.col(f"r.{c}").alias(c) for c in _REQUEST_COLS])
-        seen = sinks.read_batches(spark, f"{out}/gets", _DEDUP_SCHEMA, before=batch_id).select("fingerprint")
-        sinks.write_batch(first.join(seen, "fingerprint", "left_anti"), f"{out}/gets", batch_id)
-        posts = fp.filter(F.col("method") != "GET").select("fingerprint", *_REQUEST_COLS)
-        sinks.write_batch(posts, f"{out}/posts", batch_id)
-
-    _run(stream.writeStream.foreachBatch(each_batch), f"{out}/_checkpoint")
+    fp = with_fingerprint(stream).select(*[c.split(" ")[0] for c in _REQUEST_DDL.split(", ")])
+    gets = (
+        fp.filter(F.col("method") == "GET")
+        .mapInPandas(_earliest_per_fingerprint, _REQUEST_DDL)
+        .groupBy("fingerprint")
+        .applyInPandasWithState(_emit_once, _REQUEST_DDL, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    )
+    posts = fp.filter(F.col("method") != "GET")
+    out_rows = gets.unionByName(posts).select("fingerprint", *_REQUEST_COLS)
+    query = out_rows.writeStream.format("parquet").outputMode("append").option("path", f"{out}/requests")
+    _run(query, f"{out}/_checkpoint")
 
 
 def stream_request_dedup_job(spark: SparkSession, data_root: str, out: str | None = None) -> DataFrame:
+    """Stream the landed requests through the dedup and return everything emitted."""
     out = out or fresh_dir(spark, "stream-dedup")
     stream_request_dedup(spark, data_root, data_root, out)
-    gets = sinks.read_batches(spark, f"{out}/gets", _DEDUP_SCHEMA)
-    posts = sinks.read_batches(spark, f"{out}/posts", _DEDUP_SCHEMA)
-    return gets.unionByName(posts).select(*_REQUEST_COLS)
+    return read_emitted_requests(spark, out)
+
+
+def read_emitted_requests(spark: SparkSession, out: str) -> DataFrame:
+    """The requests a dedup stream has emitted so far (committed micro-batches only)."""
+    return spark.read.schema(_DEDUP_SCHEMA).parquet(f"{out}/requests").select(*_REQUEST_COLS)
 
 
 # ---- latest job status -----------------------------------------------------------------------

@@ -50,9 +50,7 @@ def test_request_dedup_stream_restarts(spark, sf001, landing, workdir):
     for i, piece in enumerate(land(sf001, "crawl_requests", landing, ["queued_at", "request_id"], 3)):
         write_piece(piece, landing, "crawl_requests", i)
         jobs.stream_request_dedup(spark, landing, sf001, out)
-    gets = sinks.read_batches(spark, f"{out}/gets", jobs._DEDUP_SCHEMA)
-    posts = sinks.read_batches(spark, f"{out}/posts", jobs._DEDUP_SCHEMA)
-    got = gets.unionByName(posts).select("request_id", "profile", "kind", "method", "url", "request_body")
+    got = jobs.read_emitted_requests(spark, out)
     assert spark_rows(got) == duckdb_rows(sf001, crawl.DEDUP_REQUESTS_FULL_SQL)
 
 
