@@ -56,6 +56,76 @@ def shop_fields(responses: DataFrame, requests: DataFrame, profiles: DataFrame,
     raise ValueError(f"unknown profile {profile!r}")
 
 
+def _code_signature() -> str:
+    """A digest of this package's source, so parsed tables of older code are never reused."""
+    global _CODE_SIG
+    if _CODE_SIG is None:
+        import hashlib
+        import os
+
+        h = hashlib.sha256()
+        pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        for folder, _dirs, files in sorted(os.walk(pkg)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    with open(os.path.join(folder, f), "rb") as fh:
+                        h.update(f.encode() + fh.read())
+        _CODE_SIG = h.hexdigest()[:16]
+    return _CODE_SIG
+
+
+_CODE_SIG: str | None = None
+# Landed tables a shop's parsed fields depend on.
+PARSE_INPUTS = ("crawl_responses", "crawl_requests", "shop_profiles")
+
+
+def _input_signature(spark: SparkSession, data_root: str) -> str:
+    """A digest of the landed input files (paths, sizes, modification times) and the code."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha256(_code_signature().encode())
+    for name in PARSE_INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_root}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        it = fs.listFiles(path, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        h.update("\n".join(sorted(entries)).encode())
+    return h.hexdigest()[:24]
+
+
+def parsed_shop_fields(spark: SparkSession, data_root: str, profile: str) -> DataFrame:
+    """One shop's fields, parsed once per landed input and code version, then reused.
+
+    The first call writes the fields to a work table under the checkpoint root (shared
+    storage on a cluster); later calls over unchanged input read that table instead of
+    parsing the pages again. A table is written to a fresh folder and then renamed into
+    place, so a concurrent or failed writer never leaves a partial table behind.
+    """
+    from shelfwise.session import checkpoint_root
+
+    path = f"{checkpoint_root(spark)}/parsed-fields/{profile}-{_input_signature(spark, data_root)}"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+        responses = read_table(spark, data_root, "crawl_responses")
+        requests = read_table(spark, data_root, "crawl_requests")
+        profiles = shop_profiles(spark, data_root)
+        tmp = fresh_dir(spark, f"parsed-{profile}")
+        shop_fields(responses, requests, profiles, profile).write.parquet(tmp)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), target):
+            # Another writer got there first; drop our own copy.
+            fs.delete(jvm.org.apache.hadoop.fs.Path(tmp), True)
+    return spark.read.parquet(path)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and continue from the written table (cuts lineage, parses once)."""
     df.write.mode("errorifexists").parquet(path)
@@ -91,11 +161,13 @@ def run_shop_job(
     responses: DataFrame | None = None,
 ) -> DataFrame:
     """Build, publish and return one shop's product list for ``run_date``."""
-    responses = responses if responses is not None else read_table(spark, data_root, "crawl_responses")
     requests = read_table(spark, data_root, "crawl_requests")
     profiles = shop_profiles(spark, data_root)
     out_root = out_root or fresh_dir(spark, "catalogue")
-    fields = materialize(shop_fields(responses, requests, profiles, profile), fresh_dir(spark, f"fields-{profile}"))
+    if responses is None:
+        fields = parsed_shop_fields(spark, data_root, profile)
+    else:
+        fields = materialize(shop_fields(responses, requests, profiles, profile), fresh_dir(spark, f"fields-{profile}"))
     tables = shop_tables(fields, run_date)
     publish_shop(tables, out_root)
     name = profiles.filter(F.col("profile") == profile).select("retailer_locale_name")
@@ -151,13 +223,12 @@ def all_shops_catalogue_job(
     from shelfwise.sources.catalog import refresh_catalog, register_catalog
 
     out_root = out_root or fresh_dir(spark, "workflow")
-    responses = read_table(spark, data_root, "crawl_responses")
     constants = {r["profile"]: r["retailer_locale"] for r in shop_profiles(spark, data_root).select("profile", "retailer_locale").collect()}
     for profile in ("dk", "de", "uk"):
         key = job_key(constants.get(profile, profile), run_date)
         record_status(spark, f"{out_root}/ledger", key, "RUNNING")
         try:
-            run_shop_job(spark, data_root, profile, run_date, out_root, responses=responses)
+            run_shop_job(spark, data_root, profile, run_date, out_root)
         except Exception as exc:
             record_status(spark, f"{out_root}/ledger", key, "FAILED", str(exc)[:500])
             continue

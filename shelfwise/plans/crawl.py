@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import links as L
 from shelfwise.operators import reports as R
 from shelfwise.operators import requests as Q
-from shelfwise.plans.catalogue import shop_fields
+from shelfwise.plans.catalogue import parsed_shop_fields
 from shelfwise.profiles import shop_profiles, with_profile
 from shelfwise.sources.json_payloads import parse_json_payloads as _parse_json
 from shelfwise.sources.responses import decode_responses as _decode
@@ -57,8 +57,8 @@ def product_links_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def variant_links(spark: SparkSession, root: str) -> DataFrame:
-    responses, requests, profiles = _tables(spark, root)
-    dk = shop_fields(responses, requests, profiles, "dk")
+    _, requests, profiles = _tables(spark, root)
+    dk = parsed_shop_fields(spark, root, "dk")
     dk = with_profile(dk.drop("retailer_locale", "retailer_locale_name"), profiles, ["base_url"])
     return L.variant_links(dk, requests)
 
@@ -101,19 +101,19 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejects_daily(spark: SparkSession, root: str) -> DataFrame:
-    responses, requests, profiles = _tables(spark, root)
-    return R.rejects_daily([shop_fields(responses, requests, profiles, p) for p in ("dk", "de", "uk")])
+    return R.rejects_daily([parsed_shop_fields(spark, root, p) for p in ("dk", "de", "uk")])
 
 
 def price_track_series(spark: SparkSession, root: str) -> DataFrame:
-    responses, requests, profiles = _tables(spark, root)
-    return R.price_track_series({p: shop_fields(responses, requests, profiles, p) for p in ("dk", "de", "uk")})
+    return R.price_track_series({p: parsed_shop_fields(spark, root, p) for p in ("dk", "de", "uk")})
 
 
 # ---- crawl frontier ----------------------------------------------------------------------
 
 
-def _children(responses: DataFrame, requests: DataFrame, profiles: DataFrame, follow_next_pages: bool) -> DataFrame:
+def _children(
+    responses: DataFrame, requests: DataFrame, profiles: DataFrame, dk_fields: DataFrame, follow_next_pages: bool
+) -> DataFrame:
     """Every link any landed response yields: (parent seq, profile, kind, method, url, body)."""
     listing = L.listing_requests(responses, requests, profiles).filter(F.col("parent_seq").isNotNull())
     parts = [
@@ -145,8 +145,7 @@ def _children(responses: DataFrame, requests: DataFrame, profiles: DataFrame, fo
             F.lit(None).cast("string").alias("request_body"),
         ),
     ]
-    dk = shop_fields(responses, requests, profiles, "dk")
-    dk = with_profile(dk.drop("retailer_locale", "retailer_locale_name"), profiles, ["base_url"])
+    dk = with_profile(dk_fields.drop("retailer_locale", "retailer_locale_name"), profiles, ["base_url"])
     parts.append(
         L.variant_links(dk, requests).select(
             "parent_seq",
@@ -190,7 +189,7 @@ def crawl_frontier_job(
         .join(requests.select("request_id", "method", "url", "request_body"), "request_id")
         .select("seq", Q.fingerprint("method", "request_body", "url", json_body=True).alias("fingerprint"))
     )
-    edges = _children(responses, requests, profiles, follow_next_pages)
+    edges = _children(responses, requests, profiles, parsed_shop_fields(spark, root, "dk"), follow_next_pages)
     edges = edges.join(fetched.withColumnRenamed("seq", "parent_seq").withColumnRenamed("fingerprint", "parent_fp"), "parent_seq")
     edges = edges.select("parent_fp", "profile", "kind", "method", "url", "request_body", "fingerprint").checkpoint()
 

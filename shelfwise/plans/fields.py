@@ -15,16 +15,14 @@ from shelfwise.functions.sizes import size_from_unit_price as unit_price_size
 from shelfwise.operators.de import brand_from_url as de_brand
 from shelfwise.operators.de import clean_description
 from shelfwise.operators.details import conform_details
-from shelfwise.plans.catalogue import DEFAULT_RUN_DATE, shop_fields
+from shelfwise.plans.catalogue import DEFAULT_RUN_DATE, parsed_shop_fields
 from shelfwise.profiles import shop_profiles
 from shelfwise.sources.responses import read_table
 
 
 def all_fields(spark: SparkSession, root: str, profiles: tuple = ("dk", "de", "uk")) -> dict[str, DataFrame]:
-    responses = read_table(spark, root, "crawl_responses")
-    requests = read_table(spark, root, "crawl_requests")
-    shops = shop_profiles(spark, root)
-    return {p: shop_fields(responses, requests, shops, p) for p in profiles}
+    """Each shop's parsed fields (pages are parsed once per landed input, then reused)."""
+    return {p: parsed_shop_fields(spark, root, p) for p in profiles}
 
 
 def _accepted(df: DataFrame) -> DataFrame:
