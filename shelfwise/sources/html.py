@@ -247,10 +247,20 @@ def _iter_elements(node: Node, include_self: bool) -> Iterator[Node]:
             stack.pop()
 
 
-def select(ctx: Node, chain: list) -> list:
-    """Elements at or under ``ctx`` matching the chain, in document order."""
+def select(ctx: Node, chain: list, elements: list | None = None) -> list:
+    """Elements at or under ``ctx`` matching the chain, in document order.
+
+    ``elements`` may hold the elements under ``ctx`` in document order (computed once per
+    page and shared by all selectors). Candidates are tested on the last compound first, so
+    the walk up the ancestors only happens for elements that can match.
+    """
     last = len(chain) - 1
-    return [n for n in _iter_elements(ctx, True) if _match_chain(n, chain, last, ctx)]
+    tail = chain[last]
+    nodes = elements if elements is not None else _iter_elements(ctx, True)
+    return [
+        n for n in nodes
+        if (tail.tag is None or n.tag == tail.tag) and _match_chain(n, chain, last, ctx)
+    ]
 
 
 def texts_under(node: Node) -> list:
@@ -319,8 +329,8 @@ def _chain(sel: str) -> list:
     return c
 
 
-def _eval(ctx: Node, f: Field):
-    matches = [ctx] if f.selector is None else select(ctx, _chain(f.selector))
+def _eval(ctx: Node, f: Field, elements: list | None = None):
+    matches = [ctx] if f.selector is None else select(ctx, _chain(f.selector), elements)
     k = f.kind
     if k == "text":
         for m in matches:
@@ -355,7 +365,8 @@ def extract_fields(text: str | None, spec: tuple) -> dict:
     if text is None:
         return {f.name: None for f in spec}
     root = parse_html(text)
-    return {f.name: _eval(root, f) for f in spec}
+    elements = list(_iter_elements(root, False))
+    return {f.name: _eval(root, f, elements) for f in spec}
 
 
 def spread(df: DataFrame) -> DataFrame:
