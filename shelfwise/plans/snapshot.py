@@ -160,6 +160,16 @@ def top_brands_per_retailer(spark: SparkSession, root: str) -> DataFrame:
     return S.top_brands_per_retailer(snapshot(spark, root))
 
 
+def product_lifespans(spark: SparkSession, root: str) -> DataFrame:
+    """First and last listed day and days listed, per retailer and product, over the snapshot."""
+    return S.product_lifespans(snapshot(spark, root))
+
+
+def discount_depth_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Discounted rows and their mean and largest discount percent per retailer-day."""
+    return S.discount_depth_daily(snapshot(spark, root))
+
+
 # ---- reference SQL (DuckDB, tables as views by name) used to cross-check the jobs above ----
 
 _DETAILS = ", ".join(DETAILS_COLUMNS)
@@ -304,3 +314,26 @@ SELECT retailer_locale_name, CAST(rank AS INTEGER) AS rank, brand_name, n_produc
           FROM ({SNAPSHOT_UPSERT_SQL}) WHERE brand_name <> 'N/A' GROUP BY ALL)
 ) WHERE rank <= 10
 """
+
+# First and last listed day and days listed per retailer and product.
+PRODUCT_LIFESPANS_SQL = f"""
+SELECT retailer_locale_name, product_url, min(scrape_date) AS first_date, max(scrape_date) AS last_date,
+       count(DISTINCT scrape_date) AS n_days
+FROM ({SNAPSHOT_UPSERT_SQL}) GROUP BY ALL
+"""
+
+# Rows on sale with both prices readable, and their discount percent, per retailer-day.
+DISCOUNT_DEPTH_DAILY_SQL = f"""
+WITH p AS (
+    SELECT retailer_locale_name, scrape_date, {_decimal_sql('price')} AS price,
+           {_decimal_sql('sale_price')} AS sale_price, sale
+    FROM ({SNAPSHOT_UPSERT_SQL})
+), d AS (
+    SELECT retailer_locale_name, scrape_date,
+           CAST((price - sale_price) * 100 / price AS DOUBLE) AS pct
+    FROM p WHERE sale = 'Y' AND price > 0 AND sale_price IS NOT NULL
+)
+SELECT retailer_locale_name, scrape_date, count(*) AS n_discounted, avg(pct) AS avg_discount_pct,
+       max(pct) AS max_discount_pct
+FROM d GROUP BY ALL
+"""
