@@ -180,3 +180,26 @@ def test_de_variants_and_prices(de):
 
 def test_de_page_missing_state_field_is_rejected(de):
     assert {r["seq"] for r in de.rejects.collect()} == {2}
+
+
+# (picker, variant label, selected-variant text) -> (product_size, variant_name); made-up pages
+DE_SIZE_CASES = [
+    ("size", "30 ml", "30 ml", "30 ml", "71"),         # size type: the label; name falls back to webId
+    ("size", "100", "100 ml", "100 ml", "72"),         # the unit of the selected text is appended
+    ("color", "Rose", "Rose 50 ml", "50 ml", "Rose"),  # colour: size from the selected text's number and unit
+    ("color", "Gold 15 ml", "Gold", "15 ml", "Gold 15 ml"),  # colour: size found in the name
+    ("color", "50 ml", "50", "50 ml", "75"),           # a name equal to the size is replaced by webId
+    ("hidden", "2,5 ml", "2,5 ml", "2.5 ml", "76"),    # no type: size from the label, decimal comma to dot
+    ("hidden", "Set", "", "1 ks", "77"),               # nothing found: the default size
+]
+
+
+def test_de_size_and_name_fallbacks(spark):
+    rows = []
+    for i, (picker, label, selected, _, _) in enumerate(DE_SIZE_CASES):
+        vid = str(71 + i)
+        page = S.de_page("P", "S", [vid], {vid: de_variant(vid, label, 5.0)}, picker=picker, selected=selected)
+        rows.append((i + 1, 200 + i, "de", "product", f"{DE}/marke/ding/p-{vid}/", 200, page))
+    tables = build(spark, "de", rows)
+    got = {r["seq"]: (r["product_size"], r["variant_name"]) for r in tables.details.collect()}
+    assert got == {i + 1: (c[3], c[4]) for i, c in enumerate(DE_SIZE_CASES)}
