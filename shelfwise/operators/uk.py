@@ -101,8 +101,6 @@ def uk_fields(docs: DataFrame) -> DataFrame:
             F.col("entries"),
             lambda e: F.struct(
                 e["key"].alias("raw_key"), e["value"].alias("raw_value"), title_case(e["key"]).alias("title"),
-                (~_has(e, "key") | e["key"].isNull()).alias("no_key"),
-                (~_has(e, "value") | e["value"].isNull()).alias("no_value"),
             ),
         ).alias("titled"),
     )
@@ -117,9 +115,6 @@ def uk_fields(docs: DataFrame) -> DataFrame:
         "*",
         raw_price.alias("raw_price"),
         raw_sale.alias("raw_sale"),
-        F.exists(F.col("titled"), lambda e: e["no_key"] | (~contains_text(e["title"], "Uses") & e["no_value"])).alias(
-            "bad_entry"
-        ),
         F.transform(
             kept,
             lambda e: F.struct(
@@ -152,7 +147,6 @@ def uk_fields(docs: DataFrame) -> DataFrame:
         .when(~has_key("name"), F.lit("missing name"))
         .when(~has_key("productInformation"), F.lit("missing productInformation"))
         .when(~has_key("shortDescription") | F.col("short").isNull(), F.lit("missing shortDescription"))
-        .when(F.col("bad_entry"), F.lit("product information entry without key or value"))
         .when(sel.isNull() | ~_has(sel, "stock") | F.col("stock_level").isNull(), F.lit("missing stock level"))
         .when(~_has(sel, "variantOptionQualifiers"), F.lit("missing variantOptionQualifiers"))
     )

@@ -203,3 +203,33 @@ def test_de_size_and_name_fallbacks(spark):
     tables = build(spark, "de", rows)
     got = {r["seq"]: (r["product_size"], r["variant_name"]) for r in tables.details.collect()}
     assert got == {i + 1: (c[3], c[4]) for i, c in enumerate(DE_SIZE_CASES)}
+
+
+def uk_quals(*pairs):
+    return [{"selected": {"url": "/lenses/daily-8-6/p/3000", "stock": {"stockLevel": 1},
+                          "variantOptionQualifiers": [{"name": n, "value": v} for n, v in pairs]}}]
+
+
+# (qualifiers, contentUnitPrice, name, price) -> (product_size, variant_name); made-up documents
+UK_SIZE_CASES = [
+    ((("Size", "3 Pack"),), "£1.00 each", "Cotton Pads", "£3.00", "3 Pack", "N/A"),
+    ((("Size", "0EA"),), "£2.00 per 100ml", "Toner", "£5.00", "250.0ml", "N/A"),
+    ((("Size", "50ML"),), "60p per 100ml", "Gel", "£1.50", "250ml", "N/A"),
+    ((("Color", "Ruby"), ("Size", "0EA")), None, "Lip Tint 4g", "£4.00", "4g", "Ruby"),
+    ((("Color", "#N/A"),), "£1.00 per kg", "Balm", "£2.00", "N/A", "N/A"),
+    ((("Size", "2 Pack"), ("Base Curve", "8.6")), "£1.00 each", "Lenses", "£9.00", "8 6", "N/A"),
+]
+
+
+def test_uk_size_and_variant_rules(spark):
+    rows, reqs = [], []
+    for i, (quals, unit, name, price, _, _) in enumerate(UK_SIZE_CASES):
+        doc = uk_doc(name=name, price={"formattedValue": price}, baseOptions=uk_quals(*quals))
+        if unit is None:
+            doc.pop("contentUnitPrice")
+        else:
+            doc["contentUnitPrice"] = unit
+        rows.append((i + 1, 300 + i, "uk", "product", f"{UK}/api/v2/products/{i}", 200, doc))
+    tables = build(spark, "uk", rows)
+    got = {r["seq"]: (r["product_size"], r["variant_name"]) for r in tables.details.collect()}
+    assert got == {i + 1: (c[4], c[5]) for i, c in enumerate(UK_SIZE_CASES)}
