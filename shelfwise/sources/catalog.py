@@ -13,6 +13,10 @@ def register_catalog(spark: SparkSession, details_root: str, name: str) -> None:
     The table is partitioned by retailer and day like the folders under the root; call
     :func:`refresh_catalog` after each publish so new days become visible.
     """
+    current = table_location(spark, name)
+    if current is not None and current != qualified(spark, details_root):
+        # An external table over another root: re-point it (its files stay where they are).
+        spark.sql(f"DROP TABLE {name}")
     data_cols = [c for c in DETAILS_COLUMNS if c not in PARTITION_COLUMNS]
     cols = ", ".join(f"`{c}` STRING" for c in data_cols + PARTITION_COLUMNS)
     parts = ", ".join(PARTITION_COLUMNS)
@@ -26,3 +30,19 @@ def refresh_catalog(spark: SparkSession, name: str) -> None:
     """Pick up partitions published since the table was registered or last refreshed."""
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme and authority, as the catalogue stores it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location of table ``name``, or None when there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/") if rows else None
