@@ -9,6 +9,7 @@ landed and stops; the same code runs continuously with a processing-time trigger
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,16 +53,21 @@ def stream_details(
     sinks.ensure_table(spark, f"{out}/rejects", REJECTS_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.filter(F.col("kind") == "product").persist()
+        # Each shop's pages are parsed once per batch; details and rejects both read them.
+        parsed = [
+            shop_fields(batch.filter(F.col("kind") == "product"), requests, profiles, p).persist(StorageLevel.MEMORY_AND_DISK)
+            for p in ("dk", "de", "uk")
+        ]
         details, rejects = None, None
-        for p in ("dk", "de", "uk"):
-            good, bad = split_rejects(shop_fields(batch, requests, profiles, p))
+        for fields in parsed:
+            good, bad = split_rejects(fields)
             d = conform_details(good, run_date)
             details = d if details is None else details.unionByName(d)
             rejects = bad if rejects is None else rejects.unionByName(bad)
         sinks.write_batch(details, f"{out}/details", batch_id)
         sinks.write_batch(rejects, f"{out}/rejects", batch_id)
-        batch.unpersist()
+        for fields in parsed:
+            fields.unpersist()
 
     _run(stream.writeStream.foreachBatch(each_batch), f"{out}/_checkpoint")
 
