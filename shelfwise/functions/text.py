@@ -38,9 +38,12 @@ def title_case(c: Column | str) -> Column:
     ``l'oreal 3ina`` becomes ``L'Oreal 3Ina``, unlike ``initcap``, which only looks at spaces.
     """
     runs = F.regexp_extract_all(col_or(c), F.lit(rf"([{_CASED}]+|[^{_CASED}]+)"), 1)
-    cased = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
-    )
+
+    def first_title(ch: Column) -> Column:
+        # Title case of one letter: its titlecase mapping, which for 'ß' is 'Ss', not 'SS'.
+        return F.when(ch == "ß", F.lit("Ss")).otherwise(F.initcap(ch))
+
+    cased = F.transform(runs, lambda r: F.concat(first_title(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
     return F.array_join(cased, "")
 
 

@@ -93,3 +93,17 @@ def test_json_body_identity_ignores_spacing_escapes_and_key_order(spark):
     b = one(spark, canonical_json, '{"pageSize":24,"urlPart":"bä"}')
     assert a == b
     assert one(spark, canonical_json, "not json") == "not json"
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+BRANDISH = st.text(alphabet="abcXYZ éÄøß'-_ 019.&", max_size=24)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(BRANDISH, min_size=1, max_size=20))
+def test_title_case_equals_python_title(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["r"] for r in df.select(title_case(F.col("t")).alias("r")).collect()]
+    assert got == [t.title() for t in texts]
