@@ -107,3 +107,26 @@ def test_title_case_equals_python_title(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["r"] for r in df.select(title_case(F.col("t")).alias("r")).collect()]
     assert got == [t.title() for t in texts]
+
+
+import re as _re
+
+# The shops' size patterns as Python regular expressions (case-insensitive, Unicode classes).
+PY_SIZE = {
+    "dk": r"\d+[.,]?\d*\s?(ml(\s|$)|fl\.\s?oz|g(\s|$)|oz\.|kg(\s|$)|stk($|\s|\.))",
+    "de": r"\d+[.,]?\d*\s?(ml(\s|$)|fl\.\s?oz|g(\s|$)|oz\.|kg(\s|$)|St\.)",
+    "uk": r"\d+[.]?\d*\s?(ml|fl\.\s?oz|g|oz\.)",
+}
+SIZE_TEXT = st.text(alphabet="0123456789١٢., \n\tmlgkozsStTfLM", max_size=16)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(SIZE_TEXT, min_size=1, max_size=25))
+def test_size_patterns_equal_python_regex(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    cols = [size_from_text(F.col("t"), p).alias(p) for p in ("dk", "de", "uk")]
+    for t, row in zip(texts, df.select("t", *cols).collect()):
+        assert row["t"] == t
+        for p in ("dk", "de", "uk"):
+            m = _re.search(PY_SIZE[p], t, flags=_re.IGNORECASE)
+            assert row[p] == (m.group(0) if m else None), (p, t)
