@@ -191,7 +191,14 @@ def crawl_frontier_job(
     )
     edges = _children(responses, requests, profiles, parsed_shop_fields(spark, root, "dk"), follow_next_pages)
     edges = edges.join(fetched.withColumnRenamed("seq", "parent_seq").withColumnRenamed("fingerprint", "parent_fp"), "parent_seq")
-    edges = edges.select("parent_fp", "profile", "kind", "method", "url", "request_body", "fingerprint").checkpoint()
+    # A page fetched many times (a polled bestseller) yields the same children each time: keep
+    # one edge per (parent, child), chosen by partial aggregation before the shuffle.
+    edges = (
+        edges.groupBy("parent_fp", "fingerprint")
+        .agg(F.min(F.struct("url", "profile", "kind", "method", "request_body")).alias("e"))
+        .select("parent_fp", "e.profile", "e.kind", "e.method", "e.url", "e.request_body", "fingerprint")
+        .checkpoint()
+    )
 
     seeds_dk = L.listing_requests(responses, requests, profiles).filter(F.col("parent_seq").isNull())
     seeds_dk = seeds_dk.select("profile", F.lit("listing").alias("kind"), "method", "url", "request_body")

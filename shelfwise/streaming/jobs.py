@@ -53,9 +53,14 @@ def stream_details(
     sinks.ensure_table(spark, f"{out}/rejects", REJECTS_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        products = batch.filter(F.col("kind") == "product")
+        # Only the requests this batch answers: a range filter on request_id lets the Parquet
+        # scan skip row groups instead of reading the whole request table every batch.
+        lo, hi = products.agg(F.min("request_id"), F.max("request_id")).first()
+        batch_requests = requests.filter(F.col("request_id").between(lo, hi)) if lo is not None else requests.limit(0)
         # Each shop's pages are parsed once per batch; details and rejects both read them.
         parsed = [
-            shop_fields(batch.filter(F.col("kind") == "product"), requests, profiles, p).persist(StorageLevel.MEMORY_AND_DISK)
+            shop_fields(products, batch_requests, profiles, p).persist(StorageLevel.MEMORY_AND_DISK)
             for p in ("dk", "de", "uk")
         ]
         details, rejects = None, None
