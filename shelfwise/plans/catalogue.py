@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators.joins import bounded_broadcast
 
@@ -208,6 +209,19 @@ def record_status(spark: SparkSession, ledger_path: str, job_name: str, status:
     spark.createDataFrame(row, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
 
 
+def ensure_tables(spark: SparkSession, out_root: str) -> None:
+    """Create the details, list and rejects tables under ``out_root`` if they do not exist.
+
+    Publishing an empty frame replaces no partition, so existing days are kept; a run in
+    which no shop has accepted pages still leaves readable, empty tables.
+    """
+    from shelfwise.schemas import DETAILS_SCHEMA, REJECTS_SCHEMA
+
+    rejects = T.StructType(list(REJECTS_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS])
+    for folder, schema in (("details", DETAILS_SCHEMA), ("list", LIST_SCHEMA), ("rejects", rejects)):
+        publish(spark.createDataFrame([], schema), f"{out_root}/{folder}")
+
+
 def all_shops_catalogue_job(
     spark: SparkSession,
     data_root: str,
@@ -223,6 +237,7 @@ def all_shops_catalogue_job(
     from shelfwise.sources.catalog import refresh_catalog, register_catalog
 
     out_root = out_root or fresh_dir(spark, "workflow")
+    ensure_tables(spark, out_root)
     constants = {r["profile"]: r["retailer_locale"] for r in shop_profiles(spark, data_root).select("profile", "retailer_locale").collect()}
     for profile in ("dk", "de", "uk"):
         key = job_key(constants.get(profile, profile), run_date)
