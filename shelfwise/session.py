@@ -16,20 +16,23 @@ _LOCAL_ROOT: str | None = None
 
 
 def build_session(
-    app: str = "shelfwise", master: str | None = None, partitions: int = 8, checkpoint_dir: str | None = None
+    app: str = "shelfwise", master: str | None = None, partitions: int | None = None, checkpoint_dir: str | None = None
 ) -> SparkSession:
     """A session with the settings the operators assume: UTC, AQE on, no UI.
 
-    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (shared storage on a cluster).
+    ``partitions`` sets the shuffle partition count (left to the cluster's setting when not
+    given; adaptive execution coalesces small stages). ``checkpoint_dir`` sets
+    ``spark.checkpoint.dir`` (shared storage on a cluster).
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     builder = (
-        builder.config("spark.sql.shuffle.partitions", str(partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
