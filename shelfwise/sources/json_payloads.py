@@ -41,11 +41,18 @@ DE_LISTING_SCHEMA = T.StructType(
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object (leading and trailing space allowed)."""
+    """True when the whole text is one JSON object (leading and trailing space allowed).
+
+    Spark's JSON readers stop after the first value and accept single quotes, so the text is
+    parsed as the only element of an array: any content after the object breaks the array.
+    """
     t = strip(text)
-    return F.coalesce(
-        t.startswith("{") & t.endswith("}") & F.json_object_keys(text).isNotNull(), F.lit(False)
+    wrapped = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")),
+        T.ArrayType(T.MapType(T.StringType(), T.StringType())),
+        {"allowSingleQuotes": "false"},
     )
+    return F.coalesce(t.startswith("{") & t.endswith("}") & (F.size(wrapped) == 1), F.lit(False))
 
 
 def parse_json_payloads(responses: DataFrame) -> DataFrame:

@@ -130,3 +130,24 @@ def test_size_patterns_equal_python_regex(spark, texts):
         for p in ("dk", "de", "uk"):
             m = _re.search(PY_SIZE[p], t, flags=_re.IGNORECASE)
             assert row[p] == (m.group(0) if m else None), (p, t)
+
+
+import json as _json
+
+from shelfwise.sources.json_payloads import is_json_object
+
+JSON_CASES = ['{"a":1} x', '{"a":1}{"b":2}', '  {"a":1}  ', '{"a":1,}', "{} {}", '{"a": [1, 2}', "[1]", '{"a":1}\n',
+              "{'a':1}", '{"a":1} }', '{"a": {"b": [1, {"c": null}]}, "d": "x"}', '{"a":"\\u00e4"}', "", '{"url": "/x/p/1", "na']
+
+
+def _python_object(text: str) -> bool:
+    try:
+        return isinstance(_json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_json_object_check_equals_python_json(spark):
+    df = spark.createDataFrame([(c,) for c in JSON_CASES], "t string")
+    got = [r[0] for r in df.select(is_json_object(F.col("t"))).collect()]
+    assert got == [_python_object(c) for c in JSON_CASES]
