@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.time import utc_date
+
 
 def fetch_outcomes_daily(responses: DataFrame) -> DataFrame:
     """Fetches per shop, kind, UTC day and status, with requests, empty and undecodable bodies."""
     body = F.col("body")
-    return responses.groupBy("profile", "kind", F.to_date("fetched_at").alias("day"), "status").agg(
+    return responses.groupBy("profile", "kind", utc_date("fetched_at").alias("day"), "status").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.countDistinct("request_id").alias("n_requests"),
         F.sum((body.isNull() | (F.length(body) == 0)).cast("bigint")).alias("n_empty"),
@@ -57,7 +59,7 @@ def rejects_daily(fields_by_shop: list[DataFrame]) -> DataFrame:
         part = f.filter(F.col("variant_pos") == 0).select("seq", "profile", "fetched_at", "reject_reason")
         per_seq = part if per_seq is None else per_seq.unionByName(part)
     return (
-        per_seq.groupBy("profile", F.to_date("fetched_at").alias("day"))
+        per_seq.groupBy("profile", utc_date("fetched_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_payloads"),
             F.sum(F.col("reject_reason").isNotNull().cast("bigint")).alias("n_rejected"),
