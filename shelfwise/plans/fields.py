@@ -238,23 +238,47 @@ def route_sections(spark: SparkSession, root: str) -> DataFrame:
     return dk_out.unionByName(uk_out)
 
 
+# HTML page kinds and the profile field lists that read them.
+HTML_SPECS = (
+    ("dk", "product", "DK_PRODUCT_FIELDS"),
+    ("dk", "listing", "DK_LISTING_FIELDS"),
+    ("de", "product", "DE_PRODUCT_FIELDS"),
+    ("de", "brand_index", "DE_BRAND_INDEX_FIELDS"),
+    ("uk", "brand_index", "UK_BRAND_INDEX_FIELDS"),
+)
+
+
+def _as_texts(field, c):
+    """One extracted column as an array of strings (nested records as JSON objects)."""
+    k = field.kind
+    if k == "nested":
+        return F.transform(F.coalesce(c, F.array()), lambda x: F.to_json(x))
+    if k in ("texts", "each_text") or k.startswith("each_attr:"):
+        return F.coalesce(c, F.array().cast("array<string>"))
+    if k == "count":
+        return F.array(c.cast("string"))
+    return F.when(c.isNull(), F.array().cast("array<string>")).otherwise(F.array(c))
+
+
 def extract_html(spark: SparkSession, root: str) -> DataFrame:
-    """Raw page fields of dk product pages as extracted from their HTML."""
-    from shelfwise.operators.dk import dk_pages
+    """Every HTML page of every shop read with its profile's field list, one row per field.
 
-    pages = dk_pages(read_table(spark, root, "crawl_responses"))
-    return pages.select(
-        "seq",
-        "url",
-        "brand",
-        "title_nodes",
-        "price_before",
-        "price_current",
-        "action_text",
-        "rating_text",
-        "reviews_text",
-        "breadcrumbs",
-        "tags",
-        "variant_labels",
-        F.size("sections").alias("n_sections"),
-    )
+    Columns: the page (seq, profile, kind), the field name, its kind (first text, all texts,
+    attribute, count or nested records) and its values as text (nested records as JSON).
+    """
+    from shelfwise import profiles as P
+    from shelfwise.sources.html import extract_html as extract
+    from shelfwise.sources.responses import payloads
+
+    responses = read_table(spark, root, "crawl_responses")
+    out = None
+    for profile, kind, spec_name in HTML_SPECS:
+        spec = getattr(P, spec_name)
+        pages = extract(payloads(responses, profile, kind), spec, keep=["seq", "profile", "kind"])
+        entries = F.array(*[
+            F.struct(F.lit(f.name).alias("field"), F.lit(f.kind).alias("field_kind"), _as_texts(f, F.col(f.name)).alias("values"))
+            for f in spec
+        ])
+        part = pages.select("seq", "profile", "kind", F.explode(entries).alias("e")).select("seq", "profile", "kind", "e.*")
+        out = part if out is None else out.unionByName(part)
+    return out
