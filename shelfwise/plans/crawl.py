@@ -211,12 +211,17 @@ def crawl_frontier_job(
     )
     level = seeds_dk.unionByName(seeds_idx).withColumn("fingerprint", Q.fingerprint("method", "request_body", "url", json_body=True))
     level = level.dropDuplicates(["fingerprint"]).withColumn("depth", F.lit(0)).checkpoint()
-    issued = level
+    # Each level is checkpointed once; the issued set is the union of the levels so far, so no
+    # level is ever rewritten.
+    levels = [level]
     for depth in range(1, max_levels + 1):
+        issued_fps = levels[0].select("fingerprint")
+        for done in levels[1:]:
+            issued_fps = issued_fps.unionByName(done.select("fingerprint"))
         nxt = (
             edges.join(level.select(F.col("fingerprint").alias("parent_fp")), "parent_fp", "left_semi")
             .drop("parent_fp")
-            .join(issued.select("fingerprint"), "fingerprint", "left_anti")
+            .join(issued_fps, "fingerprint", "left_anti")
             .groupBy("fingerprint")
             .agg(F.min(F.struct("url", "profile", "kind", "method", "request_body")).alias("r"))
             .select("fingerprint", "r.*")
@@ -225,8 +230,11 @@ def crawl_frontier_job(
         )
         if nxt.isEmpty():
             break
-        issued = issued.unionByName(nxt).checkpoint()
+        levels.append(nxt)
         level = nxt
+    issued = levels[0]
+    for done in levels[1:]:
+        issued = issued.unionByName(done)
     return issued.select("depth", "profile", "kind", "method", "url", "request_body", "fingerprint")
 
 
