@@ -170,6 +170,11 @@ def discount_depth_daily(spark: SparkSession, root: str) -> DataFrame:
     return S.discount_depth_daily(snapshot(spark, root))
 
 
+def field_fill_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of rows with a value, per retailer-day and details column, over the snapshot."""
+    return S.field_fill_rates(snapshot(spark, root))
+
+
 # ---- reference SQL (DuckDB, tables as views by name) used to cross-check the jobs above ----
 
 _DETAILS = ", ".join(DETAILS_COLUMNS)
@@ -337,3 +342,15 @@ SELECT retailer_locale_name, scrape_date, count(*) AS n_discounted, avg(pct) AS
        max(pct) AS max_discount_pct
 FROM d GROUP BY ALL
 """
+
+# Rows, rows with 'N/A' or empty text, and the fill rate per retailer-day and column.
+FIELD_FILL_RATES_SQL = f"""
+WITH u AS (
+    UNPIVOT (SELECT retailer_locale_name, scrape_date, {", ".join(S.FILL_RATE_COLUMNS)} FROM ({SNAPSHOT_UPSERT_SQL}))
+    ON {", ".join(S.FILL_RATE_COLUMNS)} INTO NAME column_name VALUE v
+)
+SELECT retailer_locale_name, scrape_date, column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE v IN ('N/A', '')) AS n_missing,
+       1 - (count(*) FILTER (WHERE v IN ('N/A', ''))) / count(*) AS fill_rate
+FROM u GROUP BY ALL
+"""
