@@ -217,9 +217,13 @@ def ensure_tables(spark: SparkSession, out_root: str) -> None:
     """
     from shelfwise.schemas import DETAILS_SCHEMA, REJECTS_SCHEMA
 
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     rejects = T.StructType(list(REJECTS_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS])
     for folder, schema in (("details", DETAILS_SCHEMA), ("list", LIST_SCHEMA), ("rejects", rejects)):
-        publish(spark.createDataFrame([], schema), f"{out_root}/{folder}")
+        path = jvm.org.apache.hadoop.fs.Path(f"{out_root}/{folder}")
+        if not path.getFileSystem(conf).exists(path):
+            publish(spark.createDataFrame([], schema), f"{out_root}/{folder}")
 
 
 def all_shops_catalogue_job(
@@ -237,7 +241,6 @@ def all_shops_catalogue_job(
     from shelfwise.sources.catalog import refresh_catalog, register_catalog
 
     out_root = out_root or fresh_dir(spark, "workflow")
-    ensure_tables(spark, out_root)
     constants = {r["profile"]: r["retailer_locale"] for r in shop_profiles(spark, data_root).select("profile", "retailer_locale").collect()}
     for profile in ("dk", "de", "uk"):
         key = job_key(constants.get(profile, profile), run_date)
@@ -248,6 +251,7 @@ def all_shops_catalogue_job(
             record_status(spark, f"{out_root}/ledger", key, "FAILED", str(exc)[:500])
             continue
         record_status(spark, f"{out_root}/ledger", key, "SUCCEEDED")
+    ensure_tables(spark, out_root)
     name = table or f"catalogue_details_{_dt.date.fromisoformat(run_date).strftime('%Y%m%d')}"
     register_catalog(spark, f"{out_root}/details", name)
     refresh_catalog(spark, name)
