@@ -23,8 +23,17 @@ from shelfwise.session import fresh_dir
 from shelfwise.sources.responses import read_table
 from shelfwise.sources.snapshot import publish, read_published
 
-# Run date used when a job is started without one: the last day of the landed crawl.
-DEFAULT_RUN_DATE = "2026-11-30"
+
+
+def latest_fetch_day(spark: SparkSession, data_root: str) -> str:
+    """``yyyy-MM-dd`` of the latest UTC fetch day in the landed responses (today if none).
+
+    The run date a job uses when it is given none: the day the crawl being processed ended.
+    """
+    from shelfwise.functions.time import utc_date
+
+    day = read_table(spark, data_root, "crawl_responses").agg(F.max(utc_date("fetched_at"))).first()[0]
+    return (day or _dt.datetime.now(_dt.timezone.utc).date()).isoformat()
 
 SHOP_CONSTANTS = ["base_url", "retailer_locale", "retailer_locale_name"]
 
@@ -157,11 +166,12 @@ def run_shop_job(
     spark: SparkSession,
     data_root: str,
     profile: str,
-    run_date: str = DEFAULT_RUN_DATE,
+    run_date: str | None = None,
     out_root: str | None = None,
     responses: DataFrame | None = None,
 ) -> DataFrame:
     """Build, publish and return one shop's product list for ``run_date``."""
+    run_date = run_date or latest_fetch_day(spark, data_root)
     requests = read_table(spark, data_root, "crawl_requests")
     profiles = shop_profiles(spark, data_root)
     out_root = out_root or fresh_dir(spark, "catalogue")
@@ -179,15 +189,15 @@ def run_shop_job(
     return mine.select(*LIST_COLUMNS)
 
 
-def dk_catalogue_job(spark: SparkSession, data_root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None) -> DataFrame:
+def dk_catalogue_job(spark: SparkSession, data_root: str, run_date: str | None = None, out_root: str | None = None) -> DataFrame:
     return run_shop_job(spark, data_root, "dk", run_date, out_root)
 
 
-def de_catalogue_job(spark: SparkSession, data_root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None) -> DataFrame:
+def de_catalogue_job(spark: SparkSession, data_root: str, run_date: str | None = None, out_root: str | None = None) -> DataFrame:
     return run_shop_job(spark, data_root, "de", run_date, out_root)
 
 
-def uk_catalogue_job(spark: SparkSession, data_root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None) -> DataFrame:
+def uk_catalogue_job(spark: SparkSession, data_root: str, run_date: str | None = None, out_root: str | None = None) -> DataFrame:
     return run_shop_job(spark, data_root, "uk", run_date, out_root)
 
 
@@ -229,7 +239,7 @@ def ensure_tables(spark: SparkSession, out_root: str) -> None:
 def all_shops_catalogue_job(
     spark: SparkSession,
     data_root: str,
-    run_date: str = DEFAULT_RUN_DATE,
+    run_date: str | None = None,
     out_root: str | None = None,
     table: str | None = None,
 ) -> DataFrame:
@@ -241,6 +251,7 @@ def all_shops_catalogue_job(
     from shelfwise.sources.catalog import refresh_catalog, register_catalog
 
     out_root = out_root or fresh_dir(spark, "workflow")
+    run_date = run_date or latest_fetch_day(spark, data_root)
     constants = {r["profile"]: r["retailer_locale"] for r in shop_profiles(spark, data_root).select("profile", "retailer_locale").collect()}
     for profile in ("dk", "de", "uk"):
         key = job_key(constants.get(profile, profile), run_date)

@@ -15,7 +15,7 @@ from shelfwise.functions.sizes import size_from_unit_price as unit_price_size
 from shelfwise.operators.de import brand_from_url as de_brand
 from shelfwise.operators.de import clean_description
 from shelfwise.operators.details import conform_details
-from shelfwise.plans.catalogue import DEFAULT_RUN_DATE, parsed_shop_fields
+from shelfwise.plans.catalogue import latest_fetch_day, parsed_shop_fields
 from shelfwise.profiles import shop_profiles
 from shelfwise.sources.responses import read_table
 
@@ -174,7 +174,8 @@ def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _union(rej).dropDuplicates(["seq"])
 
 
-def _details(spark: SparkSession, root: str, profile: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def _details(spark: SparkSession, root: str, profile: str, run_date: str | None = None) -> DataFrame:
+    run_date = run_date or latest_fetch_day(spark, root)
     return conform_details(_accepted(all_fields(spark, root, (profile,))[profile]), run_date)
 
 

@@ -5,13 +5,26 @@ Every function takes ``(spark, root)`` with ``root`` holding ``job_events``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import ledger as G
 from shelfwise.sources.responses import read_table
 
-# Digest date used when none is given: the last day of the landed crawl (yyyyMMdd).
-DEFAULT_DIGEST_DATE = "20261130"
+
+
+def latest_event_day(spark: SparkSession, root: str) -> str:
+    """``yyyyMMdd`` of the latest UTC day in the run ledger (today if it is empty).
+
+    The digest date used when none is given: the day of the most recent ledger event.
+    """
+    from pyspark.sql import functions as F
+
+    from shelfwise.functions.time import utc_date
+
+    day = events(spark, root).agg(F.max(utc_date("ts"))).first()[0]
+    return (day or _dt.datetime.now(_dt.timezone.utc).date()).strftime("%Y%m%d")
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -22,18 +35,19 @@ def latest_job_status(spark: SparkSession, root: str) -> DataFrame:
     return G.latest_job_status(events(spark, root))
 
 
-def statuses_for_date(spark: SparkSession, root: str, run_date: str = DEFAULT_DIGEST_DATE) -> DataFrame:
+def statuses_for_date(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    run_date = run_date or latest_event_day(spark, root)
     return G.statuses_for_date(G.latest_job_status(events(spark, root)), run_date)
 
 
 def status_digest(
-    spark: SparkSession, root: str, run_date: str = DEFAULT_DIGEST_DATE, heading: str = G.DEFAULT_HEADING
+    spark: SparkSession, root: str, run_date: str | None = None, heading: str = G.DEFAULT_HEADING
 ) -> DataFrame:
     return G.status_digest(statuses_for_date(spark, root, run_date), heading)
 
 
 def run_status_digest_job(
-    spark: SparkSession, root: str, run_date: str = DEFAULT_DIGEST_DATE, heading: str = G.DEFAULT_HEADING
+    spark: SparkSession, root: str, run_date: str | None = None, heading: str = G.DEFAULT_HEADING
 ) -> DataFrame:
     """The notification text listing each job's final status for ``run_date``."""
     return status_digest(spark, root, run_date, heading)
@@ -61,7 +75,7 @@ WHERE rn = 1
 STATUSES_FOR_DATE_SQL = f"""
 SELECT job_name, split_part(job_name, '-', 1) AS name, status
 FROM ({LATEST_JOB_STATUS_SQL})
-WHERE contains(job_name, '{DEFAULT_DIGEST_DATE}')
+WHERE contains(job_name, (SELECT strftime(max(CAST(timezone('UTC', ts) AS DATE)), '%Y%m%d') FROM job_events))
   AND split_part(job_name, '-', 1) <> '' AND status <> ''
 """
 

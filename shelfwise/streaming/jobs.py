@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from shelfwise.operators.details import conform_details, product_list, split_rejects
 from shelfwise.operators.ledger import FINAL_STATUSES
 from shelfwise.operators.requests import with_fingerprint
-from shelfwise.plans.catalogue import DEFAULT_RUN_DATE, shop_fields
+from shelfwise.plans.catalogue import latest_fetch_day, shop_fields
 from shelfwise.profiles import shop_profiles
 from shelfwise.schemas import REJECTS_SCHEMA, STAGED_SCHEMA
 from shelfwise.session import fresh_dir
@@ -38,7 +38,7 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 
 def stream_details(
-    spark: SparkSession, landing: str, data_root: str, out: str, run_date: str = DEFAULT_RUN_DATE, files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, data_root: str, out: str, run_date: str | None = None, files_per_trigger: int | None = None
 ) -> None:
     """Append details (and rejects, as a side output) for each micro-batch of responses.
 
@@ -48,6 +48,7 @@ def stream_details(
     schema = read_table(spark, data_root, "crawl_responses").schema
     requests = read_table(spark, data_root, "crawl_requests")
     profiles = shop_profiles(spark, data_root)
+    run_date = run_date or latest_fetch_day(spark, data_root)
     stream = sinks.stream_table(spark, landing, "crawl_responses", schema, files_per_trigger)
     sinks.ensure_table(spark, f"{out}/details", STAGED_SCHEMA)
     sinks.ensure_table(spark, f"{out}/rejects", REJECTS_SCHEMA)
@@ -77,12 +78,13 @@ def stream_details(
     _run(stream.writeStream.foreachBatch(each_batch), f"{out}/_checkpoint")
 
 
-def stream_details_job(spark: SparkSession, data_root: str, out: str | None = None, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def stream_details_job(spark: SparkSession, data_root: str, out: str | None = None, run_date: str | None = None) -> DataFrame:
     """Stream the landed responses to a details sink, then return the product lists.
 
     The list is computed from the accumulated sink exactly as the batch jobs compute it.
     """
     out = out or fresh_dir(spark, "stream-details")
+    run_date = run_date or latest_fetch_day(spark, data_root)
     stream_details(spark, data_root, data_root, out, run_date)
     details = sinks.read_batches(spark, f"{out}/details", STAGED_SCHEMA)
     return product_list(details)
