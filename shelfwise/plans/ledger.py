@@ -71,7 +71,7 @@ FROM (
 WHERE rn = 1
 """
 
-# Final statuses of the jobs of 2026-11-30, with the shop name before the first '-'.
+# Final statuses of the jobs of the latest ledger day, with the shop name before the first '-'.
 STATUSES_FOR_DATE_SQL = f"""
 SELECT job_name, split_part(job_name, '-', 1) AS name, status
 FROM ({LATEST_JOB_STATUS_SQL})
