@@ -16,7 +16,6 @@ from shelfwise.operators.de import brand_from_url as de_brand
 from shelfwise.operators.de import clean_description
 from shelfwise.operators.details import conform_details
 from shelfwise.plans.catalogue import latest_fetch_day, parsed_shop_fields
-from shelfwise.profiles import shop_profiles
 from shelfwise.sources.responses import read_table
 
 

@@ -8,7 +8,6 @@ The selector strings and labels below must equal the shops' own markup and texts
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import bounded_broadcast
 
