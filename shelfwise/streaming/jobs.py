@@ -20,7 +20,7 @@ from shelfwise.operators.requests import with_fingerprint
 from shelfwise.plans.catalogue import latest_fetch_day, shop_fields
 from shelfwise.profiles import shop_profiles
 from shelfwise.schemas import REJECTS_SCHEMA, STAGED_SCHEMA
-from shelfwise.session import fresh_dir
+from shelfwise.session import fresh_dir, ship_package
 from shelfwise.sources.responses import read_table
 from shelfwise.streaming import sinks
 
@@ -145,6 +145,7 @@ def stream_request_dedup(spark: SparkSession, landing: str, data_root: str, out:
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    ship_package(spark)  # the state functions below run in Python workers
     schema = read_table(spark, data_root, "crawl_requests").schema
     stream = sinks.stream_table(spark, landing, "crawl_requests", schema, files_per_trigger)
     fp = with_fingerprint(stream).select(*[c.split(" ")[0] for c in _REQUEST_DDL.split(", ")])
