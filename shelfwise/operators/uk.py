@@ -1,7 +1,7 @@
 """uk shop: product JSON documents -> resolved product fields, all in JVM expressions.
 
 One row per response ``seq`` (a uk document describes one variant). Presence of keys is read
-with ``json_object_keys`` and map-typed fields, because a parsed struct cannot tell a missing
+from the document's top level as a map and from map-typed fields, because a parsed struct cannot tell a missing
 key from a null value and several shop rules depend on that difference.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from shelfwise import profiles as P
 from shelfwise.functions.sizes import size_from_text, size_from_unit_price
 from shelfwise.functions.text import contains_text, na, strip, title_case, try_cast
-from shelfwise.sources.json_payloads import is_json_object
+from shelfwise.sources.json_payloads import is_json_object, json_object
 from shelfwise.sources.responses import payloads
 
 _MAP = T.MapType(T.StringType(), T.StringType())
@@ -62,7 +62,7 @@ def parse_uk_documents(responses: DataFrame, requests: DataFrame | None) -> Data
         "ctx_brand",
         F.col("text").isNotNull().alias("decoded"),
         is_json_object(F.col("text")).alias("is_valid"),
-        F.json_object_keys("text").alias("keys"),
+        F.map_keys(json_object(F.col("text"))).alias("keys"),
         F.from_json("text", UK_DOC_SCHEMA).alias("doc"),
     )
 

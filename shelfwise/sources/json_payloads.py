@@ -40,11 +40,12 @@ DE_LISTING_SCHEMA = T.StructType(
 )
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object (leading and trailing space allowed).
+def json_object(text: Column) -> Column:
+    """The top level of a text that is exactly one JSON object, as a map; null otherwise.
 
-    Spark's JSON readers stop after the first value and accept single quotes, so the text is
-    parsed as the only element of an array: any content after the object breaks the array.
+    Leading and trailing white space is allowed. Spark's JSON readers stop after the first
+    value and accept single quotes, so the text is parsed as the only element of an array:
+    any content after the object breaks the array.
     """
     t = strip(text)
     wrapped = F.from_json(
@@ -52,7 +53,13 @@ def is_json_object(text: Column) -> Column:
         T.ArrayType(T.MapType(T.StringType(), T.StringType())),
         {"allowSingleQuotes": "false"},
     )
-    return F.coalesce(t.startswith("{") & t.endswith("}") & (F.size(wrapped) == 1), F.lit(False))
+    ok = F.coalesce(t.startswith("{") & t.endswith("}") & (F.size(wrapped) == 1), F.lit(False))
+    return F.when(ok, F.try_element_at(wrapped, F.lit(1)))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object (leading and trailing space allowed)."""
+    return json_object(text).isNotNull()
 
 
 def parse_json_payloads(responses: DataFrame) -> DataFrame:
