@@ -59,3 +59,44 @@ def test_only_html_shops_run_python(spark, sf001):
     plans = {p: _plan(shop_fields(responses, requests, profiles, p)) for p in ("dk", "de", "uk")}
     assert "MapInArrow" in plans["dk"] and "MapInArrow" in plans["de"]
     assert "MapInArrow" not in plans["uk"] and "Python" not in plans["uk"]
+
+
+@pytest.mark.parametrize("n", [1, 3])
+def test_limit_per_parent_keeps_n_smallest_positions(spark, sf001, n):
+    import pyarrow.parquet as pq
+
+    from shelfwise.operators.requests import limit_per_parent
+
+    rows = pq.read_table(f"{sf001}/crawl_requests.parquet").to_pylist()
+    by_parent: dict = {}
+    for r in rows:
+        if r["parent_request_id"] is not None:
+            by_parent.setdefault(r["parent_request_id"], set()).add(r["pos"])
+    keep = {p: sorted(v)[:n] for p, v in by_parent.items()}
+    want = {r["request_id"] for r in rows if r["parent_request_id"] is None or r["pos"] in keep[r["parent_request_id"]]}
+    got = {r["request_id"] for r in limit_per_parent(read_table(spark, sf001, "crawl_requests"), n).collect()}
+    assert got == want
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+PARAM = st.tuples(st.sampled_from(["a", "b", "page", "sort", "Q"]), st.sampled_from(["1", "2", "x", ""]))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(PARAM, min_size=1, max_size=5, unique=True), st.randoms(), st.sampled_from(["", "#top", "#x?y=1"]))
+def test_request_identity_ignores_query_order_and_fragment(spark, params, rnd, fragment):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators.requests import canonical_url
+
+    query = [f"{k}={v}" for k, v in params]
+    shuffled = list(query)
+    rnd.shuffle(shuffled)
+    urls = [f"https://s.example/Path/?{'&'.join(query)}", f"https://s.example/Path/?{'&'.join(shuffled)}{fragment}",
+            f"https://s.example/path/?{'&'.join(query)}"]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    a, b, lower = [r[0] for r in df.select(canonical_url(F.col("u"))).collect()]
+    assert a == b
+    assert a != lower  # path case still matters
