@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import byte_bpe, mixing, quality, secrets
+from shelfwise.llm import byte_bpe, mixing, near_duplicates, quality, secret_scan
 from shelfwise.llm.queries import vocabulary_path
 from shelfwise.session import fresh_dir
 
@@ -20,9 +20,14 @@ def clean_text(spark: SparkSession, documents: DataFrame, root: str) -> DataFram
     return quality.clean(documents)
 
 
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.keep_one(spark, documents)
+
+
 def redact_secrets(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The documents with each secret replaced by a placeholder."""
-    return secrets.redact(spark, documents, fresh_dir(spark, "secret-ledger"))
+    return secret_scan.redact(spark, documents, fresh_dir(spark, "secret-ledger"))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -37,6 +42,7 @@ def encode(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
 
 STAGES = [
     ("quality", clean_text),
+    ("near-duplicates", drop_near_duplicates),
     ("secrets", redact_secrets),
     ("mix", mix_sources),
     ("tokens", encode),

@@ -13,18 +13,20 @@ Columns of the input keep their values; result columns that clash get trailing u
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import SPACES, free_name, let, words
+from shelfwise.llm.columns import free_name, let, words
 
 SYMBOLS = "#*$%&|<>"
+#: A line that has one of these is boilerplate; lower case.
 BOILERPLATE = (
-    r"(?i)(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|accept (all )?cookies"
-    r"|enable javascript|subscribe to our newsletter|sign up for our newsletter|click here to)"
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "cookie settings",
+    "accept cookies", "accept all cookies", "enable javascript", "our newsletter", "click here to",
 )
-NAVIGATION = r"( [|»›•·>] .*){3}"
+NAVIGATION = r"( [|»›•·>] [^|»›•·>]*){3}"
 
 
 @dataclass(frozen=True)
@@ -44,49 +46,50 @@ class Rules:
 def repeated_words(tokens: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the array.
 
-    Window hashes carry their position in the low bits, so one primitive sort brings equal
-    windows together. Neighbours with equal hashes are compared word by word.
+    Most texts repeat no window, which counting distinct window hashes shows. In the others,
+    hashes carry their position in the low bits, so one primitive sort brings equal windows
+    together. Neighbours with equal hashes are compared word by word.
     """
+    none = F.lit(0).cast("long")
 
-    def covered(w: Column) -> Column:
+    def covered(w: Column, hashes: Column) -> Column:
         bits = F.length(F.bin(F.size(w)))
-        keyed = F.transform(
-            F.sequence(F.lit(1), F.size(w) - 2),
-            lambda i: F.call_function("shiftleft", F.xxhash64(F.get(w, i - 1), F.get(w, i), F.get(w, i + 1)), bits)
-            + i.cast("long"),
-        )
-
-        def repeats(s: Column, b: Column) -> Column:
-            mask = F.call_function("shiftleft", F.lit(1).cast("long"), b) - 1
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        keyed = F.transform(hashes, lambda h, i: F.call_function("shiftleft", h, bits) + i)
 
-            def equal(x: Column, y: Column) -> Column:
-                p, q = x.bitwiseAND(mask).cast("int"), y.bitwiseAND(mask).cast("int")
-                same = F.call_function("shiftright", x, b) == F.call_function("shiftright", y, b)
-                return same & (F.get(w, p - 1) == F.get(w, q - 1)) & (F.get(w, p) == F.get(w, q)) & (F.get(w, p + 1) == F.get(w, q + 1))
+        def equal(x: Column, y: Column) -> Column:
+            p, q = x.bitwiseAND(mask).cast("int"), y.bitwiseAND(mask).cast("int")
+            same = (F.get(w, p) == F.get(w, q)) & (F.get(w, p + 1) == F.get(w, q + 1)) & (F.get(w, p + 2) == F.get(w, q + 2))
+            return x.bitwiseXOR(y).between(0, mask) & same
 
-            kept = F.filter(
-                s,
-                lambda x, i: F.coalesce(equal(x, F.get(s, i - 1)), F.lit(False)) | F.coalesce(equal(x, F.get(s, i + 1)), F.lit(False)),
+        def repeats(s: Column) -> Column:
+            both = F.zip_with(
+                s, F.slice(s, 2, F.size(s)), lambda x, y: F.when(equal(x, y), F.array(x.bitwiseAND(mask), y.bitwiseAND(mask)))
             )
-            return F.transform(kept, lambda x: x.bitwiseAND(mask))
+            return F.array_distinct(F.flatten(F.array_compact(both)))
 
-        starts = F.sort_array(let(F.sort_array(keyed), lambda s: repeats(s, bits)))
-        zero = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
+        zero = F.struct(none.alias("end"), none.alias("n"))
         return F.aggregate(
-            starts,
+            F.sort_array(let(F.sort_array(keyed), repeats)),
             zero,
             lambda a, p: F.struct((p + 3).alias("end"), (a["n"] + p + 3 - F.greatest(p, a["end"])).alias("n")),
             lambda a: a["n"],
         )
 
-    return F.when(F.size(tokens) < 4, F.lit(0).cast("long")).otherwise(let(tokens, covered))
+    def count(w: Column) -> Column:
+        hashes = F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+        return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), none).otherwise(covered(w, h)))
+
+    return F.when(F.size(tokens) < 4, none).otherwise(let(tokens, count))
 
 
 def line_fails(line: Column, rules: Rules) -> Column:
     """Whether one line is decoration, navigation or boilerplate rather than prose."""
-    n_words = F.greatest(F.size(words(line)), F.lit(1))
-    marked = F.regexp_count(line, F.lit(r"[#*$%&|<>]+|[!?]{2,}"))
-    return (marked > rules.max_marks * n_words) | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
+    marks = F.regexp_count(line, F.lit(r"[#*$%&|<>]+|[!?]{2,}"))
+    marked = (marks > 0) & (marks > rules.max_marks * F.size(words(line)))
+    lowered = F.lower(line)
+    boilerplate = reduce(Column.__or__, (lowered.contains(x) for x in BOILERPLATE))
+    return marked | line.rlike(NAVIGATION) | boilerplate
 
 
 def judge(documents: DataFrame, text: str = "text", rules: Rules = Rules()) -> DataFrame:
@@ -100,14 +103,14 @@ def judge(documents: DataFrame, text: str = "text", rules: Rules = Rules()) -> D
     }
     tokens, lines, good = (F.col(f"`{name[c]}`") for c in ("tokens", "lines", "kept_lines"))
     col = {k: F.col(f"`{v}`") for k, v in out.items()}
-    blank_free = F.filter(lines, lambda x: F.length(F.translate(x, SPACES, "")) > 0)
+    blank_free = F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (
         documents.withColumns({name["tokens"]: words(content), name["lines"]: F.split(content, "\n")})
         .withColumns(
             {
                 out["n_words"]: F.size(tokens).cast("long"),
-                out["word_chars"]: F.length(F.translate(content, SPACES, "")).cast("long"),
-                out["n_symbols"]: (F.length(content) - F.length(F.translate(content, SYMBOLS, ""))).cast("long"),
+                out["word_chars"]: F.length(F.array_join(tokens, "")).cast("long"),
+                out["n_symbols"]: F.regexp_count(content, F.lit(f"[{SYMBOLS}]")).cast("long"),
                 out["n_dup_lines"]: let(blank_free, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
                 out["n_repeat_words"]: repeated_words(tokens),
                 name["kept_lines"]: F.filter(lines, lambda x: ~line_fails(x, rules)),
@@ -116,7 +119,7 @@ def judge(documents: DataFrame, text: str = "text", rules: Rules = Rules()) -> D
         .withColumn(out["cleaned_text"], F.array_join(good, "\n"))
         .withColumn(
             out["lost_share"],
-            1 - F.length(F.translate(col["cleaned_text"], SPACES, "")) / F.greatest(col["word_chars"], F.lit(1)),
+            1 - F.length(col["cleaned_text"]) / F.greatest(F.length(content), F.lit(1)),
         )
         .withColumn(
             out["base_failed"],

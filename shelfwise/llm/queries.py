@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, chat, mixing, quality, secrets, warc
+from shelfwise.llm import byte_bpe, chat, language, mixing, near_duplicates, neighbours, quality, repeats, secret_scan, warc
 from shelfwise.session import fresh_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -40,11 +40,17 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return byte_bpe.encode_texts(spark, _table(spark, root, "documents"), vocabulary_path(), keep=["doc_id"], with_ids=False)
 
 
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that repeat a passage of an earlier document."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(spark, documents, with_text=False)
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document, found through a new ledger."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
-    found = secrets.scan(spark, documents, fresh_dir(spark, "secret-ledger"))
-    base = F.filter("spans", lambda s: s["nth"] <= len(secrets.BASE_RULES))
+    found = secret_scan.scan(spark, documents, fresh_dir(spark, "secret-ledger"))
+    base = F.filter("spans", lambda s: s["nth"] <= len(secret_scan.BASE_RULES))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -57,6 +63,25 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of each document, named by its smallest document."""
+    return near_duplicates.near_duplicates(spark, _table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    documents = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language.fit(language.sample_texts(documents.where(~held_out)))
+    return language.identify(spark, documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return neighbours.search(spark, vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix takes, with its source's size and target."""
     documents = _table(spark, root, "documents").select("doc_id", "text", "source")
