@@ -86,8 +86,8 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the set's hashes in a power of two of bits, at least four per shingle."""
-    bits = 1 << max(6, (4 * len(shingles) - 1).bit_length())
+    """Parity of the set's hashes in a power of two of bits, at least one per shingle."""
+    bits = 1 << max(6, (len(shingles) - 1).bit_length())
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
@@ -180,7 +180,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(run, "a bigint, b bigint")
 
 
-def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` pairs of sets that their bit sketches don't rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for _, _, n, m, x, y in zip(*(c.to_pylist() for c in batch.columns)):
+                short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+                near.append(distances(short, long[None, :])[0] <= most_different(n, m, percent))
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    one = sketches.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n"), F.col("bits").alias("x"))
+    two = sketches.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("bits").alias("y"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a bigint, b bigint")
+
+
+def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in one part and different components that their bit sketches don't rule out."""
 
     def compare(rows: list[dict]) -> Iterator[tuple[int, int]]:
@@ -228,7 +244,8 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
         .withColumn("tile", F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")))
     )
     return (
-        tiled.select("tile", "set_id", "component", "n_shingles", "bits")
+        tiled.join(sketches, "set_id")
+        .select("tile", "set_id", "component", "n_shingles", "bits")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(run, "a bigint, b bigint")
@@ -254,27 +271,30 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SH
     sets = written(shingle_sets(given, shingle), "sets")
     shared = written(_shared_parts(given, shingle, percent), "parts")
 
+    keepers = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sketches = sets.groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("bits").alias("bits"))
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(keepers, "set_id")
+        texts = written(given.join(ends, "doc_id").select("set_id", "text").dropDuplicates(["set_id"]), f"{name}-texts")
+        return written(_verified(pairs, texts, shingle, percent), name)
+
     # First each set against the one it shares most parts with.
     ranked = shared.groupBy("set_id", "hub").agg(F.count("*").alias("n"))
     nearest = ranked.groupBy("set_id").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
-    involved = shared.select("set_id").union(shared.select("hub")).distinct()
-    keepers = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = keepers.join(involved, "set_id")
-    texts = given.join(wanted, "doc_id").select("set_id", "text").dropDuplicates(["set_id"])
     pairs = nearest.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
-    links = written(_verified(pairs, texts, shingle, percent), "links")
+    links = verified(written(_possible(pairs, sketches, percent), "nearest"), "links")
     grouped = components(spark, links)
 
     # Then whatever may still join two components.
-    sketches = sets.groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("bits").alias("bits"))
     members = (
         shared.select("part", "set_id").union(shared.select("part", F.col("hub").alias("set_id")).distinct())
         .join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    further = written(_close_pairs(members.join(sketches, "set_id"), percent), "close")
-    more = written(_verified(further, texts, shingle, percent), "more-links")
-    grouped = components(spark, links.union(more)) if more.take(1) else grouped
+    further = written(_close_pairs(members, sketches, percent), "close")
+    if further.take(1):
+        grouped = components(spark, links.union(verified(further, "more-links")))
 
     classed = sets.select("doc_id", "n_shingles", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
     classed = classed.withColumn("component", F.coalesce("component", "set_id"))
