@@ -11,9 +11,10 @@ Jaccard similarity of at least ``percent`` / 100. Linked sets of a and b shingle
    linked sets agree in a part that is not empty. A set with too many empty parts to be sure of
    this is dealt again with another seed, until it is sure. Sets meet by equal parts.
 3. *Verify.* Each set is first compared with the set it shares most parts with. Where a part still
-   holds sets of several components, all of them are compared by bit sketches whose Hamming distance
-   also bounds the difference, and the remaining pairs exactly. So every link that could join two
-   components is tested, while copies are never expanded into all pairs.
+   holds sets of several components, they are compared by bit sketches whose Hamming distance also
+   bounds the difference: first each set's closest one, round by round while that finds links, then
+   all pairs that are left. What the sketches allow is verified on the texts. So every link that
+   could join two components is tested, while copies are never expanded into all pairs.
 
 Equal sets are one node of the graph, however many documents have them. A part shared by very many
 sets is read as a sorted stream, and its comparisons are cut into tiles. Documents without words
@@ -86,8 +87,8 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the set's hashes in a power of two of bits, at least one per shingle."""
-    bits = 1 << max(6, (len(shingles) - 1).bit_length())
+    """Parity of the set's hashes in a power of two of bits, at least two per shingle."""
+    bits = 1 << max(6, (2 * len(shingles) - 1).bit_length())
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
@@ -196,10 +197,13 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
-def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in one part and different components that their bit sketches don't rule out."""
+def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs of sets in one part and different components that their bit sketches don't rule out.
 
-    def compare(rows: list[dict]) -> Iterator[tuple[int, int]]:
+    Gives ``part, a, b, distance``: all such pairs if ``every``, else the closest one for each set.
+    """
+
+    def compare(rows: list[dict]) -> Iterator[tuple[int, int, int, int]]:
         rows.sort(key=lambda r: len(r["bits"]))
         sizes = np.array([r["n_shingles"] for r in rows])
         groups = np.array([r["component"] for r in rows])
@@ -211,6 +215,7 @@ def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataF
             stacks[int(length)] = at, np.frombuffer(b"".join(same), np.uint8).reshape(len(same), -1)
         for i, row in enumerate(rows):
             one = np.frombuffer(row["bits"], np.uint8)
+            near: list[tuple[int, int]] = []
             for length, (at, stack) in stacks.items():
                 skip = max(0, i + 1 - at)
                 if length < len(one) or skip >= len(stack):
@@ -218,14 +223,16 @@ def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataF
                 there = np.s_[at + skip : at + len(stack)]
                 most = np.floor((sizes[there] + row["n_shingles"]) * (100 - percent) / (100 + percent) + 1e-9)
                 possible = (groups[there] != row["component"]) & (abs(sizes[there] - row["n_shingles"]) <= most)
-                for j in np.flatnonzero(possible)[distances(one, stack[skip:][possible]) <= most[possible]]:
-                    other = rows[at + skip + int(j)]
-                    yield min(row["set_id"], other["set_id"]), max(row["set_id"], other["set_id"])
+                apart = distances(one, stack[skip:][possible])
+                close = apart <= most[possible]
+                near += zip(apart[close].tolist(), (np.flatnonzero(possible)[close] + at + skip).tolist())
+            for distance, j in near if every else sorted(near)[:1]:
+                yield row["part"], row["set_id"], rows[j]["set_id"], distance
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
-            found: list[tuple[int, int]] = []
+            found: list[tuple] = []
             for row in batch.to_pylist():
                 if held and held[-1]["tile"] != row["tile"]:
                     found += compare(held)
@@ -245,17 +252,16 @@ def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataF
     )
     return (
         tiled.join(sketches, "set_id")
-        .select("tile", "set_id", "component", "n_shingles", "bits")
+        .select("tile", "part", "set_id", "component", "n_shingles", "bits")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(run, "a bigint, b bigint")
-        .distinct()
+        .mapInArrow(run, "part bigint, a bigint, b bigint, distance bigint")
     )
 
 
-def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*found) if found else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+def _pairs(found: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*found) if found else [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["part", "a", "b", "distance"])
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -286,15 +292,25 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SH
     links = verified(written(_possible(pairs, sketches, percent), "nearest"), "links")
     grouped = components(spark, links)
 
-    # Then whatever may still join two components.
-    members = (
-        shared.select("part", "set_id").union(shared.select("part", F.col("hub").alias("set_id")).distinct())
-        .join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
-    further = written(_close_pairs(members, sketches, percent), "close")
-    if further.take(1):
-        grouped = components(spark, links.union(verified(further, "more-links")))
+    # Then whatever may still join two components: each set's closest one first, as long as that
+    # finds links, and at last every pair that is left. Parts without such a pair are done.
+    members = shared.select("part", "set_id").union(shared.select("part", F.col("hub").alias("set_id")).distinct())
+    turn, every = 0, False
+    while True:
+        known = members.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        close = written(_close_pairs(known, sketches, percent, every), f"close-{turn}")
+        if not close.take(1):
+            break
+        closest = close if every else close.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
+        more = verified(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"links-{turn}")
+        found = more.take(1)
+        if found:
+            links = links.union(more)
+            grouped = components(spark, links)
+        if every:
+            break
+        members = members.join(close.select("part").distinct(), "part")
+        turn, every = turn + 1, not found
 
     classed = sets.select("doc_id", "n_shingles", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
     classed = classed.withColumn("component", F.coalesce("component", "set_id"))
