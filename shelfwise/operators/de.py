@@ -214,7 +214,7 @@ def de_fields(pages: DataFrame) -> DataFrame:
     ingr = F.col("ingredients_raw")
     unquoted = strip(F.regexp_replace(ingr, r'^"+|"+$', ""))
     full_ingredients = F.when(
-        _truthy(unquoted) & (ingr != "null"), strip(F.translate(ingr, '"\n\r', ""))
+        _truthy(unquoted) & (unquoted != "null"), strip(F.translate(ingr, '"\n\r', ""))
     ).otherwise(F.lit("N/A"))
 
     size, name = resolve_size_and_name(F.col("label"), F.col("variant_type"), F.col("unit"), F.col("backup_size"), F.col("web_id"))

@@ -103,7 +103,7 @@ def product_list(details: DataFrame, extra_order: list[str] | None = None) -> Da
 
 
 def _decimal_text(c: Column) -> Column:
-    return F.when(c.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), try_cast(c, "decimal(12,2)"))
+    return F.when(c.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), try_cast(c, "decimal(12,2)"))
 
 
 def _flag(c: str) -> Column:
@@ -114,10 +114,10 @@ def typed_details(details: DataFrame) -> DataFrame:
     """Typed view: decimal prices, boolean flags, numeric reviews and rating, real dates."""
     rating = F.col("star_rating")
     rating_num = F.when(
-        rating.rlike(r"^[+-]?\d+([.,]\d+)?$"), try_cast(F.replace(rating, F.lit(","), F.lit(".")), "double")
+        rating.rlike(r"^[+-]?\d+([.,]\d+)?\z"), try_cast(F.replace(rating, F.lit(","), F.lit(".")), "double")
     )
-    reviews = F.when(F.col("num_reviews").rlike(r"^[+-]?\d+$"), try_cast("num_reviews", "bigint"))
-    date = F.when(F.col("scrape_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("scrape_date", "yyyy-MM-dd"))
+    reviews = F.when(F.col("num_reviews").rlike(r"^[+-]?\d+\z"), try_cast("num_reviews", "bigint"))
+    date = F.when(F.col("scrape_date").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date("scrape_date", "yyyy-MM-dd"))
     out = [c for c in details.columns]
     replace = {
         "price": _decimal_text(F.col("price")).alias("price"),

@@ -259,7 +259,7 @@ def all_shops_catalogue_job(
         try:
             run_shop_job(spark, data_root, profile, run_date, out_root)
         except Exception as exc:
-            record_status(spark, f"{out_root}/ledger", key, "FAILED", str(exc)[:500])
+            record_status(spark, f"{out_root}/ledger", key, "FAILED", str(exc))
             continue
         record_status(spark, f"{out_root}/ledger", key, "SUCCEEDED")
     ensure_tables(spark, out_root)

@@ -7,6 +7,8 @@ Every function takes ``(spark, root)`` with ``root`` holding ``crawl_requests``,
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,14 +171,14 @@ def _children(
 
 
 def crawl_frontier_job(
-    spark: SparkSession, root: str, follow_next_pages: bool = False, max_levels: int = 16
+    spark: SparkSession, root: str, follow_next_pages: bool = False
 ) -> DataFrame:
     """Every request the crawl issues, level by level from the seeds, deduplicated.
 
     Level 0 is the shop seeds (dk listing pages, de and uk brand indexes). A level's
     requests are matched to landed responses by fingerprint; the links those responses
     yield, minus every fingerprint already issued, form the next level. The loop stops when
-    a level adds nothing (the link structure has fixed depth, so this takes a few levels).
+    a level adds nothing. With ``follow_next_pages`` each further listing page is one level.
     Each level is checkpointed so lineage stays short.
     """
     from shelfwise.session import checkpoint_root
@@ -214,7 +216,7 @@ def crawl_frontier_job(
     # Each level is checkpointed once; the issued set is the union of the levels so far, so no
     # level is ever rewritten.
     levels = [level]
-    for depth in range(1, max_levels + 1):
+    for depth in itertools.count(1):
         issued_fps = levels[0].select("fingerprint")
         for done in levels[1:]:
             issued_fps = issued_fps.unionByName(done.select("fingerprint"))

@@ -46,14 +46,16 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (at submit time) to shared storage. When it is unset, as in
-    a local run or a test, the SparkContext's checkpoint folder is used, and failing that a
-    fresh local folder is created for this application.
+    On a cluster this must be set (at submit time) to shared storage. When it is unset, the
+    SparkContext's checkpoint folder is used. Failing that, a local run gets a fresh local folder
+    for this application, and a cluster run raises an error.
     """
     global _LOCAL_ROOT
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if _LOCAL_ROOT is None and sc.getCheckpointDir() is None and not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that driver and executors share")
         if _LOCAL_ROOT is None:
             _LOCAL_ROOT = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="shelfwise-ckpt-")
         root = _LOCAL_ROOT

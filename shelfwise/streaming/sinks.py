@@ -15,12 +15,13 @@ from pyspark.sql import types as T
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files of table ``name`` landing in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` (one per landed batch) are read.
+    ``<name>.parquet`` and ``<name>-*.parquet`` (one per landed batch) are read; each may be a file
+    or a folder of part files, as Spark writes tables.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}{{.parquet,-*.parquet}}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -109,7 +109,7 @@ def test_parsed_fields_are_reused_until_the_input_changes(spark, sf0001, workdir
     import pyarrow.parquet as pq
 
     for name in ("crawl_responses", "crawl_requests", "shop_profiles"):
-        shutil.copy(f"{sf0001}/{name}.parquet", os.path.join(workdir, f"{name}.parquet"))
+        shutil.copyfile(f"{sf0001}/{name}.parquet", os.path.join(workdir, f"{name}.parquet"))
 
     def table_of(df):
         return {os.path.dirname(f) for f in df.inputFiles()}
