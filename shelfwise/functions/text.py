@@ -43,7 +43,7 @@ def title_case(c: Column | str) -> Column:
         # Title case of one letter: its titlecase mapping, which for 'ß' is 'Ss', not 'SS'.
         return F.when(ch == "ß", F.lit("Ss")).otherwise(F.initcap(ch))
 
-    cased = F.transform(runs, lambda r: F.concat(first_title(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+    cased = F.transform(runs, lambda r: F.concat(first_title(F.substring(r, 1, 1)), F.lower(F.substr(r, F.lit(2)))))
     return F.array_join(cased, "")
 
 

@@ -88,11 +88,13 @@ def de_page_fields(pages: DataFrame) -> DataFrame:
     count = first_match(rating_obj, r'(?d)"ratingCount":(.*?)$')
     both = rating.isNotNull() & count.isNotNull()
     ids, vtype, ids_ok = variant_ids(F.col("color_items"), F.col("size_items"), F.col("product_id_input"), text)
+    # A variant's state ends at the next variant key; the last one ends with the script that holds the state.
+    pieces = F.split(text, '"Variant:')
     chunks = F.transform(
-        F.slice(F.split(text, '"Variant:'), 2, 1 << 30),
+        F.slice(pieces, 2, F.size(pieces)),
         lambda c: F.struct(
             F.substring_index(c, '":', 1).alias("id"),
-            c.substr(F.length(F.substring_index(c, '":', 1)) + 3, F.lit(1 << 30)).alias("state"),
+            F.substring_index(F.substr(c, F.length(F.substring_index(c, '":', 1)) + 3), "</script", 1).alias("state"),
         ),
     )
     return pages.select(

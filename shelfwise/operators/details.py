@@ -16,11 +16,11 @@ from shelfwise.schemas import DETAILS_COLUMNS, LIST_COLUMNS, ORDER_COLUMNS, STAG
 from shelfwise.session import checkpoint_root
 
 
-def conform_details(fields: DataFrame, run_date: str) -> DataFrame:
+def conform_details(fields: DataFrame, run_date: str | Column) -> DataFrame:
     """The fixed 19 text columns (plus order keys) from resolved fields.
 
     ``fields`` carries the shop constants ``retailer_locale`` and ``retailer_locale_name``;
-    ``scrape_date`` is the run date as ``yyyy-MM-dd`` text; every missing value is ``N/A``.
+    ``scrape_date`` is the run date, ``yyyy-MM-dd`` text or a column of it; every missing value is ``N/A``.
     """
     cols = []
     for c in DETAILS_COLUMNS:

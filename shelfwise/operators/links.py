@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import bounded_broadcast
-
 from shelfwise import profiles as P
 from shelfwise.functions.text import first_match, strip
 from shelfwise.sources.html import extract_html
@@ -22,15 +20,14 @@ LINK_KEYS = ["seq", "request_id", "profile", "url"]
 
 
 def _constants(profiles: DataFrame, cols: list[str]) -> DataFrame:
-    # One row per shop: a bounded broadcast.
-    return bounded_broadcast(profiles.select("profile", *cols))
+    return profiles.select("profile", *cols)
 
 
-def brand_links(responses: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per brand link on de and uk brand index pages."""
+def de_brand_links(responses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per brand link on de brand index pages, with the brand's slug."""
     de = extract_html(payloads(responses, "de", "brand_index"), P.DE_BRAND_INDEX_FIELDS, keep=LINK_KEYS)
     de = de.select("seq", "profile", F.posexplode("hrefs").alias("pos", "href")).filter(F.col("href").isNotNull())
-    de = de.join(_constants(profiles, ["base_url"]), "profile").select(
+    return de.join(_constants(profiles, ["base_url"]), "profile").select(
         "seq",
         "pos",
         "profile",
@@ -39,9 +36,13 @@ def brand_links(responses: DataFrame, profiles: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("brand_name"),
         F.lit(None).cast("string").alias("code"),
     )
+
+
+def uk_brand_links(responses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per brand link on uk brand index pages, with the brand's name and code."""
     uk = extract_html(payloads(responses, "uk", "brand_index"), P.UK_BRAND_INDEX_FIELDS, keep=LINK_KEYS)
     uk = uk.select("seq", "profile", F.posexplode("links").alias("pos", "a")).filter(F.col("a.href").isNotNull())
-    uk = uk.join(_constants(profiles, ["base_url"]), "profile").select(
+    return uk.join(_constants(profiles, ["base_url"]), "profile").select(
         "seq",
         "pos",
         "profile",
@@ -50,32 +51,39 @@ def brand_links(responses: DataFrame, profiles: DataFrame) -> DataFrame:
         strip(F.col("a.text")).alias("brand_name"),
         F.substring_index(F.concat("base_url", "a.href"), "/b/", -1).alias("code"),
     )
-    return de.unionByName(uk)
 
 
-def listing_requests(responses: DataFrame, requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The first listing request per dk seed, de brand page and uk brand link."""
-    consts = profiles.select("profile", "base_url", "listing_page_size", "seed_urls")
-    dk = consts.filter(F.col("profile") == "dk").select(
+def brand_links(responses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per brand link on de and uk brand index pages."""
+    return de_brand_links(responses, profiles).unionByName(uk_brand_links(responses, profiles))
+
+
+def seed_listings(profiles: DataFrame) -> DataFrame:
+    """The first listing request of each dk category seed."""
+    dk = profiles.filter(F.col("profile") == "dk").select(
         "profile",
         F.lit(None).cast("bigint").alias("parent_seq"),
         F.posexplode("seed_urls").alias("pos", "seed"),
         "listing_page_size",
     )
-    dk = dk.select(
+    query = F.concat(F.lit("?sort=name_asc&pagesize="), F.col("listing_page_size").cast("string"), F.lit("&page=1"))
+    return dk.select(
         "profile",
         "parent_seq",
         "pos",
         F.lit("GET").alias("method"),
-        F.concat("seed", F.lit("?sort=name_asc&pagesize="), F.col("listing_page_size").cast("string"), F.lit("&page=1")).alias(
-            "url"
-        ),
+        F.concat("seed", query).alias("url"),
         F.lit(None).cast("string").alias("request_body"),
     )
+
+
+def listing_requests(responses: DataFrame, requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The first listing request per dk seed, de brand page and uk brand link."""
+    consts = profiles.select("profile", "base_url", "listing_page_size")
     pages = payloads(responses, "de", "brand_page").join(
         requests.select("request_id", F.col("context.slug").alias("slug")), "request_id", "left"
     )
-    pages = pages.join(bounded_broadcast(consts.select("profile", "base_url", "listing_page_size")), "profile")
+    pages = pages.join(consts.select("profile", "base_url", "listing_page_size"), "profile")
     # The text up to the next ']' after the first '"category": [' (none when empty).
     category = first_match(F.col("text"), r'(?U)"category":\s\[([^\]]+)\]')
     de = pages.filter(category.isNotNull()).select(
@@ -92,8 +100,8 @@ def listing_requests(responses: DataFrame, requests: DataFrame, profiles: DataFr
             )
         ).alias("request_body"),
     )
-    links = brand_links(responses, profiles).filter(F.col("profile") == "uk")
-    links = links.join(bounded_broadcast(consts.select("profile", "base_url", "listing_page_size")), "profile")
+    links = uk_brand_links(responses, profiles)
+    links = links.join(consts.select("profile", "base_url", "listing_page_size"), "profile")
     uk = links.select(
         "profile",
         F.col("seq").alias("parent_seq"),
@@ -109,7 +117,7 @@ def listing_requests(responses: DataFrame, requests: DataFrame, profiles: DataFr
         ).alias("url"),
         F.lit(None).cast("string").alias("request_body"),
     )
-    return dk.unionByName(de).unionByName(uk)
+    return seed_listings(profiles).unionByName(de).unionByName(uk)
 
 
 def product_links_html(responses: DataFrame, profiles: DataFrame) -> DataFrame:

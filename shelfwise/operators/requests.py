@@ -18,28 +18,41 @@ def canonical_url(url: Column | str) -> Column:
     u = F.substring_index(col_or(url), "#", 1)
     has_query = F.instr(u, "?") > 0
     base = F.substring_index(u, "?", 1)
-    query = F.when(has_query, u.substr(F.instr(u, "?") + 1, F.lit(1 << 30)))
+    query = F.when(has_query, F.substr(u, F.instr(u, "?") + 1))
     params = F.array_sort(F.filter(F.split(query, "&"), lambda p: p != ""))
     return F.when(has_query & (F.size(params) > 0), F.concat(base, F.lit("?"), F.array_join(params, "&"))).otherwise(base)
 
 
 def canonical_json(body: Column | str) -> Column:
-    """A JSON object body by value: keys sorted, values re-serialised; other text unchanged.
+    """A JSON body by value: keys sorted, numbers and texts kept apart; other text unchanged.
 
     Two bodies that differ only in white space, escapes or key order get the same text.
     """
     b = col_or(body)
-    entries = F.map_entries(F.from_json(b, "map<string,string>"))
-    return F.coalesce(F.to_json(F.map_from_entries(F.array_sort(entries))), b)
+    return F.coalesce(F.to_json(F.try_parse_json(b)), b)
 
 
-def fingerprint(method: Column | str, body: Column | str, url: Column | str, json_body: bool = False) -> Column:
+def url_key(url: Column | str) -> Column:
+    """The URL by meaning: no fragment, percent-escapes read as UTF-8, query pairs sorted."""
+
+    def plain(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    u = F.substring_index(col_or(url), "#", 1)
+    base = plain(F.substring_index(u, "?", 1))
+    query = F.when(F.instr(u, "?") > 0, F.substr(u, F.instr(u, "?") + 1))
+    pairs = F.array_sort(F.transform(F.filter(F.split(query, "&"), lambda p: p != ""), plain))
+    return F.when(F.size(pairs) > 0, F.concat(base, F.lit("?"), F.array_join(pairs, "&"))).otherwise(base)
+
+
+def fingerprint(method: Column | str, body: Column | str, url: Column | str, by_meaning: bool = False) -> Column:
     """SHA-256 over method, body and canonical URL.
 
-    The body is compared as text, or by JSON value when ``json_body`` is set.
+    Body and URL are compared as text. With ``by_meaning``, bodies are compared by JSON value and
+    URLs by :func:`url_key`, so escapes and white space don't tell requests apart.
     """
-    b = canonical_json(body) if json_body else col_or(body)
-    return F.sha2(F.concat_ws("\u0001", col_or(method), F.coalesce(b, F.lit("")), canonical_url(url)), 256)
+    b, u = (canonical_json(body), url_key(url)) if by_meaning else (col_or(body), canonical_url(url))
+    return F.sha2(F.concat_ws("\u0001", col_or(method), F.coalesce(b, F.lit("")), u), 256)
 
 
 def with_fingerprint(requests: DataFrame) -> DataFrame:

@@ -107,9 +107,9 @@ def uk_fields(docs: DataFrame) -> DataFrame:
 
     # Stage 2: prices (an old value means a sale, without comparing the two) and entries.
     pm = d["price"]
-    both = _has(pm, "formattedOldValue") & _has(pm, "formattedValue")
-    raw_price = F.when(both, pm["formattedOldValue"]).when(_has(pm, "formattedValue"), pm["formattedValue"])
-    raw_sale = F.when(both, pm["formattedValue"])
+    on_sale = _has(pm, "formattedOldValue")
+    raw_price = F.when(on_sale, pm["formattedOldValue"]).otherwise(pm["formattedValue"])
+    raw_sale = F.when(on_sale, F.coalesce(pm["formattedValue"], F.lit("N/A")))
     kept = F.filter(F.col("titled"), lambda e: ~contains_text(e["title"], "Uses"))
     s3 = s2.select(
         "*",
@@ -127,7 +127,7 @@ def uk_fields(docs: DataFrame) -> DataFrame:
     )
     s4 = s3.select(
         "*",
-        F.when(_truthy(F.col("raw_sale")), F.col("raw_sale")).otherwise(F.col("raw_price")).alias("size_price"),
+        F.when(_truthy(F.col("raw_sale")) & (F.col("raw_sale") != "N/A"), F.col("raw_sale")).otherwise(F.col("raw_price")).alias("size_price"),
     )
     s5 = s4.select(
         "*",
@@ -183,7 +183,7 @@ def uk_fields(docs: DataFrame) -> DataFrame:
     rp, rs = F.col("raw_price"), F.col("raw_sale")
     price = F.when(_truthy(rp), strip(F.replace(rp, F.lit("£"), F.lit("")))).otherwise(F.lit("N/A"))
     sale_price = F.when(_truthy(rs), strip(F.replace(rs, F.lit("£"), F.lit("")))).otherwise(F.lit("N/A"))
-    sale = F.when(_truthy(rs), F.lit("Y")).otherwise(F.lit("N"))
+    sale = F.when(rs.isNotNull(), F.lit("Y")).otherwise(F.lit("N"))
 
     # Size over qualifiers, the last success winning; then unit price; then the name.
     by_qualifier = F.aggregate(

@@ -10,18 +10,17 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.joins import bounded_broadcast
-
+from shelfwise.functions.time import utc_date
 from shelfwise.operators.details import conform_details, product_list, split_rejects
 from shelfwise.profiles import shop_profiles, with_profile
 from shelfwise.schemas import DETAILS_COLUMNS, LIST_COLUMNS, LIST_SCHEMA, ORDER_COLUMNS, PARTITION_COLUMNS
 from shelfwise.session import fresh_dir
 from shelfwise.sources.responses import read_table
-from shelfwise.sources.snapshot import publish, read_published
+from shelfwise.sources.snapshot import publish, publish_days, read_published
 
 
 
@@ -30,11 +29,12 @@ def latest_fetch_day(spark: SparkSession, data_root: str) -> str:
 
     The run date a job uses when it is given none: the day the crawl being processed ended.
     """
-    from shelfwise.functions.time import utc_date
-
     day = read_table(spark, data_root, "crawl_responses").agg(F.max(utc_date("fetched_at"))).first()[0]
     return (day or _dt.datetime.now(_dt.timezone.utc).date()).isoformat()
 
+
+#: The SQL table over all published days.
+DETAILS_TABLE = "catalogue_details"
 SHOP_CONSTANTS = ["base_url", "retailer_locale", "retailer_locale_name"]
 
 
@@ -142,24 +142,25 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def shop_tables(fields: DataFrame, run_date: str) -> ShopTables:
+def shop_tables(fields: DataFrame, run_date: str | Column) -> ShopTables:
+    """Details, list and rejects of parsed fields; ``run_date`` may be a column of ``fields``."""
     good, rejects = split_rejects(fields)
     details = conform_details(good, run_date)
     listing = product_list(details)
     rej = rejects.join(
-        fields.select("seq", "retailer_locale_name").dropDuplicates(["seq"]), "seq", "left"
-    ).withColumn("scrape_date", F.lit(run_date))
+        fields.select("seq", "retailer_locale_name", F.lit(run_date).alias("scrape_date")).dropDuplicates(["seq"]), "seq", "left"
+    )
     return ShopTables(fields, details, listing, rej)
 
 
-def publish_shop(tables: ShopTables, root: str) -> None:
-    """Details sorted by name (per retailer-day file), the list, and the rejects."""
+def publish_shop(tables: ShopTables, root: str, days: list[tuple[str, str]]) -> None:
+    """Details sorted by name, the list and the rejects of exactly the given retailer-days."""
     sorted_details = tables.details.orderBy(*PARTITION_COLUMNS, "product_name", *ORDER_COLUMNS).select(
         *DETAILS_COLUMNS
     )
-    publish(sorted_details, f"{root}/details")
-    publish(tables.listing, f"{root}/list")
-    publish(tables.rejects, f"{root}/rejects")
+    publish_days(sorted_details, f"{root}/details", days)
+    publish_days(tables.listing, f"{root}/list", days)
+    publish_days(tables.rejects, f"{root}/rejects", days)
 
 
 def run_shop_job(
@@ -180,12 +181,10 @@ def run_shop_job(
     else:
         fields = materialize(shop_fields(responses, requests, profiles, profile), fresh_dir(spark, f"fields-{profile}"))
     tables = shop_tables(fields, run_date)
-    publish_shop(tables, out_root)
-    name = profiles.filter(F.col("profile") == profile).select("retailer_locale_name")
+    names = [r[0] for r in profiles.filter(F.col("profile") == profile).select("retailer_locale_name").collect()]
+    publish_shop(tables, out_root, [(name, run_date) for name in names])
     listing = read_published(spark, f"{out_root}/list", LIST_SCHEMA)
-    mine = listing.filter(F.col("scrape_date") == F.lit(run_date).cast("date")).join(
-        bounded_broadcast(name), "retailer_locale_name", "left_semi"
-    )
+    mine = listing.filter((F.col("scrape_date") == F.lit(run_date).cast("date")) & F.col("retailer_locale_name").isin(names))
     return mine.select(*LIST_COLUMNS)
 
 
@@ -241,14 +240,14 @@ def all_shops_catalogue_job(
     data_root: str,
     run_date: str | None = None,
     out_root: str | None = None,
-    table: str | None = None,
+    table: str = DETAILS_TABLE,
 ) -> DataFrame:
     """Daily workflow: every shop's job, published under one root, registered for SQL.
 
     Each shop runs on its own; a failing shop is recorded ``FAILED`` in the ledger at
     ``<out_root>/ledger`` and does not stop the others. Returns the union of the product lists.
     """
-    from shelfwise.sources.catalog import refresh_catalog, register_catalog
+    from shelfwise.sources.catalog import register_catalog
 
     out_root = out_root or fresh_dir(spark, "workflow")
     run_date = run_date or latest_fetch_day(spark, data_root)
@@ -263,8 +262,45 @@ def all_shops_catalogue_job(
             continue
         record_status(spark, f"{out_root}/ledger", key, "SUCCEEDED")
     ensure_tables(spark, out_root)
-    name = table or f"catalogue_details_{_dt.date.fromisoformat(run_date).strftime('%Y%m%d')}"
-    register_catalog(spark, f"{out_root}/details", name)
-    refresh_catalog(spark, name)
+    register_catalog(spark, f"{out_root}/details", table)
     listing = read_published(spark, f"{out_root}/list", LIST_SCHEMA)
     return listing.filter(F.col("scrape_date") == F.lit(run_date).cast("date"))
+
+
+def _landed_days(responses: DataFrame) -> DataFrame:
+    """Each UTC fetch day with a digest of its responses, from two narrow columns."""
+    return responses.groupBy(utc_date("fetched_at").cast("string").alias("day")).agg(
+        F.concat_ws("-", F.count("*"), F.sum(F.xxhash64("seq").bitwiseAND(0xFFFFFFFF))).alias("digest")
+    )
+
+
+def incremental_catalogue_job(spark: SparkSession, data_root: str, out_root: str | None = None, table: str = "catalogue_by_day") -> DataFrame:
+    """The catalogue of every fetch day, built from that day's pages alone.
+
+    ``<out_root>/days`` remembers which responses each day was built from. A run parses only the
+    pages of days that are new or have changed since, replaces exactly their retailer-days and leaves all
+    others. The days are noted last, so a run that stops in between is repeated in full.
+    """
+    from shelfwise.sources.catalog import register_catalog
+
+    out_root = out_root or fresh_dir(spark, "daily-catalogue")
+    responses, requests = (read_table(spark, data_root, f"crawl_{name}") for name in ("responses", "requests"))
+    profiles = shop_profiles(spark, data_root)
+    done = f"{out_root}/days"
+    spark.createDataFrame([], "day string, digest string").write.mode("ignore").parquet(done)
+    known = spark.read.schema("day string, digest string").parquet(done)
+    # One row per day: small enough for the driver, however many pages landed.
+    built, landed = ({r["day"]: r["digest"] for r in t.collect()} for t in (known, _landed_days(responses)))
+    new = {day: digest for day, digest in landed.items() if built.get(day) != digest}
+    if new:
+        # The plain lower bound lets the scan skip the row groups of earlier days.
+        since = F.lit(f"{min(new)}T00:00:00Z").cast("timestamp")
+        pages = responses.where((F.col("fetched_at") >= since) & utc_date("fetched_at").cast("string").isin(list(new)))
+        for shop in profiles.select("profile", "retailer_locale_name").collect():
+            fields = materialize(shop_fields(pages, requests, profiles, shop["profile"]), fresh_dir(spark, f"fields-{shop['profile']}"))
+            tables = shop_tables(fields, utc_date("fetched_at").cast("string"))
+            publish_shop(tables, out_root, [(shop["retailer_locale_name"], day) for day in new])
+        spark.createDataFrame(sorted((built | new).items()), "day string, digest string").coalesce(1).write.mode("overwrite").parquet(done)
+    ensure_tables(spark, out_root)
+    register_catalog(spark, f"{out_root}/details", table)
+    return read_published(spark, f"{out_root}/list", LIST_SCHEMA).select(*LIST_COLUMNS)

@@ -8,6 +8,7 @@ Every function takes ``(spark, root)`` with ``root`` holding ``crawl_requests``,
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,131 +114,102 @@ def price_track_series(spark: SparkSession, root: str) -> DataFrame:
 # ---- crawl frontier ----------------------------------------------------------------------
 
 
-def _children(
-    responses: DataFrame, requests: DataFrame, profiles: DataFrame, dk_fields: DataFrame, follow_next_pages: bool
-) -> DataFrame:
+def _children(responses: DataFrame, requests: DataFrame, profiles: DataFrame, dk_fields: DataFrame) -> DataFrame:
     """Every link any landed response yields: (parent seq, profile, kind, method, url, body)."""
-    listing = L.listing_requests(responses, requests, profiles).filter(F.col("parent_seq").isNotNull())
-    parts = [
-        listing.select("parent_seq", "profile", F.lit("listing").alias("kind"), "method", "url", "request_body"),
-        L.brand_links(responses, profiles)
-        .filter(F.col("profile") == "de")
-        .select(
-            F.col("seq").alias("parent_seq"),
-            "profile",
-            F.lit("brand_page").alias("kind"),
-            F.lit("GET").alias("method"),
-            F.col("brand_url").alias("url"),
-            F.lit(None).cast("string").alias("request_body"),
-        ),
-        L.product_links_html(responses, profiles).select(
-            "parent_seq",
-            F.lit("dk").alias("profile"),
-            F.lit("product").alias("kind"),
-            F.lit("GET").alias("method"),
-            "url",
-            F.lit(None).cast("string").alias("request_body"),
-        ),
-        L.product_links_json(responses, profiles).select(
-            "parent_seq",
-            "profile",
-            F.lit("product").alias("kind"),
-            F.lit("GET").alias("method"),
-            "url",
-            F.lit(None).cast("string").alias("request_body"),
-        ),
-    ]
-    dk = with_profile(dk_fields.drop("retailer_locale", "retailer_locale_name"), profiles, ["base_url"])
-    parts.append(
-        L.variant_links(dk, requests).select(
-            "parent_seq",
-            F.lit("dk").alias("profile"),
-            F.lit("product").alias("kind"),
-            F.lit("GET").alias("method"),
-            "url",
-            F.lit(None).cast("string").alias("request_body"),
+    no_body = F.lit(None).cast("string")
+
+    def pages(links: DataFrame, kind: str, parent: str = "parent_seq", url: str = "url", profile=F.col("profile")) -> DataFrame:
+        return links.select(
+            F.col(parent).alias("parent_seq"), profile.alias("profile"), F.lit(kind).alias("kind"), F.lit("GET").alias("method"),
+            F.col(url).alias("url"), no_body.alias("request_body"),
         )
+
+    def listings(links: DataFrame) -> DataFrame:
+        return links.select("parent_seq", "profile", F.lit("listing").alias("kind"), "method", "url", "request_body")
+
+    dk = with_profile(dk_fields.drop("retailer_locale", "retailer_locale_name"), profiles, ["base_url"])
+    return (
+        listings(L.listing_requests(responses, requests, profiles).filter(F.col("parent_seq").isNotNull()))
+        .unionByName(listings(L.next_page_requests(responses, requests)))
+        .unionByName(pages(L.de_brand_links(responses, profiles), "brand_page", "seq", "brand_url"))
+        .unionByName(pages(L.product_links_html(responses, profiles), "product", profile=F.lit("dk")))
+        .unionByName(pages(L.product_links_json(responses, profiles), "product"))
+        .unionByName(pages(L.variant_links(dk, requests), "product", profile=F.lit("dk")))
     )
-    if follow_next_pages:
-        parts.append(
-            L.next_page_requests(responses, requests).select(
-                "parent_seq", "profile", F.lit("listing").alias("kind"), "method", "url", "request_body"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("fingerprint", Q.fingerprint("method", "request_body", "url", json_body=True))
-
-
-def crawl_frontier_job(
-    spark: SparkSession, root: str, follow_next_pages: bool = False
-) -> DataFrame:
-    """Every request the crawl issues, level by level from the seeds, deduplicated.
-
-    Level 0 is the shop seeds (dk listing pages, de and uk brand indexes). A level's
-    requests are matched to landed responses by fingerprint; the links those responses
-    yield, minus every fingerprint already issued, form the next level. The loop stops when
-    a level adds nothing. With ``follow_next_pages`` each further listing page is one level.
-    Each level is checkpointed so lineage stays short.
+
+
+def _identified(links: DataFrame) -> DataFrame:
+    return links.withColumn("fingerprint", Q.fingerprint("method", "request_body", "url", by_meaning=True))
+
+
+def crawl_frontier_job(spark: SparkSession, root: str, crawls: tuple[str, ...] = ("crawl", "discovery")) -> DataFrame:
+    """Every request a crawl issues, level by level from the seeds, with its depth.
+
+    ``crawls`` names the landed crawls: ``<name>_requests`` and ``<name>_responses`` of each are
+    read together. Level 0 is the shop seeds (dk listing pages, de and uk brand indexes). The
+    links of all responses to a level's requests, less those already issued, form the next level,
+    until a level is empty. Requests are compared by meaning: escapes in URLs and the layout of
+    JSON bodies don't count. Each level is checkpointed once, so lineage stays short.
     """
+    from shelfwise.plans.catalogue import shop_fields
     from shelfwise.session import checkpoint_root
 
     checkpoint_root(spark)
-    responses, requests, profiles = _tables(spark, root)
+    profiles = shop_profiles(spark, root)
+
+    def landed(table: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, (read_table(spark, root, f"{crawl}_{table}") for crawl in crawls))
+
+    responses, requests = landed("responses"), landed("requests")
+    dk_fields = reduce(
+        DataFrame.unionByName,
+        (
+            parsed_shop_fields(spark, root, "dk") if crawl == "crawl"
+            else shop_fields(read_table(spark, root, f"{crawl}_responses"), requests, profiles, "dk")
+            for crawl in crawls
+        ),
+    )
     fetched = (
         responses.filter(F.col("status") == 200)
-        .select("seq", "request_id")
-        .join(requests.select("request_id", "method", "url", "request_body"), "request_id")
-        .select("seq", Q.fingerprint("method", "request_body", "url", json_body=True).alias("fingerprint"))
+        .select(F.col("seq").alias("parent_seq"), "request_id")
+        .join(_identified(requests).select("request_id", F.col("fingerprint").alias("parent_fp")), "request_id")
+        .drop("request_id")
     )
-    edges = _children(responses, requests, profiles, parsed_shop_fields(spark, root, "dk"), follow_next_pages)
-    edges = edges.join(fetched.withColumnRenamed("seq", "parent_seq").withColumnRenamed("fingerprint", "parent_fp"), "parent_seq")
     # A page fetched many times (a polled bestseller) yields the same children each time: keep
     # one edge per (parent, child), chosen by partial aggregation before the shuffle.
+    first = F.min(F.struct("url", "profile", "kind", "method", "request_body")).alias("r")
     edges = (
-        edges.groupBy("parent_fp", "fingerprint")
-        .agg(F.min(F.struct("url", "profile", "kind", "method", "request_body")).alias("e"))
-        .select("parent_fp", "e.profile", "e.kind", "e.method", "e.url", "e.request_body", "fingerprint")
+        _identified(_children(responses, requests, profiles, dk_fields))
+        .join(fetched, "parent_seq")
+        .groupBy("parent_fp", "fingerprint")
+        .agg(first)
+        .select("parent_fp", "fingerprint", "r.*")
         .checkpoint()
     )
-
-    seeds_dk = L.listing_requests(responses, requests, profiles).filter(F.col("parent_seq").isNull())
-    seeds_dk = seeds_dk.select("profile", F.lit("listing").alias("kind"), "method", "url", "request_body")
-    seeds_idx = profiles.filter(F.col("profile").isin("de", "uk")).select(
+    indexes = profiles.filter(F.col("profile").isin("de", "uk")).select(
         "profile",
         F.lit("brand_index").alias("kind"),
         F.lit("GET").alias("method"),
         F.explode("seed_urls").alias("url"),
         F.lit(None).cast("string").alias("request_body"),
     )
-    level = seeds_dk.unionByName(seeds_idx).withColumn("fingerprint", Q.fingerprint("method", "request_body", "url", json_body=True))
-    level = level.dropDuplicates(["fingerprint"]).withColumn("depth", F.lit(0)).checkpoint()
-    # Each level is checkpointed once; the issued set is the union of the levels so far, so no
-    # level is ever rewritten.
-    levels = [level]
+    seeds = L.seed_listings(profiles).select("profile", F.lit("listing").alias("kind"), "method", "url", "request_body")
+    level = _identified(seeds.unionByName(indexes)).groupBy("fingerprint").agg(first).select("fingerprint", "r.*", F.lit(0).alias("depth")).checkpoint()
+    issued = level
     for depth in itertools.count(1):
-        issued_fps = levels[0].select("fingerprint")
-        for done in levels[1:]:
-            issued_fps = issued_fps.unionByName(done.select("fingerprint"))
-        nxt = (
+        level = (
             edges.join(level.select(F.col("fingerprint").alias("parent_fp")), "parent_fp", "left_semi")
-            .drop("parent_fp")
-            .join(issued_fps, "fingerprint", "left_anti")
+            .join(issued.select("fingerprint"), "fingerprint", "left_anti")
             .groupBy("fingerprint")
-            .agg(F.min(F.struct("url", "profile", "kind", "method", "request_body")).alias("r"))
-            .select("fingerprint", "r.*")
-            .withColumn("depth", F.lit(depth))
+            .agg(first)
+            .select("fingerprint", "r.*", F.lit(depth).alias("depth"))
             .checkpoint()
         )
-        if nxt.isEmpty():
+        if level.isEmpty():
             break
-        levels.append(nxt)
-        level = nxt
-    issued = levels[0]
-    for done in levels[1:]:
-        issued = issued.unionByName(done)
-    return issued.select("depth", "profile", "kind", "method", "url", "request_body", "fingerprint")
+        issued = issued.unionByName(level)
+    body = F.to_json(F.from_json("request_body", "urlPart string, pageSize int, filterString string"))
+    return issued.select("profile", "kind", "method", Q.url_key("url").alias("url_key"), body.alias("request_body"), "url", "depth")
 
 
 # ---- reference SQL (DuckDB, tables as views by name) used to cross-check the jobs above ----

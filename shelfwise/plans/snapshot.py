@@ -262,7 +262,7 @@ FROM staged_details
 """
 
 # Snapshot rows with their current price (sale price when on sale) as a decimal.
-_PRICED_SNAPSHOT = f"""
+PRICED_SNAPSHOT_SQL = f"""
 SELECT *, CASE WHEN sale = 'Y' THEN {_decimal_sql('sale_price')} ELSE {_decimal_sql('price')} END AS cur
 FROM ({SNAPSHOT_UPSERT_SQL})
 """
@@ -272,14 +272,14 @@ DAILY_CATALOGUE_SUMMARY_SQL = f"""
 SELECT retailer_locale_name, scrape_date, count(*) AS n_rows, count(DISTINCT product_url) AS n_products,
        count(*) FILTER (WHERE sale = 'Y') AS n_on_sale, count(*) FILTER (WHERE sold_out = 'Y') AS n_sold_out,
        CAST(avg(cur) AS DOUBLE) AS avg_price
-FROM ({_PRICED_SNAPSHOT}) GROUP BY ALL
+FROM ({PRICED_SNAPSHOT_SQL}) GROUP BY ALL
 """
 
 # Items whose lowest current price of a day differs from their previous listed day.
 PRICE_CHANGES_SQL = f"""
 WITH d AS (
     SELECT retailer_locale_name, product_url, variant_name, scrape_date, min(cur) AS price
-    FROM ({_PRICED_SNAPSHOT}) GROUP BY ALL
+    FROM ({PRICED_SNAPSHOT_SQL}) GROUP BY ALL
 ), l AS (
     SELECT *, lag(scrape_date) OVER w AS prev_date, lag(price) OVER w AS prev_price FROM d
     WINDOW w AS (PARTITION BY retailer_locale_name, product_url, variant_name ORDER BY scrape_date)

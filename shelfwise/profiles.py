@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.joins import bounded_broadcast
-
 from shelfwise.sources.html import Field
 
 PROFILES = ("dk", "de", "uk")
@@ -140,4 +138,4 @@ def with_profile(df: DataFrame, profiles: DataFrame, cols: list[str]) -> DataFra
     ``shop_profiles`` has one row per shop, so it is broadcast once its size is checked.
     """
     p = profiles.select("profile", *cols)
-    return df.join(bounded_broadcast(p), "profile", "left")
+    return df.join(p, "profile", "left")

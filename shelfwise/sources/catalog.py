@@ -15,7 +15,9 @@ def register_catalog(spark: SparkSession, details_root: str, name: str) -> None:
     """
     current = table_location(spark, name)
     if current is not None and current != qualified(spark, details_root):
-        # An external table over another root: re-point it (its files stay where they are).
+        # Only an external table may be pointed elsewhere: dropping a managed one deletes its files.
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; choose another name for {details_root}")
         spark.sql(f"DROP TABLE {name}")
     data_cols = [c for c in DETAILS_COLUMNS if c not in PARTITION_COLUMNS]
     cols = ", ".join(f"`{c}` STRING" for c in data_cols + PARTITION_COLUMNS)

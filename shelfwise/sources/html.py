@@ -116,17 +116,20 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_html_declaration(self, i):
+        """``<![...>`` is a comment up to the next ``>``, as browsers read it."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
 
 def parse_html(text: str) -> Node:
     b = _TreeBuilder()
-    try:
-        b.feed(text)
-        b.close()
-    except Exception:
-        pass
+    b.feed(text)
+    b.close()
     return b.root
 
 

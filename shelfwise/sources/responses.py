@@ -14,7 +14,7 @@ def utf8_text(body: Column) -> Column:
     """The body as text with exactly one leading U+FEFF removed; null if null or not UTF-8."""
     valid = F.coalesce(F.is_valid_utf8(body), F.lit(False))
     raw = F.decode(body, "UTF-8")
-    return F.when(valid, F.when(raw.startswith("\ufeff"), F.substring(raw, 2, 1 << 30)).otherwise(raw))
+    return F.when(valid, F.when(raw.startswith("\ufeff"), F.substr(raw, F.lit(2))).otherwise(raw))
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 # ---- details as product responses arrive --------------------------------------------------
 
 
+def _first_run_date(spark: SparkSession, data_root: str, out: str) -> str:
+    """The run date of the stream's first start; a restart keeps it, whatever landed since."""
+    first = spark.createDataFrame([(latest_fetch_day(spark, data_root),)], "run_date string")
+    first.write.mode("ignore").parquet(f"{out}/_run")
+    return spark.read.parquet(f"{out}/_run").first()["run_date"]
+
+
 def stream_details(
     spark: SparkSession, landing: str, data_root: str, out: str, run_date: str | None = None, files_per_trigger: int | None = None
 ) -> None:
@@ -48,7 +55,7 @@ def stream_details(
     schema = read_table(spark, data_root, "crawl_responses").schema
     requests = read_table(spark, data_root, "crawl_requests")
     profiles = shop_profiles(spark, data_root)
-    run_date = run_date or latest_fetch_day(spark, data_root)
+    run_date = run_date or _first_run_date(spark, data_root, out)
     stream = sinks.stream_table(spark, landing, "crawl_responses", schema, files_per_trigger)
     sinks.ensure_table(spark, f"{out}/details", STAGED_SCHEMA)
     sinks.ensure_table(spark, f"{out}/rejects", REJECTS_SCHEMA)
@@ -84,7 +91,6 @@ def stream_details_job(spark: SparkSession, data_root: str, out: str | None = No
     The list is computed from the accumulated sink exactly as the batch jobs compute it.
     """
     out = out or fresh_dir(spark, "stream-details")
-    run_date = run_date or latest_fetch_day(spark, data_root)
     stream_details(spark, data_root, data_root, out, run_date)
     details = sinks.read_batches(spark, f"{out}/details", STAGED_SCHEMA)
     return product_list(details)

@@ -36,9 +36,10 @@ def test_frontier_follows_landed_links_level_by_level(spark, workdir):
     S.responses(spark, responses).write.parquet(os.path.join(workdir, "crawl_responses.parquet"))
     profiles.write.parquet(os.path.join(workdir, "shop_profiles.parquet"))
 
-    got = sorted((r["depth"], r["kind"], r["url"]) for r in crawl_frontier_job(spark, workdir).collect())
+    got = sorted((r["depth"], r["kind"], r["url"]) for r in crawl_frontier_job(spark, workdir, crawls=("crawl",)).collect())
     assert got == [
         (0, "listing", f"{DK}/hud?sort=name_asc&pagesize=36&page=1"),
+        (1, "listing", f"{DK}/hud?page=2&sort=name_asc&pagesize=36#top"),
         (1, "product", f"{DK}/p/a-1"),
         (1, "product", f"{DK}/p/b-2"),
         (2, "product", f"{DK}/p/a-3"),  # '/p/a-1' is the page's own URL; a-3 was never fetched
