@@ -8,7 +8,8 @@ import shops as S
 from pyspark.sql import functions as F
 
 from shelfwise.plans.assortment import variant_families
-from shelfwise.plans.catalogue import incremental_catalogue_job
+from shelfwise.plans.catalogue import dk_catalogue_job, incremental_catalogue_job
+from shelfwise.streaming.jobs import stream_details_job
 
 DK = "https://dk.test.example"
 
@@ -62,3 +63,18 @@ def test_a_new_day_is_built_alone_and_an_emptied_day_is_cleared(spark, workdir):
     spark.catalog.refreshByPath(workdir)
     assert run() == [("2026-11-02", "B New")]
     spark.sql("DROP TABLE test_by_day")
+
+
+def test_reruns_replace_the_day_and_restarts_keep_the_run_date(spark, workdir):
+    S.profiles(spark).write.parquet(f"{workdir}/shop_profiles.parquet")
+    _land(spark, workdir, [(1, f"{DK}/p/a", _page("Old"))], {1: dt.datetime(2026, 11, 1, 9)})
+    out = f"{workdir}/out"
+    assert dk_catalogue_job(spark, workdir, "2026-11-01", out).count() == 1
+    assert stream_details_job(spark, workdir, f"{workdir}/stream").count() == 1
+    _land(spark, workdir, [(2, f"{DK}/p/b", _page("New"))], {2: dt.datetime(2026, 11, 2, 9)})
+    streamed = stream_details_job(spark, workdir, f"{workdir}/stream").collect()
+    assert sorted((str(r["scrape_date"]), r["product_url"][-1]) for r in streamed) == [("2026-11-01", "a"), ("2026-11-01", "b")]
+    bad = [(3, 3, "dk", "product", f"{DK}/p/a", 200, b"\xff")]
+    S.responses(spark, bad).write.mode("overwrite").parquet(f"{workdir}/crawl_responses.parquet")
+    spark.catalog.refreshByPath(workdir)
+    assert dk_catalogue_job(spark, workdir, "2026-11-01", out).count() == 0

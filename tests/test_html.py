@@ -61,3 +61,9 @@ def test_messy_pages_match_markup(spark, sf001):
             assert g["nav"] == re.findall(r'<a href="([^"]*)"', nav.group(1)), r["page_id"]
         if h1:
             assert g["h1"] == html.unescape(h1.group(1)), r["page_id"]
+
+
+def test_unknown_declarations_are_comments():
+    from shelfwise.sources.html import parse_html, texts_under
+
+    assert texts_under(parse_html("<p>a</p><![foo><p>b</p><![if x]>c")) == ["a", "b", "c"]

@@ -233,3 +233,28 @@ def test_uk_size_and_variant_rules(spark):
     tables = build(spark, "uk", rows)
     got = {r["seq"]: (r["product_size"], r["variant_name"]) for r in tables.details.collect()}
     assert got == {i + 1: (c[4], c[5]) for i, c in enumerate(UK_SIZE_CASES)}
+
+
+def test_uk_entries_become_description_ingredients_and_spec_lines(spark):
+    entries = [
+        ("informativetext2", "Rich cream: softens<br>skin"),
+        ("uses", "Daily"),
+        ("ingredients", "<p>Aqua</p>"),
+        ("ingredients", "Active ingredients: Zinc "),
+        ("WIDTH", "4cm"),
+    ]
+    doc = uk_doc(productInformation={"entry": [{"key": k, "value": v} for k, v in entries]}, price={"formattedOldValue": "£3.00"})
+    tables = build(spark, "uk", [(1, 300, "uk", "product", f"{UK}/api/v2/products/1", 200, doc)])
+    row = tables.details.first()
+    assert row["descriptions"] == "Rich cream\n Benefit\n: softensskin\n Product Specification:\n Width: 4cm"
+    assert (row["full_ingredients"], row["key_ingredients"]) == ("Aqua", "Zinc")
+    assert (row["price"], row["sale"], row["sale_price"]) == ("3.00", "Y", "N/A")
+    assert tables.fields.first()["spec_lines"] == ["Width: 4cm"]
+
+
+def test_de_state_ends_with_its_script_and_quoted_null_is_no_ingredient(spark):
+    variant = de_variant("11", "Rose", 19.9) | {"ingredients": "null", "primaryCategories": []}
+    page = S.de_page("A", "B", ["11"], {"11": variant}).replace("</body>", '<p>"originalPrice":{"value":30.0}</p></body>')
+    row = build(spark, "de", [(1, 101, "de", "product", f"{DE}/a/b/p-1/", 200, page)]).details.first()
+    assert (row["price"], row["sale"], row["sale_price"], row["full_ingredients"]) == ("19.9", "N", "N/A", "N/A")
+    assert row["descriptions"].endswith("Characteristics\n  Typ: trocken,normal")
