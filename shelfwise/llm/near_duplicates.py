@@ -12,9 +12,10 @@ Jaccard similarity of at least ``percent`` / 100. Linked sets of a and b shingle
    this is dealt again with another seed, until it is sure. Sets meet by equal parts.
 3. *Verify.* Each set is first compared with the set it shares most parts with. Where a part still
    holds sets of several components, they are compared by bit sketches whose Hamming distance also
-   bounds the difference: first each set's closest one, round by round while that finds links, then
-   all pairs that are left. What the sketches allow is verified on the texts. So every link that
-   could join two components is tested, while copies are never expanded into all pairs.
+   bounds the difference. Just enough of the pairs that the sketches allow are verified on the texts
+   to join all sets they could join. A part where all of these link is done. The others are compared
+   again, in new components, and by all pairs that are left once that finds no more links. So every
+   link that could join two components is tested, while copies are never expanded into all pairs.
 
 Equal sets are one node of the graph, however many documents have them. A part shared by very many
 sets is read as a sorted stream, and its comparisons are cut into tiles. Documents without words
@@ -200,11 +201,12 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of sets in one part and different components that their bit sketches don't rule out.
 
-    Gives ``part, a, b, distance``: all such pairs if ``every``, else the closest one for each set.
+    Gives ``part, a, b`` and the components ``one, two`` of both: all such pairs if ``every``, else
+    as few as join the same sets, closer ones first.
     """
 
-    def compare(rows: list[dict]) -> Iterator[tuple[int, int, int, int]]:
-        rows.sort(key=lambda r: len(r["bits"]))
+    def compare(rows: list[dict]) -> Iterator[tuple[int, int, int, int, int]]:
+        rows.sort(key=lambda r: (len(r["bits"]), r["set_id"]))
         sizes = np.array([r["n_shingles"] for r in rows])
         groups = np.array([r["component"] for r in rows])
         stacks: dict[int, tuple[int, np.ndarray]] = {}
@@ -215,19 +217,29 @@ def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int, every: b
             stacks[int(length)] = at, np.frombuffer(b"".join(same), np.uint8).reshape(len(same), -1)
         for i, row in enumerate(rows):
             one = np.frombuffer(row["bits"], np.uint8)
-            near: list[tuple[int, int]] = []
+            near, apart = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for length, (at, stack) in stacks.items():
                 skip = max(0, i + 1 - at)
                 if length < len(one) or skip >= len(stack):
                     continue
                 there = np.s_[at + skip : at + len(stack)]
                 most = np.floor((sizes[there] + row["n_shingles"]) * (100 - percent) / (100 + percent) + 1e-9)
-                possible = (groups[there] != row["component"]) & (abs(sizes[there] - row["n_shingles"]) <= most)
-                apart = distances(one, stack[skip:][possible])
-                close = apart <= most[possible]
-                near += zip(apart[close].tolist(), (np.flatnonzero(possible)[close] + at + skip).tolist())
-            for distance, j in near if every else sorted(near)[:1]:
-                yield row["part"], row["set_id"], rows[j]["set_id"], distance
+                possible = np.flatnonzero((groups[there] != groups[i]) & (abs(sizes[there] - row["n_shingles"]) <= most))
+                if len(possible):
+                    distance = distances(one, stack[skip:][possible])
+                    close = distance <= most[possible]
+                    near.append(possible[close] + at + skip)
+                    apart.append(distance[close])
+            left = np.concatenate(near)[np.argsort(np.concatenate(apart), kind="stable")]
+            while len(left):
+                other = rows[left[0]]
+                (a, x), (b, y) = sorted((r["set_id"], r["component"]) for r in (row, other))
+                yield row["part"], a, b, x, y
+                if every:
+                    left = left[1:]
+                else:
+                    groups[groups == groups[left[0]]] = groups[i]
+                    left = left[groups[left] != groups[i]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
@@ -255,13 +267,13 @@ def _close_pairs(members: DataFrame, sketches: DataFrame, percent: int, every: b
         .select("tile", "part", "set_id", "component", "n_shingles", "bits")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(run, "part bigint, a bigint, b bigint, distance bigint")
+        .mapInArrow(run, "part bigint, a bigint, b bigint, one bigint, two bigint")
     )
 
 
 def _pairs(found: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*found) if found else [()] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["part", "a", "b", "distance"])
+    columns = zip(*found) if found else [()] * 5
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["part", "a", "b", "one", "two"])
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -285,40 +297,47 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SH
         texts = written(given.join(ends, "doc_id").select("set_id", "text").dropDuplicates(["set_id"]), f"{name}-texts")
         return written(_verified(pairs, texts, shingle, percent), name)
 
+    def joined(groups: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+        """The ``component`` of each set once the components at both ends of every edge are one."""
+        merged = components(spark, edges).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        return written(groups.join(merged, "component", "left").select("set_id", F.coalesce("into", "component").alias("component")), name)
+
     # First each set against the one it shares most parts with.
     ranked = shared.groupBy("set_id", "hub").agg(F.count("*").alias("n"))
     nearest = ranked.groupBy("set_id").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
     pairs = nearest.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
     links = verified(written(_possible(pairs, sketches, percent), "nearest"), "links")
-    grouped = components(spark, links)
+    groups = joined(keepers.select("set_id", F.col("set_id").alias("component")), links, "groups")
 
-    # Then whatever may still join two components: each set's closest one first, as long as that
-    # finds links, and at last every pair that is left. Parts without such a pair are done.
+    # Then whatever may still join two components, in the parts that hold such pairs.
     members = shared.select("part", "set_id").union(shared.select("part", F.col("hub").alias("set_id")).distinct())
     turn, every = 0, False
     while True:
-        known = members.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        close = written(_close_pairs(known, sketches, percent, every), f"close-{turn}")
+        members = written(members.join(groups, "set_id"), f"members-{turn}")
+        close = written(_close_pairs(members, sketches, percent, every), f"close-{turn}")
         if not close.take(1):
             break
-        closest = close if every else close.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
-        more = verified(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"links-{turn}")
+        more = verified(close.select("a", "b").distinct(), f"links-{turn}")
         found = more.take(1)
         if found:
-            links = links.union(more)
-            grouped = components(spark, links)
-        if every:
+            ends = close.join(more, ["a", "b"]).select(F.col("one").alias("a"), F.col("two").alias("b"))
+            groups = joined(groups, ends, f"groups-{turn}")
+        unsettled = written(close.join(more, ["a", "b"], "left_anti").select("part").distinct(), f"unsettled-{turn}")
+        if every or not unsettled.take(1):
             break
-        members = members.join(close.select("part").distinct(), "part")
+        members = members.join(unsettled, "part").select("part", "set_id")
         turn, every = turn + 1, not found
 
-    classed = sets.select("doc_id", "n_shingles", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
-    classed = classed.withColumn("component", F.coalesce("component", "set_id"))
+    classed = sets.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
     first = classed.groupBy("component").agg(F.min("doc_id").alias("component_id")).where("component is not null")
     return classed.join(first, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group, once each."""
+    """The documents whose id is the smallest of their near-duplicate group, once each.
+
+    Rows without an id cannot be told apart by it, so all of them stay.
+    """
     kept = near_duplicates(spark, documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id").select(*documents.columns).dropDuplicates(["doc_id"])
+    named = documents.join(kept, "doc_id").select(*documents.columns).dropDuplicates(["doc_id"])
+    return named.union(documents.where("doc_id is null"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,34 @@ def test_near_duplicates_follow_links_between_different_texts(spark):
     assert near_duplicates.keep_one(spark, rows).count() == 5
 
 
+def test_near_duplicates_match_brute_force_around_the_threshold(spark):
+    """Families of made-up texts whose members differ in a few words, so that many pairs are close calls."""
+    random = Random(3)
+    texts = []
+    for family in range(6):
+        base = [f"f{family}w{i}" for i in range(120)]
+        for _ in range(25):
+            changed = list(base)
+            for _ in range(random.randint(0, 4)):
+                changed[random.randrange(120)] = f"x{random.random()}"
+            texts.append(" ".join(changed))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    smallest = list(range(len(sets)))
+    for i, j in combinations(range(len(sets)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and smallest[i] != smallest[j]:
+            low, high = sorted((smallest[i], smallest[j]))
+            smallest = [low if x == high else x for x in smallest]
+    rows = documents(spark, *texts)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark, rows).collect()}
+    assert 6 < len(set(smallest)) < len(texts) and [got[i] for i in range(len(texts))] == smallest
+
+
+def test_one_of_each_group_stays_and_so_do_rows_without_an_id(spark):
+    rows = spark.createDataFrame([(2, PROSE), (1, PROSE), (1, PROSE), (None, PROSE), (None, "a"), (3, None)], "doc_id bigint, text string")
+    kept = near_duplicates.keep_one(spark, rows).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "a"), (0, PROSE), (1, PROSE), (3, "")]
+
+
 def test_languages_of_unseen_text(spark):
     samples = [("the cat and the dog were with them " * 9, "en"), ("der hund und die katze waren nicht hier " * 9, "de")]
     model = language.fit(samples)
