@@ -34,12 +34,14 @@ class Rules:
     """Thresholds: ``min_words`` and ``max_repeated`` judge documents, the rest judge lines.
 
     ``max_marks`` is the share of a line's words that may carry a symbol or a run of exclamation
-    or question marks; ``max_lost`` is the share of characters that line cleaning may remove.
+    or question marks; ``max_separators`` is the share that may be separators such as ``|``.
+    ``max_lost`` is the share of characters that line cleaning may remove.
     """
 
     min_words: int = 50
     max_repeated: float = 0.5
     max_marks: float = 0.2
+    max_separators: float = 0.2
     max_lost: float = 0.5
 
 
@@ -83,13 +85,29 @@ def repeated_words(tokens: Column) -> Column:
     return F.when(F.size(tokens) < 4, none).otherwise(let(tokens, count))
 
 
+def line_size(line: Column) -> Column:
+    """Words of a line; scripts without spaces count one word per ten characters."""
+    return F.greatest(F.size(words(line)), F.length(line) / 10)
+
+
+def separators(line: Column) -> Column:
+    """Separators between spaces. Where a line opens quotations, the closing marks are none."""
+
+    def count(marks: str) -> Column:
+        return F.regexp_count(line, F.lit(f" [{marks}](?= )"))
+
+    closing = [F.when(line.contains(start), 0).otherwise(count(end)) for start, end in ("«»", "‹›")]
+    return reduce(Column.__add__, closing, count("|•·>"))
+
+
 def line_fails(line: Column, rules: Rules) -> Column:
     """Whether one line is decoration, navigation or boilerplate rather than prose."""
     marks = F.regexp_count(line, F.lit(r"[#*$%&|<>]+|[!?]{2,}"))
     marked = (marks > 0) & (marks > rules.max_marks * F.size(words(line)))
     lowered = F.lower(line)
     boilerplate = reduce(Column.__or__, (lowered.contains(x) for x in BOILERPLATE))
-    return marked | line.rlike(NAVIGATION) | boilerplate
+    navigation = line.rlike(NAVIGATION) & (separators(line) >= F.greatest(F.lit(3), rules.max_separators * line_size(line)))
+    return marked | navigation | boilerplate
 
 
 def judge(documents: DataFrame, text: str = "text", rules: Rules = Rules()) -> DataFrame:

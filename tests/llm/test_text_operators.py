@@ -32,6 +32,21 @@ def test_quality_keeps_prose_and_rejects_navigation(spark):
     assert quality.clean(rows.limit(0)).count() == 0
 
 
+def kept_lines(spark, *lines):
+    """The lines that stay when each is judged in one made-up document of prose."""
+    text = "\n".join((PROSE, *lines))
+    return quality.judge(documents(spark, text)).first()["cleaned_text"].split("\n")[1:]
+
+
+def test_quality_keeps_paragraphs_with_quotations_or_a_few_separators(spark):
+    quoted = "Il a dit « oui » hier , puis « non » ce matin , et enfin « peut-être » ce soir ."
+    nested = "Elle lit ‹ un › et ‹ deux › et ‹ trois › encore"
+    article = f"{PROSE} a | b | c | d"
+    menus = ["Home » Shop » Shoes » Boots", "Our shop | About us | Contact us | Help", "« Back | 1 | 2 | 3 | Next »"]
+    assert kept_lines(spark, quoted, nested, *menus, article) == [quoted, nested, article]
+    assert quality.judge(documents(spark, " ".join([quoted] + [f"mot{i}" for i in range(50)]))).first()["lost_share"] == 0
+
+
 @pytest.fixture(scope="module")
 def encoder():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
