@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import free_name, let, words
 
 SYMBOLS = "#*$%&|<>"
-#: A line that has one of these is boilerplate; lower case.
+#: A line that consists of these to a large part is boilerplate; lower case.
 BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "cookie settings",
     "accept cookies", "accept all cookies", "enable javascript", "our newsletter", "click here to",
@@ -35,13 +35,15 @@ class Rules:
 
     ``max_marks`` is the share of a line's words that may carry a symbol or a run of exclamation
     or question marks; ``max_separators`` is the share that may be separators such as ``|``.
-    ``max_lost`` is the share of characters that line cleaning may remove.
+    ``max_phrases`` is the share of a line's characters that boilerplate phrases may take, and
+    ``max_lost`` the share of a document's characters that line cleaning may remove.
     """
 
     min_words: int = 50
     max_repeated: float = 0.5
     max_marks: float = 0.2
     max_separators: float = 0.2
+    max_phrases: float = 0.4
     max_lost: float = 0.5
 
 
@@ -105,7 +107,9 @@ def line_fails(line: Column, rules: Rules) -> Column:
     marks = F.regexp_count(line, F.lit(r"[#*$%&|<>]+|[!?]{2,}"))
     marked = (marks > 0) & (marks > rules.max_marks * F.size(words(line)))
     lowered = F.lower(line)
-    boilerplate = reduce(Column.__or__, (lowered.contains(x) for x in BOILERPLATE))
+    has_phrase = reduce(Column.__or__, (lowered.contains(x) for x in BOILERPLATE))
+    others = F.regexp_replace(lowered, "|".join(BOILERPLATE), "")
+    boilerplate = has_phrase & (F.length(F.trim(others)) < (1 - rules.max_phrases) * F.length(F.trim(lowered)))
     navigation = line.rlike(NAVIGATION) & (separators(line) >= F.greatest(F.lit(3), rules.max_separators * line_size(line)))
     return marked | navigation | boilerplate
 

@@ -47,6 +47,14 @@ def test_quality_keeps_paragraphs_with_quotations_or_a_few_separators(spark):
     assert quality.judge(documents(spark, " ".join([quoted] + [f"mot{i}" for i in range(50)]))).first()["lost_share"] == 0
 
 
+def test_quality_keeps_prose_that_mentions_a_boilerplate_phrase(spark):
+    prose = "The court found that the privacy policy of the shop had never been shown to its customers."
+    notices = ["© 2024 Example Ltd. All rights reserved.", "Terms of Service, Privacy Policy", "  Accept all cookies  "]
+    assert kept_lines(spark, prose, *notices) == [prose]
+    article = quality.judge(documents(spark, f"{PROSE} {prose}")).first()
+    assert article["lost_share"] == 0 and article["kept_"]
+
+
 @pytest.fixture(scope="module")
 def encoder():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
