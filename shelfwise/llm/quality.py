@@ -26,6 +26,17 @@ BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "cookie settings",
     "accept cookies", "accept all cookies", "enable javascript", "our newsletter", "click here to",
 )
+MARKS = r"[#*$%&|<>]+|[!?]{2,}"
+#: Symbols as prose, prices, recipes and Markdown use them.
+ORDINARY = "|".join(
+    (
+        r"^\s*(#{1,6}|[*>])(?= )",  # heading, list item, quotation
+        r"(?<=[\p{L}\p{N}]) ?&(?= ?[\p{L}\p{N}])",
+        r"(?<!\$)\$(?= ?\d)|(?<=\d) ?[$%](?![$%])|(?<![^\s(])%(?=\d)",
+        r"(?<!#)#(?=\d)|(?<=\p{L})#(?!#)",
+        r"(?<!\*)\*{1,3}(?=[\p{L}\p{N}])|(?<=[\p{L}\p{N}.,:;!?)])\*{1,3}(?!\*)",  # emphasis, footnote
+    )
+)
 NAVIGATION = r"( [|»›•·>] [^|»›•·>]*){3}"
 
 
@@ -34,7 +45,7 @@ class Rules:
     """Thresholds: ``min_words`` and ``max_repeated`` judge documents, the rest judge lines.
 
     ``max_marks`` is the share of a line's words that may carry a symbol or a run of exclamation
-    or question marks; ``max_separators`` is the share that may be separators such as ``|``.
+    or question marks, beside ordinary uses of symbols; ``max_separators`` is the share that may be separators such as ``|``.
     ``max_phrases`` is the share of a line's characters that boilerplate phrases may take, and
     ``max_lost`` the share of a document's characters that line cleaning may remove.
     """
@@ -104,8 +115,12 @@ def separators(line: Column) -> Column:
 
 def line_fails(line: Column, rules: Rules) -> Column:
     """Whether one line is decoration, navigation or boilerplate rather than prose."""
-    marks = F.regexp_count(line, F.lit(r"[#*$%&|<>]+|[!?]{2,}"))
-    marked = (marks > 0) & (marks > rules.max_marks * F.size(words(line)))
+    most = rules.max_marks * line_size(line)
+    marks = F.regexp_count(line, F.lit(MARKS))
+    unusual = F.regexp_replace(line, ORDINARY, "")
+    left = F.regexp_count(unusual, F.lit(MARKS))
+    # One mark alone says little about a short line, unless it is a row of symbols.
+    marked = (marks > 0) & (marks > most) & (left > most) & ((left > 1) | unusual.rlike(r"[#*$%&|<>]{3}"))
     lowered = F.lower(line)
     has_phrase = reduce(Column.__or__, (lowered.contains(x) for x in BOILERPLATE))
     others = F.regexp_replace(lowered, "|".join(BOILERPLATE), "")

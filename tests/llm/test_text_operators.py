@@ -55,6 +55,15 @@ def test_quality_keeps_prose_that_mentions_a_boilerplate_phrase(spark):
     assert article["lost_share"] == 0 and article["kept_"]
 
 
+def test_quality_keeps_short_lines_with_ordinary_symbols(spark):
+    usual = [
+        "Research & Development", "Salt & pepper", "Price: $20", "## Getting started", "* Eggs", "**Note** and *hint*", "Tea $2, cake $4",
+        "100% cotton, 20 % off", "R&D & M&A", "#1", "C# & F#", "> Quoted", "What?!", "a < b", "年增长20%，占比35%，达到历史新高。",
+    ]
+    decoration = ["***", "$$$ Win $$$", "WOW!! BUY!! NOW!!", "And$$$ more.", "<div>", "#love #summer #beach", "####", "%%% x %%%"]
+    assert kept_lines(spark, *usual, *decoration) == usual
+
+
 @pytest.fixture(scope="module")
 def encoder():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
