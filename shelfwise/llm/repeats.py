@@ -1,21 +1,18 @@
-"""Remove passages that repeat an earlier document, found with prefix-partitioned suffix trees.
-
-A suffix starts at every word. Suffixes that share their first ``window`` words meet in one deep
-node of the suffix tree, and the node's smallest document keeps the passage. The tree is grown
-from the top, prefix by prefix, and only where it still branches:
-
-1. A suffix's first prefix has variable length: it reaches to the end of the least-hashed short
-   word run (the *anchor*) of its window. Equal windows have equal anchors, so suffixes that may
-   meet share a partition. Neighbouring suffixes with one anchor travel as one row, a *segment*.
-   Partitions of a single segment are leaves and end here.
-2. Segments with equal words are one path: all their suffixes meet, and every segment of a later
-   document than the path's first is repeated as a whole.
-3. Where several paths share a partition, their suffixes are extended to the full window. A node
-   is addressed by the hash of its path, so a node with any number of suffixes needs only the
-   smallest document per input partition, and no task ever holds a whole partition.
+"""Remove passages that repeat an earlier document, found with anchored window hashing.
+
+A window of ``window`` words starts at every word. Of documents with an equal window, the one with
+the smallest id keeps the passage. Windows are compared by hash, and only where they may repeat:
+
+1. The least-hashed short word run of a window is its *anchor*. Equal windows have equal anchors,
+   so windows that may be equal share a partition key. Neighbouring windows with one anchor travel
+   as one row, a *segment*. Keys with a single document end here.
+2. Segments with equal words repeat as a whole in every document later than their first.
+3. Where segments with different words share an anchor, each of their windows is hashed in full
+   and grouped by that hash. A group of any size needs only the smallest document per input
+   partition, and no task ever holds a whole group.
 
 Hashes have 64 bits. Texts of fewer than ``window`` words (null and empty ones too) have no
-suffix that counts. Repeats inside one document stay. Repeated rows of one document are one
+window. Repeats inside one document stay. Repeated rows of one document are one
 document. Every row of the input gives one row of the result; a row without an id keeps its text.
 """
 
