@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.hashing import Texts, mix, run_hashes, slices
@@ -103,7 +103,7 @@ def distances(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, text`` to ``doc_id, set_id, n_shingles, bits`` per row."""
+    """``doc_id, text, text_key`` to ``doc_id, text_key, set_id, n_shingles, bits`` per row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,13 +112,14 @@ def shingle_sets(documents: DataFrame, shingle: int) -> DataFrame:
                 sets = [shingle_set(texts.words[a:b], shingle) for a, b in zip(texts.bounds, texts.bounds[1:])]
                 columns = [
                     part.column(0),
+                    part.column(2),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([bit_sketch(s) if len(s) else None for s in sets], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n_shingles", "bits"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_id", "n_shingles", "bits"])
 
-    return documents.mapInArrow(run, "doc_id bigint, set_id bigint, n_shingles bigint, bits binary")
+    return documents.mapInArrow(run, "doc_id bigint, text_key bigint, set_id bigint, n_shingles bigint, bits binary")
 
 
 def _shared_parts(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -276,8 +277,13 @@ def _pairs(found: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["part", "a", "b", "one", "two"])
 
 
-def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``doc_id, text``."""
+def text_key() -> Column:
+    """Hash of a row's text, which tells rows with one id apart."""
+    return F.xxhash64("text")
+
+
+def _grouped(spark: SparkSession, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component`` for each row; an empty set has no component."""
     ship_package(spark)
     folder = fresh_dir(spark, "near-duplicates")
 
@@ -285,16 +291,20 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SH
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    given = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    given = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), text_key().alias("text_key"))
     sets = written(shingle_sets(given, shingle), "sets")
     shared = written(_shared_parts(given, shingle, percent), "parts")
 
-    keepers = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    # One row of each set, with an id if any has one, lends its text.
+    lender = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row")
+    chosen = sets.where("set_id is not null").groupBy("set_id").agg(lender)
+    keepers = written(chosen.select("set_id", F.col("row.doc_id").alias("keeper"), F.col("row.text_key").alias("keeper_key")), "keepers")
     sketches = sets.groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("bits").alias("bits"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(keepers, "set_id")
-        texts = written(given.join(ends, "doc_id").select("set_id", "text").dropDuplicates(["set_id"]), f"{name}-texts")
+        own = F.col("doc_id").eqNullSafe(F.col("keeper")) & (F.col("text_key") == F.col("keeper_key"))
+        texts = written(given.join(ends, own).select("set_id", "text").dropDuplicates(["set_id"]), f"{name}-texts")
         return written(_verified(pairs, texts, shingle, percent), name)
 
     def joined(groups: DataFrame, edges: DataFrame, name: str) -> DataFrame:
@@ -328,7 +338,12 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SH
         members = members.join(unsettled, "part").select("part", "set_id")
         turn, every = turn + 1, not found
 
-    classed = sets.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
+    return sets.join(groups, "set_id", "left").select("doc_id", "text_key", "n_shingles", "component")
+
+
+def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row of ``doc_id, text``."""
+    classed = _grouped(spark, documents, shingle, percent)
     first = classed.groupBy("component").agg(F.min("doc_id").alias("component_id")).where("component is not null")
     return classed.join(first, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -128,6 +128,18 @@ def test_near_duplicates_follow_links_between_different_texts(spark):
     assert near_duplicates.keep_one(spark, rows).count() == 5
 
 
+def test_near_duplicates_link_through_a_text_without_an_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    bridge = words[:92] + [f"x{i}" for i in range(8)]
+    end = [f"y{i}" for i in range(8)] + bridge[8:]
+    texts = [" ".join(w) for w in (words, bridge, end)]
+    rows = spark.createDataFrame(list(zip((4, None, 7), texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark, rows).collect()}
+    assert got == {4: 4, None: 4, 7: 4}
+    apart = near_duplicates.near_duplicates(spark, rows.where("doc_id is not null")).collect()
+    assert {r.component_id for r in apart} == {4, 7}
+
+
 def test_near_duplicates_match_brute_force_around_the_threshold(spark):
     """Families of made-up texts whose members differ in a few words, so that many pairs are close calls."""
     random = Random(3)
