@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import free_name
 from shelfwise.llm.hashing import Texts, mix, run_hashes, slices
 from shelfwise.operators.components import components
 from shelfwise.session import fresh_dir, ship_package
@@ -349,10 +350,13 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = SH
 
 
 def keep_one(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group, once each.
+    """The document with the smallest id of each near-duplicate group, once.
 
-    Rows without an id cannot be told apart by it, so all of them stay.
+    Different texts with one id are judged each by its own group. Rows without an id all stay.
     """
-    kept = near_duplicates(spark, documents).where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.join(kept, "doc_id").select(*documents.columns).dropDuplicates(["doc_id"])
-    return named.union(documents.where("doc_id is null"))
+    classed = _grouped(spark, documents, SHINGLE, PERCENT).where("doc_id is not null")
+    grouped = classed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+    kept = grouped.select("row.*").union(classed.where("component is null").select("doc_id", "text_key")).distinct()
+    key = free_name(documents.columns, "text_key")
+    named = documents.withColumn(key, text_key()).join(kept.withColumnRenamed("text_key", key), ["doc_id", key])
+    return named.dropDuplicates(["doc_id", key]).select(*documents.columns).union(documents.where("doc_id is null"))

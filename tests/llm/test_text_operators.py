@@ -128,6 +128,13 @@ def test_near_duplicates_follow_links_between_different_texts(spark):
     assert near_duplicates.keep_one(spark, rows).count() == 5
 
 
+def test_near_duplicates_judge_rows_that_share_an_id_by_their_own_texts(spark):
+    one, two = (" ".join(f"{x}{i}" for i in range(100)) for x in "ab")
+    rows = spark.createDataFrame([(1, one), (1, two), (1, one), (2, two + " c"), (0, one + " c"), (3, ""), (3, " ")], "doc_id int, text string")
+    kept = sorted(tuple(r) for r in near_duplicates.keep_one(spark, rows).collect())
+    assert kept == [(0, one + " c"), (1, two), (3, ""), (3, " ")]
+
+
 def test_near_duplicates_link_through_a_text_without_an_id(spark):
     words = [f"w{i}" for i in range(100)]
     bridge = words[:92] + [f"x{i}" for i in range(8)]
