@@ -6,7 +6,7 @@ and forward-backward gives every word's language probabilities, so code-switched
 word by word. A text's language is the one with the largest expected number of words.
 
 Training uses at most ``per_language`` labelled texts of each language and ``sample_chars``
-characters of each. Pieces of different languages are strung together, so that the model sees
+characters of each, in pieces from all over the text. Pieces of different languages are strung together, so that the model sees
 language changes. The fitted table has a fixed size and is sent to the tasks; texts are then
 labelled where they are read, whole, without a shuffle.
 
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.hashing import Texts, mix, slices
@@ -30,6 +30,7 @@ from shelfwise.session import ship_package
 
 UNKNOWN = "und"
 PER_LANGUAGE, SAMPLE_CHARS = 200, 2000
+SAMPLE_PIECES = 8
 _TABLE_BITS = 17
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -141,6 +142,23 @@ def fit(samples: list[tuple[str, str]], piece: int = 24, pieces: int = 4, epochs
     return Model(languages, weights, moves)
 
 
+def _excerpt(chars: int) -> Column:
+    """At most ``chars`` characters of the text: a longer one gives a piece of each of its stretches.
+
+    The document's hash chooses the place in each stretch. Words cut at a piece's ends are left out.
+    """
+    pieces = max(1, min(SAMPLE_PIECES, chars // 2))
+    size = (chars - pieces + 1) // pieces
+    stretch = F.floor(F.length("text") / pieces).cast("int")
+
+    def piece(i: Column) -> Column:
+        start = i * stretch + F.pmod(F.xxhash64("doc_id", i), stretch - size + 1).cast("int") + 1
+        return F.regexp_replace(F.substring("text", start, F.lit(size)), r"^\S*\s+(?=\S)|(?<=\S)\s+\S*$", "")
+
+    taken = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), piece), " ")
+    return F.when(F.length("text") <= chars, F.col("text")).otherwise(taken)
+
+
 def sample_texts(documents: DataFrame, per_language: int = PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> list[tuple[str, str]]:
     """A bounded sample of labelled texts, chosen by key hash: rows of ``doc_id, text, lang``."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -148,7 +166,7 @@ def sample_texts(documents: DataFrame, per_language: int = PER_LANGUAGE, sample_
         documents.where("lang is not null and text is not null").select("doc_id", "lang")
         .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language).select("doc_id").distinct()
     )
-    rows = documents.join(chosen, "doc_id").select(F.substring("text", 1, sample_chars), "lang").where("lang is not null and text is not null")
+    rows = documents.join(chosen, "doc_id").select(_excerpt(sample_chars), "lang").where("lang is not null and text is not null")
     return sorted((text, language) for text, language in rows.collect())
 
 

@@ -184,6 +184,15 @@ def test_languages_of_unseen_text(spark):
     assert {r.lang_pred for r in language.identify(spark, rows, language.fit([])).collect()} == {"und"}
 
 
+def test_language_samples_reach_all_parts_of_a_long_text(spark):
+    words = [f"w{i:04}" for i in range(2000)]
+    rows = spark.createDataFrame([(1, " ".join(words), "en"), (2, "short text", "en"), (3, "語" * 5000, "ja")], "doc_id bigint, text string, lang string")
+    japanese, short, long = sorted((text for text, _ in language.sample_texts(rows)), key=lambda t: ("語" not in t, len(t)))
+    places = [words.index(w) for w in long.split()]
+    assert short == "short text" and {p // 250 for p in places} == set(range(8)) and 1500 < len(long) <= 2000
+    assert 1900 < len(japanese) <= 2000
+
+
 def test_neighbours_match_brute_force_on_few_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0]), (4, None), (5, [0.0, 0.0]), (6, [None, 1.0]), (7, [float("nan"), 1.0]), (8, [3.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
