@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import try_cast
-
+from shelfwise.operators.numbering import number_rows
 from shelfwise.schemas import DETAILS_COLUMNS, LIST_COLUMNS, ORDER_COLUMNS, STAGED_COLUMNS
-from shelfwise.session import checkpoint_root
 
 
 def conform_details(fields: DataFrame, run_date: str | Column) -> DataFrame:
@@ -49,36 +48,10 @@ def sort_details(details: DataFrame) -> DataFrame:
     return details.orderBy("product_name", "seq", "variant_pos")
 
 
-def details_with_position(details: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Sorted details with ``position`` = 1 + rows strictly before (ties share a position).
-
-    Distributed rank: rows are range-partitioned on the sort key (equal keys land in one
-    partition), ranked inside each partition, and each partition's offset comes from the
-    counts of the partitions before it (one small row per partition). The ranged table is
-    checkpointed so both passes see the same partitions.
-    """
-    spark = details.sparkSession
-    checkpoint_root(spark)
-    keys = ["product_name", "seq", "variant_pos"]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        details.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    ranged = ranged.checkpoint(eager=True)
-    w = Window.partitionBy("_part").orderBy(*keys)
-    local = ranged.withColumn("_local", F.rank().over(w))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    return (
-        # One row per range partition: bounded by the partition count.
-        local.join(F.broadcast(offsets), "_part")
-        .select(*details.columns, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint").alias("position"))
-    )
+def details_with_position(details: DataFrame) -> DataFrame:
+    """Sorted details with ``position`` = 1 + rows strictly before (ties share a position)."""
+    numbered = number_rows(details, "product_name", "seq", "variant_pos", shared=True)
+    return numbered.withColumn("position", F.col("position") + 1)
 
 
 def first_per_product(details: DataFrame, extra_order: list[str] | None = None) -> DataFrame:
