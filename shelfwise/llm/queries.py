@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, chat, language, mixing, near_duplicates, neighbours, quality, repeats, secret_scan, warc
+from shelfwise.llm import byte_bpe, chat, language, manifest, mixing, near_duplicates, neighbours, quality, repeats, secret_scan, warc
 from shelfwise.session import fresh_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +94,14 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_dir(spark, "warc")
     warc.write_archives(spark, _table(spark, root, "pages"), folder)
     return warc.read_archives(spark, folder)
+
+
+def document_manifest(spark: SparkSession, root: str, **options) -> DataFrame:
+    """Merkle proofs of all documents, half of them checked against a copy that lost its line breaks."""
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaves = _table(spark, root, "documents").select(
+        F.col("source").alias("group"), F.col("doc_id").alias("key"), manifest.leaf_digest([*values, F.col("text")]).alias("leaf"),
+        F.when(altered, manifest.leaf_digest([*values, F.replace("text", F.lit("\n"), F.lit(""))])).alias("candidate"),
+    )
+    return manifest.prove(leaves, **options).withColumnRenamed("key", "doc_id")
