@@ -1,12 +1,14 @@
-"""Column expressions shared by the text operators."""
+"""Column expressions and table steps shared by the text operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import fresh_dir
+
 SPACES = "\t\n\x0b\f\r "
 
 
@@ -31,3 +33,10 @@ def free_name(columns: list[str], wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table, computed once into shared storage."""
+    folder = fresh_dir(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)

@@ -23,8 +23,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import written
 from shelfwise.operators.numbering import number_rows
-from shelfwise.session import fresh_dir, ship_package
+from shelfwise.session import ship_package
 
 ARITY, DEPTH = 3, 6
 
@@ -127,13 +128,6 @@ def _descend(layers: list[DataFrame], outer: DataFrame, depth: int) -> DataFrame
     return outer
 
 
-def written(table: DataFrame, name: str) -> DataFrame:
-    """The table, computed once into shared storage."""
-    folder = fresh_dir(table.sparkSession, name)
-    table.write.parquet(folder)
-    return table.sparkSession.read.parquet(folder)
-
-
 def prove(leaves: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``group, key, leaf, candidate`` to ``key, leaf, subroot, root, proof_sha256, folded_root, verified``.
 

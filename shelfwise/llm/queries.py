@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, chat, language, manifest, mixing, near_duplicates, neighbours, quality, repeats, secret_scan, warc
+from shelfwise.llm import byte_bpe, chat, language, lexical, manifest, mixing, near_duplicates, neighbours, quality, repeats, secret_scan, warc
 from shelfwise.session import fresh_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +105,9 @@ def document_manifest(spark: SparkSession, root: str, **options) -> DataFrame:
         F.when(altered, manifest.leaf_digest([*values, F.replace("text", F.lit("\n"), F.lit(""))])).alias("candidate"),
     )
     return manifest.prove(leaves, **options).withColumnRenamed("key", "doc_id")
+
+
+def benchmark_search(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    documents = _table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
+    return lexical.search(spark, documents, _table(spark, root, "benchmark"), **options).withColumnRenamed("id", "doc_id")
