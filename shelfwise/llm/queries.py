@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, chat, language, lexical, manifest, mixing, near_duplicates, neighbours, quality, repeats, secret_scan, warc
+from shelfwise.llm import byte_bpe, chat, language, lexical, manifest, mixing, near_duplicates, neighbours, quality, repeats, secret_scan, vector_links, warc
 from shelfwise.session import fresh_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -111,3 +111,8 @@ def benchmark_search(spark: SparkSession, root: str, **options) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     documents = _table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
     return lexical.search(spark, documents, _table(spark, root, "benchmark"), **options).withColumnRenamed("id", "doc_id")
+
+
+def vector_groups(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The groups of near-duplicate vectors, named by their smallest vector."""
+    return vector_links.link_vectors(spark, _table(spark, root, "embeddings").select("vec_id", "embedding"), **options)
