@@ -67,6 +67,13 @@ def parse_uk_documents(responses: DataFrame, requests: DataFrame | None) -> Data
     )
 
 
+def with_request_brand(fields: DataFrame, requests: DataFrame) -> DataFrame:
+    """uk fields with each page's brand taken from its request."""
+    brands = requests.select("request_id", F.col("context.brand_name").alias("ctx_brand"))
+    joined = fields.join(brands, "request_id", "left")
+    return joined.select(*(na(strip(F.col("ctx_brand"))).alias(c) if c == "brand_name" else c for c in fields.columns))
+
+
 def _truthy(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 

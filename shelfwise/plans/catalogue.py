@@ -8,6 +8,8 @@ list and the rejects from that table and publishes them by retailer and day.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,8 @@ from shelfwise.functions.time import utc_date
 from shelfwise.operators.details import conform_details, product_list, split_rejects
 from shelfwise.profiles import shop_profiles, with_profile
 from shelfwise.schemas import DETAILS_COLUMNS, LIST_COLUMNS, LIST_SCHEMA, ORDER_COLUMNS, PARTITION_COLUMNS
-from shelfwise.session import fresh_dir
+from shelfwise.session import checkpoint_root, fresh_dir
+from shelfwise.sources.increments import derived
 from shelfwise.sources.responses import read_table
 from shelfwise.sources.snapshot import publish, publish_days, read_published
 
@@ -46,7 +49,7 @@ class ShopTables:
     rejects: DataFrame
 
 
-def shop_fields(responses: DataFrame, requests: DataFrame, profiles: DataFrame, profile: str) -> DataFrame:
+def shop_fields(responses: DataFrame, requests: DataFrame | None, profiles: DataFrame, profile: str) -> DataFrame:
     """Resolved product fields of one shop, one row per (seq, variant_pos), with reasons."""
     if profile == "uk":
         from shelfwise.operators.uk import parse_uk_documents, uk_fields
@@ -70,9 +73,6 @@ def _code_signature() -> str:
     """A digest of this package's source, so parsed tables of older code are never reused."""
     global _CODE_SIG
     if _CODE_SIG is None:
-        import hashlib
-        import os
-
         h = hashlib.sha256()
         pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
         for folder, _dirs, files in sorted(os.walk(pkg)):
@@ -85,55 +85,26 @@ def _code_signature() -> str:
 
 
 _CODE_SIG: str | None = None
-# Landed tables a shop's parsed fields depend on.
-PARSE_INPUTS = ("crawl_responses", "crawl_requests", "shop_profiles")
-
-
-def _input_signature(spark: SparkSession, data_root: str) -> str:
-    """A digest of the landed input files (paths, sizes, modification times) and the code."""
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256(_code_signature().encode())
-    for name in PARSE_INPUTS:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_root}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        it = fs.listFiles(path, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        h.update("\n".join(sorted(entries)).encode())
-    return h.hexdigest()[:24]
 
 
 def parsed_shop_fields(spark: SparkSession, data_root: str, profile: str) -> DataFrame:
-    """One shop's fields, parsed once per landed input and code version, then reused.
+    """One shop's product fields, for which each landed file of pages is parsed once.
 
-    The first call writes the fields to a work table under the checkpoint root (shared
-    storage on a cluster); later calls over unchanged input read that table instead of
-    parsing the pages again. A table is written to a fresh folder and then renamed into
-    place, so a concurrent or failed writer never leaves a partial table behind.
+    The fields of each file are kept below the checkpoint root, for this version of the code and of the
+    shop's constants. uk brands come from the requests and are attached on every call, so that a request
+    that lands after its pages still counts.
     """
-    from shelfwise.session import checkpoint_root
-
-    path = f"{checkpoint_root(spark)}/parsed-fields/{profile}-{_input_signature(spark, data_root)}"
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
-        responses = read_table(spark, data_root, "crawl_responses")
-        requests = read_table(spark, data_root, "crawl_requests")
-        profiles = shop_profiles(spark, data_root)
-        tmp = fresh_dir(spark, f"parsed-{profile}")
-        shop_fields(responses, requests, profiles, profile).write.parquet(tmp)
-        fs.mkdirs(target.getParent())
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), target):
-            # Another writer got there first; drop our own copy.
-            fs.delete(jvm.org.apache.hadoop.fs.Path(tmp), True)
-    return spark.read.parquet(path)
+    profiles = shop_profiles(spark, data_root)
+    constants = profiles.where(F.col("profile") == profile).select(*SHOP_CONSTANTS).collect()
+    table = f"{data_root}/crawl_responses.parquet"
+    version = hashlib.sha256(repr((table, _code_signature(), constants)).encode()).hexdigest()[:24]
+    store = f"{checkpoint_root(spark)}/parsed-fields/{profile}-{version}"
+    fields = derived(spark, table, store, lambda pages: shop_fields(pages, None, profiles, profile))
+    if profile != "uk":
+        return fields
+    from shelfwise.operators.uk import with_request_brand
+
+    return with_request_brand(fields, read_table(spark, data_root, "crawl_requests"))
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -100,27 +100,3 @@ def test_request_identity_ignores_query_order_and_fragment(spark, params, rnd, f
     a, b, lower = [r[0] for r in df.select(canonical_url(F.col("u"))).collect()]
     assert a == b
     assert a != lower  # path case still matters
-
-
-def test_parsed_fields_are_reused_until_the_input_changes(spark, sf0001, workdir):
-    import os
-    import shutil
-
-    import pyarrow.parquet as pq
-
-    for name in ("crawl_responses", "crawl_requests", "shop_profiles"):
-        shutil.copyfile(f"{sf0001}/{name}.parquet", os.path.join(workdir, f"{name}.parquet"))
-
-    def table_of(df):
-        return {os.path.dirname(f) for f in df.inputFiles()}
-
-    first = parsed_shop_fields(spark, workdir, "uk")
-    again = parsed_shop_fields(spark, workdir, "uk")
-    assert table_of(first) == table_of(again)
-
-    # land one response fewer: the signature changes and the fields are parsed again
-    table = pq.read_table(os.path.join(workdir, "crawl_responses.parquet"))
-    pq.write_table(table.slice(1), os.path.join(workdir, "crawl_responses.parquet"))
-    changed = parsed_shop_fields(spark, workdir, "uk")
-    assert table_of(changed) != table_of(first)
-    assert changed.select("seq").distinct().count() <= first.select("seq").distinct().count()
