@@ -65,12 +65,16 @@ def dedup_requests(requests: DataFrame, seen: DataFrame | None = None, include_p
     Fingerprints in ``seen`` are dropped. POSTs pass unchanged unless ``include_posts``. The
     choice is a ``min`` over a struct, which Spark aggregates partially before the shuffle, so a
     fingerprint queued millions of times costs one row per map task, not one hot reducer.
+
+    ``seen`` may be far larger than ``requests``: it is first reduced to the fingerprints asked for. Spark does that where
+    ``seen`` is read, by a broadcast of few fingerprints or a Bloom filter of many, so almost none of it is shuffled.
     """
     fp = with_fingerprint(requests)
     dedup_scope = F.lit(True) if include_posts else (F.col("method") == "GET")
     cand = fp.filter(dedup_scope)
     if seen is not None:
-        cand = cand.join(seen.select("fingerprint").distinct(), "fingerprint", "left_anti")
+        met = seen.select("fingerprint").join(cand.select("fingerprint"), "fingerprint", "left_semi")
+        cand = cand.join(met, "fingerprint", "left_anti")
     cols = [c for c in requests.columns if c not in ("queued_at", "request_id")]
     first = cand.groupBy("fingerprint").agg(
         F.min(F.struct("queued_at", "request_id", *cols)).alias("r")

@@ -20,7 +20,7 @@ from shelfwise.operators.requests import with_fingerprint
 from shelfwise.plans.catalogue import latest_fetch_day, shop_fields
 from shelfwise.profiles import shop_profiles
 from shelfwise.schemas import REJECTS_SCHEMA, STAGED_SCHEMA
-from shelfwise.session import fresh_dir, ship_package
+from shelfwise.session import fresh_dir
 from shelfwise.sources.responses import read_table
 from shelfwise.streaming import sinks
 
@@ -112,59 +112,30 @@ _DEDUP_SCHEMA = T.StructType(
 )
 
 
-_REQUEST_DDL = (
-    "fingerprint string, request_id bigint, profile string, kind string, method string, url string, "
-    "request_body string, queued_at timestamp"
-)
-
-
-def _earliest_per_fingerprint(batches):
-    """Within one partition, keep the earliest request (queued_at, request_id) per fingerprint."""
-    import pandas as pd
-
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True).sort_values(["fingerprint", "queued_at", "request_id"], kind="stable")
-    yield rows.drop_duplicates("fingerprint", keep="first")
-
-
-def _emit_once(key, pdfs, state):
-    """Emit a fingerprint's earliest request the first time the fingerprint is seen in the run."""
-    import pandas as pd
-
-    if state.exists:
-        return
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["queued_at", "request_id"], kind="stable")
-    state.update((True,))
-    yield rows.head(1)
-
-
 def stream_request_dedup(spark: SparkSession, landing: str, data_root: str, out: str, files_per_trigger: int | None = None) -> None:
-    """Emit each GET fingerprint once per run (its earliest request); POSTs pass.
+    """Emit each GET fingerprint once per run, as the earliest request of its first micro-batch; POSTs pass.
 
-    The set of fingerprints already emitted is the query's keyed state (one flag per
-    fingerprint, kept in the checkpoint's state store), so a restart resumes without
-    re-emitting and a micro-batch only touches the state of its own fingerprints. Before the
-    shuffle, each partition keeps one row per fingerprint, so a request queued very many
-    times does not pile into one task. The sink is the exactly-once Parquet file sink.
+    Spark's keyed state holds, per fingerprint, its earliest request and the first and last micro-batch that brought it.
+    A fingerprint is new exactly if both are the same. A batch reads and writes only the state of its own fingerprints,
+    and a request queued very many times is reduced to one row per task before the shuffle. State lies on the executors'
+    disks and in the checkpoint, not in memory. A restart goes on from there, and a batch that runs again replaces its own folder.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    ship_package(spark)  # the state functions below run in Python workers
     schema = read_table(spark, data_root, "crawl_requests").schema
-    stream = sinks.stream_table(spark, landing, "crawl_requests", schema, files_per_trigger)
-    fp = with_fingerprint(stream).select(*[c.split(" ")[0] for c in _REQUEST_DDL.split(", ")])
-    gets = (
-        fp.filter(F.col("method") == "GET")
-        .mapInPandas(_earliest_per_fingerprint, _REQUEST_DDL)
-        .groupBy("fingerprint")
-        .applyInPandasWithState(_emit_once, _REQUEST_DDL, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    requests = with_fingerprint(sinks.stream_table(spark, landing, "crawl_requests", schema, files_per_trigger))
+    # Within a micro-batch the current time is one value, which a batch that runs again gets back.
+    gets = requests.filter(F.col("method") == "GET").withColumn("batch_time", F.current_timestamp()).groupBy("fingerprint").agg(
+        F.min(F.struct("queued_at", *_REQUEST_COLS)).alias("r"), F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")
     )
-    posts = fp.filter(F.col("method") != "GET")
-    out_rows = gets.unionByName(posts).select("fingerprint", *_REQUEST_COLS)
-    query = out_rows.writeStream.format("parquet").outputMode("append").option("path", f"{out}/requests")
-    _run(query, f"{out}/_checkpoint")
+    new = gets.filter(F.col("first_seen") == F.col("last_seen")).select("fingerprint", "r.*").drop("queued_at")
+    posts = requests.filter(F.col("method") != "GET").select("fingerprint", *_REQUEST_COLS)
+    sinks.ensure_table(spark, f"{out}/requests", _DEDUP_SCHEMA)
+    with sinks.state_on_disk(spark):
+        _run(
+            new.unionByName(posts).writeStream.outputMode("update").foreachBatch(
+                lambda batch, batch_id: sinks.write_batch(batch, f"{out}/requests", batch_id)
+            ),
+            f"{out}/_checkpoint",
+        )
 
 
 def stream_request_dedup_job(spark: SparkSession, data_root: str, out: str | None = None) -> DataFrame:
@@ -176,7 +147,7 @@ def stream_request_dedup_job(spark: SparkSession, data_root: str, out: str | Non
 
 def read_emitted_requests(spark: SparkSession, out: str) -> DataFrame:
     """The requests a dedup stream has emitted so far (committed micro-batches only)."""
-    return spark.read.schema(_DEDUP_SCHEMA).parquet(f"{out}/requests").select(*_REQUEST_COLS)
+    return sinks.read_batches(spark, f"{out}/requests", _DEDUP_SCHEMA).select(*_REQUEST_COLS)
 
 
 # ---- latest job status -----------------------------------------------------------------------

@@ -7,6 +7,9 @@ append-only in effect and exactly-once together with the query checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,18 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     return reader.parquet(f"{folder}/{name}{{.parquet,-*.parquet}}")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this context keep their state in RocksDB instead of executor memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder, replacing a replayed attempt."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
