@@ -120,11 +120,15 @@ def listing_requests(responses: DataFrame, requests: DataFrame, profiles: DataFr
     return seed_listings(profiles).unionByName(de).unionByName(uk)
 
 
-def product_links_html(responses: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One product link per grid anchor of dk listing pages, in document order."""
-    pages = extract_html(payloads(responses, "dk", "listing"), P.DK_LISTING_FIELDS, keep=LINK_KEYS)
+def dk_listings(responses: DataFrame) -> DataFrame:
+    """dk listing pages with the fields that links are read from."""
+    return extract_html(payloads(responses, "dk", "listing"), P.DK_LISTING_FIELDS, keep=LINK_KEYS)
+
+
+def product_links_html(listings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One product link per grid anchor of :func:`dk_listings` pages, in document order."""
     return (
-        pages.select("seq", "profile", F.posexplode("product_hrefs").alias("pos", "href"))
+        listings.select("seq", "profile", F.posexplode("product_hrefs").alias("pos", "href"))
         .filter(F.col("href").isNotNull())
         .join(_constants(profiles, ["base_url"]), "profile")
         .select(F.col("seq").alias("parent_seq"), "pos", F.concat("base_url", "href").alias("url"))
@@ -174,11 +178,13 @@ def variant_links(dk_fields: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def next_page_requests(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """The next listing page of each listing response, unless it is the last page."""
+def next_page_requests(listings: DataFrame, responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """The next listing page of each listing response, unless it is the last page.
+
+    ``listings`` are the :func:`dk_listings` of ``responses``; de and uk listings are read from their JSON.
+    """
     req = requests.select("request_id", F.col("url").alias("req_url"), "request_body")
-    dk = extract_html(payloads(responses, "dk", "listing"), P.DK_LISTING_FIELDS, keep=LINK_KEYS)
-    dk = dk.join(req, "request_id", "left")
+    dk = listings.join(req, "request_id", "left")
     page = first_match(F.col("req_url"), r"[?&]page=(\d+)").cast("int")
     dk = dk.filter((F.col("hidden_next") == 0) & page.isNotNull()).select(
         F.col("seq").alias("parent_seq"),
@@ -225,7 +231,7 @@ def next_page_requests(responses: DataFrame, requests: DataFrame) -> DataFrame:
 
 def unfetched_links(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     """Discovered product links that no product response has fetched (exact URL text)."""
-    found = product_links_html(responses, profiles).select("url", "parent_seq").unionByName(
+    found = product_links_html(dk_listings(responses), profiles).select("url", "parent_seq").unionByName(
         product_links_json(responses, profiles).select("url", "parent_seq")
     )
     fetched = responses.filter(F.col("kind") == "product").select("url").distinct()

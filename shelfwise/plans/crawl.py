@@ -7,7 +7,6 @@ Every function takes ``(spark, root)`` with ``root`` holding ``crawl_requests``,
 
 from __future__ import annotations
 
-import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,10 @@ from pyspark.sql import functions as F
 from shelfwise.operators import links as L
 from shelfwise.operators import reports as R
 from shelfwise.operators import requests as Q
+from shelfwise.operators.reach import depths
 from shelfwise.plans.catalogue import parsed_shop_fields
 from shelfwise.profiles import shop_profiles, with_profile
+from shelfwise.session import written
 from shelfwise.sources.json_payloads import parse_json_payloads as _parse_json
 from shelfwise.sources.responses import decode_responses as _decode
 from shelfwise.sources.responses import read_table
@@ -51,7 +52,7 @@ def listing_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def product_links_html(spark: SparkSession, root: str) -> DataFrame:
     responses, _, profiles = _tables(spark, root)
-    return L.product_links_html(responses, profiles)
+    return L.product_links_html(L.dk_listings(responses), profiles)
 
 
 def product_links_json(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +69,7 @@ def variant_links(spark: SparkSession, root: str) -> DataFrame:
 
 def next_page_requests(spark: SparkSession, root: str) -> DataFrame:
     responses, requests, _ = _tables(spark, root)
-    return L.next_page_requests(responses, requests)
+    return L.next_page_requests(L.dk_listings(responses), responses, requests)
 
 
 def unfetched_links(spark: SparkSession, root: str) -> DataFrame:
@@ -115,8 +116,12 @@ def price_track_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _children(responses: DataFrame, requests: DataFrame, profiles: DataFrame, dk_fields: DataFrame) -> DataFrame:
-    """Every link any landed response yields: (parent seq, profile, kind, method, url, body)."""
+    """Every link any landed response yields: (parent seq, profile, kind, method, url, body, onward).
+
+    ``onward`` marks links from a listing page to the next one.
+    """
     no_body = F.lit(None).cast("string")
+    grids = written(L.dk_listings(responses), "listings")
 
     def pages(links: DataFrame, kind: str, parent: str = "parent_seq", url: str = "url", profile=F.col("profile")) -> DataFrame:
         return links.select(
@@ -128,13 +133,15 @@ def _children(responses: DataFrame, requests: DataFrame, profiles: DataFrame, dk
         return links.select("parent_seq", "profile", F.lit("listing").alias("kind"), "method", "url", "request_body")
 
     dk = with_profile(dk_fields.drop("retailer_locale", "retailer_locale_name"), profiles, ["base_url"])
+    next_pages = listings(L.next_page_requests(grids, responses, requests)).withColumn("onward", F.lit(True))
     return (
         listings(L.listing_requests(responses, requests, profiles).filter(F.col("parent_seq").isNotNull()))
-        .unionByName(listings(L.next_page_requests(responses, requests)))
         .unionByName(pages(L.de_brand_links(responses, profiles), "brand_page", "seq", "brand_url"))
-        .unionByName(pages(L.product_links_html(responses, profiles), "product", profile=F.lit("dk")))
+        .unionByName(pages(L.product_links_html(grids, profiles), "product", profile=F.lit("dk")))
         .unionByName(pages(L.product_links_json(responses, profiles), "product"))
         .unionByName(pages(L.variant_links(dk, requests), "product", profile=F.lit("dk")))
+        .withColumn("onward", F.lit(False))
+        .unionByName(next_pages)
     )
 
 
@@ -143,18 +150,15 @@ def _identified(links: DataFrame) -> DataFrame:
 
 
 def crawl_frontier_job(spark: SparkSession, root: str, crawls: tuple[str, ...] = ("crawl", "discovery")) -> DataFrame:
-    """Every request a crawl issues, level by level from the seeds, with its depth.
+    """Every request a crawl issues, with its depth: the fewest links that lead to it from the seeds.
 
     ``crawls`` names the landed crawls: ``<name>_requests`` and ``<name>_responses`` of each are
-    read together. Level 0 is the shop seeds (dk listing pages, de and uk brand indexes). The
-    links of all responses to a level's requests, less those already issued, form the next level,
-    until a level is empty. Requests are compared by meaning: escapes in URLs and the layout of
-    JSON bodies don't count. Each level is checkpointed once, so lineage stays short.
+    read together. Depth 0 is the shop seeds (dk listing pages, de and uk brand indexes). Requests are
+    compared by meaning: escapes in URLs and the layout of JSON bodies don't count. Chains of listing
+    pages are followed several pages at a time, so a long listing takes few rounds.
     """
     from shelfwise.plans.catalogue import shop_fields
-    from shelfwise.session import checkpoint_root
 
-    checkpoint_root(spark)
     profiles = shop_profiles(spark, root)
 
     def landed(table: str) -> DataFrame:
@@ -182,10 +186,10 @@ def crawl_frontier_job(spark: SparkSession, root: str, crawls: tuple[str, ...] =
         _identified(_children(responses, requests, profiles, dk_fields))
         .join(fetched, "parent_seq")
         .groupBy("parent_fp", "fingerprint")
-        .agg(first)
-        .select("parent_fp", "fingerprint", "r.*")
-        .checkpoint()
+        .agg(first, F.max("onward").alias("onward"))
+        .select("parent_fp", "fingerprint", "r.*", "onward")
     )
+    edges = written(edges, "links")
     indexes = profiles.filter(F.col("profile").isin("de", "uk")).select(
         "profile",
         F.lit("brand_index").alias("kind"),
@@ -194,20 +198,14 @@ def crawl_frontier_job(spark: SparkSession, root: str, crawls: tuple[str, ...] =
         F.lit(None).cast("string").alias("request_body"),
     )
     seeds = L.seed_listings(profiles).select("profile", F.lit("listing").alias("kind"), "method", "url", "request_body")
-    level = _identified(seeds.unionByName(indexes)).groupBy("fingerprint").agg(first).select("fingerprint", "r.*", F.lit(0).alias("depth")).checkpoint()
-    issued = level
-    for depth in itertools.count(1):
-        level = (
-            edges.join(level.select(F.col("fingerprint").alias("parent_fp")), "parent_fp", "left_semi")
-            .join(issued.select("fingerprint"), "fingerprint", "left_anti")
-            .groupBy("fingerprint")
-            .agg(first)
-            .select("fingerprint", "r.*", F.lit(depth).alias("depth"))
-            .checkpoint()
-        )
-        if level.isEmpty():
-            break
-        issued = issued.unionByName(level)
+    seeds = _identified(seeds.unionByName(indexes)).groupBy("fingerprint").agg(first)
+    links = edges.select(F.col("parent_fp").alias("parent"), F.col("fingerprint").alias("child"), "onward")
+    depth = depths(links, seeds.select(F.col("fingerprint").alias("node")), links.where("onward"))
+    linked = edges.select("fingerprint", F.struct("url", "profile", "kind", "method", "request_body").alias("r"))
+    issued = (
+        seeds.unionByName(linked).groupBy("fingerprint").agg(F.min("r").alias("r"))
+        .join(depth, F.col("fingerprint") == F.col("node")).select("r.*", "depth")
+    )
     body = F.to_json(F.from_json("request_body", "urlPart string, pageSize int, filterString string"))
     return issued.select("profile", "kind", "method", Q.url_key("url").alias("url_key"), body.alias("request_body"), "url", "depth")
 

@@ -7,28 +7,34 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _SHIPPED_CONF = "spark.shelfwise.codeShipped"
+#: Number of tasks that pages are dealt out to before they are parsed; unset, they are parsed where they are read.
+PARSE_TASKS_CONF = "spark.shelfwise.parseTasks"
 # Checkpoint folder used when the session names none (local runs only).
 _LOCAL_ROOT: str | None = None
 
 
 def build_session(
-    app: str = "shelfwise", master: str | None = None, partitions: int | None = None, checkpoint_dir: str | None = None
+    app: str = "shelfwise", master: str | None = None, partitions: int | None = None, checkpoint_dir: str | None = None,
+    parse_tasks: int | None = None,
 ) -> SparkSession:
     """A session with the settings the operators assume: UTC, AQE on, no UI.
 
     ``partitions`` sets the shuffle partition count (left to the cluster's setting when not
     given; adaptive execution coalesces small stages). ``checkpoint_dir`` sets
-    ``spark.checkpoint.dir`` (shared storage on a cluster).
+    ``spark.checkpoint.dir`` (shared storage on a cluster). ``parse_tasks`` deals pages out to that
+    many tasks before they are parsed, for landed tables of fewer splits than cores.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if parse_tasks:
+        builder = builder.config(PARSE_TASKS_CONF, str(parse_tasks))
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     builder = (
@@ -69,6 +75,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table, computed once into a fresh folder of shared storage and read from there."""
+    folder = fresh_dir(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers once per application.
 

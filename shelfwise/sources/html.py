@@ -32,6 +32,8 @@ from typing import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from shelfwise.session import PARSE_TASKS_CONF, ship_package
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr keygen".split()
 )
@@ -372,17 +374,14 @@ def extract_fields(text: str | None, spec: tuple) -> dict:
     return {f.name: _eval(root, f, elements) for f in spec}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input has fewer partitions than cores.
+def dealt_out(pages: DataFrame) -> DataFrame:
+    """The pages in as many partitions as the session asks for, or as they are if it does not.
 
-    Parsing is CPU-bound Python. A large scan already has many more splits than cores and is
-    left as it is (no shuffle); a small input, such as one landed file that is a single row
-    group, would otherwise be parsed by one task.
+    Parsing needs far more processor time than reading. The setting is for tables of fewer splits than
+    cores, such as one landed file, where shuffling the pages costs less than leaving cores idle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = pages.sparkSession.conf.get(PARSE_TASKS_CONF, None)
+    return pages.repartition(int(tasks)) if tasks else pages
 
 
 def extract_html(
@@ -397,10 +396,8 @@ def extract_html(
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    from shelfwise.session import ship_package
-
     keep = list(keep or [c for c in pages.columns if c != text_col])
-    src = spread(pages.select(*keep, text_col))
+    src = dealt_out(pages.select(*keep, text_col))
     in_schema = src.schema
     passed = keep + ([text_col] if keep_text else [])
     out_schema = T.StructType([in_schema[c] for c in passed] + list(spec_schema(spec).fields))

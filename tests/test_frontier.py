@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from random import Random
 
 import shops as S
+from shelfwise.operators import reach
 from shelfwise.plans.crawl import crawl_frontier_job
+from shelfwise.session import written
 
 DK = "https://dk.test.example"
 
@@ -44,3 +47,37 @@ def test_frontier_follows_landed_links_level_by_level(spark, workdir):
         (1, "product", f"{DK}/p/b-2"),
         (2, "product", f"{DK}/p/a-3"),  # '/p/a-1' is the page's own URL; a-3 was never fetched
     ]
+
+
+def test_a_long_listing_takes_few_rounds(spark, workdir, monkeypatch):
+    n, rounds = 40, []
+    monkeypatch.setattr(reach, "written", lambda table, name: rounds.append(name) or written(table, name))
+
+    def url(page):
+        return f"{DK}/hud?sort=name_asc&pagesize=36&page={page}"
+
+    def grid(page):
+        last = '<a data-js-tracking-value="next" class="paging__link--hidden"></a>' if page == n else ""
+        return f'<div class="ProductList__Grid-sc-1"><a class="ProductItem__AnchorOverlay-sc-1wmia3i-1" href="/p/{page}"></a></div>{last}'
+
+    pages = range(1, n + 1)
+    S.requests(spark, [(i, "dk", "listing", "GET", url(i), None, None, 0, None) for i in pages]).write.parquet(f"{workdir}/crawl_requests.parquet")
+    S.responses(spark, [(i, i, "dk", "listing", url(i), 200, grid(i)) for i in pages]).write.parquet(f"{workdir}/crawl_responses.parquet")
+    S.profiles(spark).filter("profile = 'dk'").write.parquet(f"{workdir}/shop_profiles.parquet")
+    got = {r["url"]: r["depth"] for r in crawl_frontier_job(spark, workdir, crawls=("crawl",)).collect()}
+    assert got == {url(i): i - 1 for i in pages} | {f"{DK}/p/{i}": i for i in pages}
+    assert len(rounds) <= 16
+
+
+def test_depths_equal_a_plain_search(spark):
+    random = Random(2)
+    links = {(random.randrange(60), random.randrange(60)) for _ in range(70)} | {(i, i + 1) for i in range(100, 160)} | {(3, 100), (160, 100), (5, 5)}
+    starts, expected, depth = {0, 1, 2, 3}, {}, 0
+    level = starts
+    while level:
+        expected |= dict.fromkeys(level, depth)
+        level, depth = {b for a, b in links if a in level} - expected.keys(), depth + 1
+    frame = spark.createDataFrame(sorted(links), "parent int, child int")
+    chains = frame.where("parent >= 100 or parent = 5")
+    found = reach.depths(frame, spark.createDataFrame([(s,) for s in starts], "node int"), chains)
+    assert {r["node"]: r["depth"] for r in found.collect()} == expected

@@ -81,7 +81,7 @@ def test_listing_requests(crawl):
 
 def test_grid_anchors_keep_positions(crawl):
     responses, _, profiles = crawl
-    got = sorted(tuple(r) for r in L.product_links_html(responses, profiles).collect())
+    got = sorted(tuple(r) for r in L.product_links_html(L.dk_listings(responses), profiles).collect())
     assert got == [(5, 0, f"{DK}/a/x-1"), (5, 2, f"{DK}/a/y%20z")]
 
 
@@ -106,7 +106,7 @@ def test_variant_links_skip_own_url_and_variant_pages(spark, crawl):
 
 def test_next_pages(crawl):
     responses, requests, _ = crawl
-    got = {r["parent_seq"]: r for r in L.next_page_requests(responses, requests).collect()}
+    got = {r["parent_seq"]: r for r in L.next_page_requests(L.dk_listings(responses), responses, requests).collect()}
     assert set(got) == {5, 7}
     assert got[5]["url"] == f"{DK}/hud?sort=name_asc&pagesize=36&page=2" and got[5]["page"] == 2
     assert json.loads(got[7]["request_body"])["filterString"] == "2-3-563"
