@@ -10,21 +10,21 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.functions.time import utc_date
 from shelfwise.operators.details import conform_details, product_list, split_rejects
 from shelfwise.profiles import shop_profiles, with_profile
 from shelfwise.schemas import DETAILS_COLUMNS, LIST_COLUMNS, LIST_SCHEMA, ORDER_COLUMNS, PARTITION_COLUMNS
-from shelfwise.session import checkpoint_root, fresh_dir
+from shelfwise.session import checkpoint_root, fresh_dir, ship_package
+from shelfwise.sources.catalog import register_release
 from shelfwise.sources.increments import derived
+from shelfwise.sources.releases import read_released, release, release_name
 from shelfwise.sources.responses import read_table
-from shelfwise.sources.snapshot import publish, publish_days, read_published
-
 
 
 def latest_fetch_day(spark: SparkSession, data_root: str) -> str:
@@ -125,13 +125,9 @@ def shop_tables(fields: DataFrame, run_date: str | Column) -> ShopTables:
 
 
 def publish_shop(tables: ShopTables, root: str, days: list[tuple[str, str]]) -> None:
-    """Details sorted by name, the list and the rejects of exactly the given retailer-days."""
-    sorted_details = tables.details.orderBy(*PARTITION_COLUMNS, "product_name", *ORDER_COLUMNS).select(
-        *DETAILS_COLUMNS
-    )
-    publish_days(sorted_details, f"{root}/details", days)
-    publish_days(tables.listing, f"{root}/list", days)
-    publish_days(tables.rejects, f"{root}/rejects", days)
+    """Publish details sorted by name, the list and the rejects of exactly the given retailer-days, all at once."""
+    details = tables.details.orderBy(*PARTITION_COLUMNS, "product_name", *ORDER_COLUMNS).select(*DETAILS_COLUMNS)
+    release(details.sparkSession, root, {"details": details, "list": tables.listing, "rejects": tables.rejects}, days)
 
 
 def run_shop_job(
@@ -154,7 +150,7 @@ def run_shop_job(
     tables = shop_tables(fields, run_date)
     names = [r[0] for r in profiles.filter(F.col("profile") == profile).select("retailer_locale_name").collect()]
     publish_shop(tables, out_root, [(name, run_date) for name in names])
-    listing = read_published(spark, f"{out_root}/list", LIST_SCHEMA)
+    listing = read_released(spark, out_root, "list", LIST_SCHEMA)
     mine = listing.filter((F.col("scrape_date") == F.lit(run_date).cast("date")) & F.col("retailer_locale_name").isin(names))
     return mine.select(*LIST_COLUMNS)
 
@@ -189,23 +185,6 @@ def record_status(spark: SparkSession, ledger_path: str, job_name: str, status:
     spark.createDataFrame(row, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
 
 
-def ensure_tables(spark: SparkSession, out_root: str) -> None:
-    """Create the details, list and rejects tables under ``out_root`` if they do not exist.
-
-    Publishing an empty frame replaces no partition, so existing days are kept; a run in
-    which no shop has accepted pages still leaves readable, empty tables.
-    """
-    from shelfwise.schemas import DETAILS_SCHEMA, REJECTS_SCHEMA
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    rejects = T.StructType(list(REJECTS_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS])
-    for folder, schema in (("details", DETAILS_SCHEMA), ("list", LIST_SCHEMA), ("rejects", rejects)):
-        path = jvm.org.apache.hadoop.fs.Path(f"{out_root}/{folder}")
-        if not path.getFileSystem(conf).exists(path):
-            publish(spark.createDataFrame([], schema), f"{out_root}/{folder}")
-
-
 def all_shops_catalogue_job(
     spark: SparkSession,
     data_root: str,
@@ -215,26 +194,26 @@ def all_shops_catalogue_job(
 ) -> DataFrame:
     """Daily workflow: every shop's job, published under one root, registered for SQL.
 
-    Each shop runs on its own; a failing shop is recorded ``FAILED`` in the ledger at
-    ``<out_root>/ledger`` and does not stop the others. Returns the union of the product lists.
+    The shops run at the same time, so one shop's last tasks leave no cores idle. A failing shop is recorded
+    ``FAILED`` in the ledger at ``<out_root>/ledger`` and does not stop the others. Returns the union of the
+    product lists.
     """
-    from shelfwise.sources.catalog import register_catalog
-
     out_root = out_root or fresh_dir(spark, "workflow")
     run_date = run_date or latest_fetch_day(spark, data_root)
     constants = {r["profile"]: r["retailer_locale"] for r in shop_profiles(spark, data_root).select("profile", "retailer_locale").collect()}
-    for profile in ("dk", "de", "uk"):
-        key = job_key(constants.get(profile, profile), run_date)
+    started = release_name()
+    keys = {profile: job_key(constants.get(profile, profile), run_date) for profile in ("dk", "de", "uk")}
+    for key in keys.values():
         record_status(spark, f"{out_root}/ledger", key, "RUNNING")
-        try:
-            run_shop_job(spark, data_root, profile, run_date, out_root)
-        except Exception as exc:
-            record_status(spark, f"{out_root}/ledger", key, "FAILED", str(exc))
-            continue
-        record_status(spark, f"{out_root}/ledger", key, "SUCCEEDED")
-    ensure_tables(spark, out_root)
-    register_catalog(spark, f"{out_root}/details", table)
-    listing = read_published(spark, f"{out_root}/list", LIST_SCHEMA)
+    ship_package(spark)
+    with ThreadPoolExecutor(len(keys)) as pool:
+        running = {pool.submit(run_shop_job, spark, data_root, profile, run_date, out_root): key for profile, key in keys.items()}
+        # The ledger is written here alone: concurrent appends to one folder could lose events.
+        for done in as_completed(running):
+            error = done.exception()
+            record_status(spark, f"{out_root}/ledger", running[done], "FAILED" if error else "SUCCEEDED", str(error) if error else None)
+    register_release(spark, out_root, table, since=started)
+    listing = read_released(spark, out_root, "list", LIST_SCHEMA)
     return listing.filter(F.col("scrape_date") == F.lit(run_date).cast("date"))
 
 
@@ -252,12 +231,10 @@ def incremental_catalogue_job(spark: SparkSession, data_root: str, out_root: str
     pages of days that are new or have changed since, replaces exactly their retailer-days and leaves all
     others. The days are noted last, so a run that stops in between is repeated in full.
     """
-    from shelfwise.sources.catalog import register_catalog
-
     out_root = out_root or fresh_dir(spark, "daily-catalogue")
     responses, requests = (read_table(spark, data_root, f"crawl_{name}") for name in ("responses", "requests"))
     profiles = shop_profiles(spark, data_root)
-    done = f"{out_root}/days"
+    done, started = f"{out_root}/days", release_name()
     spark.createDataFrame([], "day string, digest string").write.mode("ignore").parquet(done)
     known = spark.read.schema("day string, digest string").parquet(done)
     # One row per day: small enough for the driver, however many pages landed.
@@ -272,6 +249,5 @@ def incremental_catalogue_job(spark: SparkSession, data_root: str, out_root: str
             tables = shop_tables(fields, utc_date("fetched_at").cast("string"))
             publish_shop(tables, out_root, [(shop["retailer_locale_name"], day) for day in new])
         spark.createDataFrame(sorted((built | new).items()), "day string, digest string").coalesce(1).write.mode("overwrite").parquet(done)
-    ensure_tables(spark, out_root)
-    register_catalog(spark, f"{out_root}/details", table)
-    return read_published(spark, f"{out_root}/list", LIST_SCHEMA).select(*LIST_COLUMNS)
+    register_release(spark, out_root, table, since=started)
+    return read_released(spark, out_root, "list", LIST_SCHEMA)

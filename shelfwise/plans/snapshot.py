@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shelfwise.operators import details as D
 from shelfwise.operators import snapshot as S
 from shelfwise.schemas import DETAILS_COLUMNS, DETAILS_SCHEMA, LIST_SCHEMA, ORDER_COLUMNS, PARTITION_COLUMNS, STAGED_SCHEMA
-from shelfwise.session import fresh_dir
+from shelfwise.session import fresh_dir, written
 from shelfwise.sources.catalog import refresh_catalog, register_catalog
+from shelfwise.sources.releases import current_days, read_released, release
 from shelfwise.sources.responses import read_table
 from shelfwise.sources.snapshot import publish, read_published, write_parquet
 from shelfwise.sources.staging import read_staging_csv, write_staging_csv
@@ -42,15 +43,14 @@ def snapshot(spark: SparkSession, root: str) -> DataFrame:
 def finalise_staging_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Sort staged details, derive the product list, publish both, return the list.
 
-    Details are written sorted by name then arrival within each retailer-day; a rerun
-    replaces only the retailer-days present in the staged rows.
+    Details are written sorted by name then arrival within each retailer-day. Readers see both tables
+    change together, and a rerun replaces only the retailer-days present in the staged rows.
     """
     out_root = out_root or fresh_dir(spark, "finalised")
     rows = staged(spark, root)
     details = rows.orderBy(*PARTITION_COLUMNS, "product_name", *ORDER_COLUMNS).select(*DETAILS_COLUMNS)
-    publish(details, f"{out_root}/details")
-    publish(D.product_list(rows), f"{out_root}/list")
-    return read_published(spark, f"{out_root}/list", LIST_SCHEMA)
+    release(spark, out_root, {"details": details, "list": D.product_list(rows)}, rows)
+    return read_released(spark, out_root, "list", LIST_SCHEMA)
 
 
 def snapshot_upsert_job(spark: SparkSession, root: str, out_root: str | None = None, table: str | None = None) -> DataFrame:
@@ -68,6 +68,55 @@ def snapshot_upsert_job(spark: SparkSession, root: str, out_root: str | None = N
     return read_published(spark, f"{out_root}/details", DETAILS_SCHEMA)
 
 
+def judged_days(published: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each staged retailer-day beside its base, the retailer's latest earlier published day, with a reason to hold it back.
+
+    A day is held back if it has fewer than half of the base's products, or if a column is missing in all its rows but in none of
+    the base's. Without a base there is no reason.
+    """
+
+    def described(rows: DataFrame) -> DataFrame:
+        missing = {c: F.sum((F.col(c).isNull() | F.col(c).isin("N/A", "")).cast("long")) for c in DETAILS_COLUMNS}
+        return rows.groupBy(*PARTITION_COLUMNS).agg(
+            F.countDistinct("product_url").alias("n_products"), F.count("*").alias("n_rows"), F.array(*missing.values()).alias("missing")
+        )
+
+    base = described(published).select(
+        "retailer_locale_name", F.col("scrape_date").alias("base_date"), F.col("n_products").alias("base_products"), F.col("missing").alias("base_missing")
+    )
+    days = described(staged)
+    # Both sides have one row per retailer and day.
+    earlier = days.join(base, "retailer_locale_name").where("base_date < scrape_date")
+    base = earlier.groupBy(*PARTITION_COLUMNS).agg(F.max(F.struct("base_date", "base_products", "base_missing")).alias("base"))
+    lost = F.exists(F.arrays_zip("missing", "base_missing"), lambda m: (m["missing"] == F.col("n_rows")) & (m["base_missing"] == 0))
+    return days.join(base, PARTITION_COLUMNS, "left").select("*", "base.*").select(
+        *PARTITION_COLUMNS, "base_date", "n_products", F.coalesce("base_products", F.lit(0)).cast("long").alias("base_products"),
+        F.when(2 * F.col("n_products") < F.col("base_products"), "too few products").when(lost, "a column went missing").alias("reason"),
+    )
+
+
+def guarded_publish_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the staged retailer-days that look sound, all at once, and report on every staged day.
+
+    A failed crawl or a changed page layout thereby never replaces good data. Days held back are kept with the
+    reason under ``<out_root>/held``. Readers see details and product list change together.
+    """
+    out_root = out_root or fresh_dir(spark, "guarded")
+    before, rows = published(spark, root), staged(spark, root)
+    if current_days(spark, out_root).isEmpty():
+        release(spark, out_root, {"details": before, "list": D.product_list(before, [])}, before)
+    days = written(judged_days(before, rows), "judged-days")
+    sound = rows.join(days.where("reason is null"), PARTITION_COLUMNS, "left_semi")
+    held = rows.join(days.where("reason is not null").select(*PARTITION_COLUMNS, "reason"), PARTITION_COLUMNS)
+    held.write.mode("overwrite").parquet(f"{out_root}/held")
+    release(spark, out_root, {"details": sound.select(*DETAILS_COLUMNS), "list": D.product_list(sound)}, sound)
+    live = read_released(spark, out_root, "details", DETAILS_SCHEMA).groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("n_live_rows"))
+    return days.join(live, PARTITION_COLUMNS, "left").select(
+        *PARTITION_COLUMNS, "base_date", "n_products", "base_products", F.col("reason").isNull().alias("accepted"),
+        F.coalesce("n_live_rows", F.lit(0)).alias("n_live_rows"),
+    )
+
+
 def publish_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Rows per retailer-day found under a root after publishing published, then staged twice."""
     out_root = out_root or fresh_dir(spark, "publish")
@@ -354,3 +403,31 @@ SELECT retailer_locale_name, scrape_date, column_name, count(*) AS n_rows,
        1 - (count(*) FILTER (WHERE v IN ('N/A', ''))) / count(*) AS fill_rate
 FROM u GROUP BY ALL
 """
+
+# Staged retailer-days beside the retailer's latest earlier published day, and what readers see after a guarded publish.
+GUARDED_PUBLISH_SQL = """
+WITH rows_of AS (
+    SELECT 'published' AS kind, retailer_locale_name, scrape_date, product_url, {columns} AS texts FROM published_details
+    UNION ALL SELECT 'staged', retailer_locale_name, scrape_date, product_url, {columns} FROM staged_details
+), cells AS (
+    SELECT kind, retailer_locale_name, scrape_date, generate_subscripts(texts, 1) AS nth, unnest(texts) AS text FROM rows_of
+), filled AS (
+    SELECT kind, retailer_locale_name, scrape_date, nth, count(*) FILTER (WHERE text NOT IN ('N/A', '')) AS n, count(*) AS n_rows FROM cells GROUP BY ALL
+), days AS (
+    SELECT kind, retailer_locale_name, scrape_date, count(DISTINCT product_url) AS n_products, count(*) AS n_rows FROM rows_of GROUP BY ALL
+), pairs AS (
+    SELECT s.*, (SELECT max(p.scrape_date) FROM days p WHERE p.kind = 'published' AND p.retailer_locale_name = s.retailer_locale_name
+                 AND p.scrape_date < s.scrape_date) AS base_date
+    FROM days s WHERE s.kind = 'staged'
+), judged AS (
+    SELECT s.*, coalesce(b.n_products, 0) AS base_products,
+           b.n_products IS NULL OR (2 * s.n_products >= b.n_products AND NOT EXISTS (
+               SELECT 1 FROM filled f JOIN filled g ON f.retailer_locale_name = g.retailer_locale_name AND f.nth = g.nth
+               WHERE f.kind = 'staged' AND f.retailer_locale_name = s.retailer_locale_name AND f.scrape_date = s.scrape_date AND f.n = 0
+                 AND g.kind = 'published' AND g.scrape_date = s.base_date AND g.n = g.n_rows)) AS accepted
+    FROM pairs s LEFT JOIN days b ON b.kind = 'published' AND b.retailer_locale_name = s.retailer_locale_name AND b.scrape_date = s.base_date
+)
+SELECT j.retailer_locale_name, j.scrape_date, j.base_date, j.n_products, j.base_products, j.accepted,
+       CASE WHEN j.accepted THEN j.n_rows ELSE coalesce(p.n_rows, 0) END AS n_live_rows
+FROM judged j LEFT JOIN days p ON p.kind = 'published' AND p.retailer_locale_name = j.retailer_locale_name AND p.scrape_date = j.scrape_date
+""".format(columns=f"[{', '.join(DETAILS_COLUMNS)}]")

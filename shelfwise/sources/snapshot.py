@@ -7,10 +7,7 @@ overwrite, so a rerun replaces exactly the retailer-days it contains and keeps a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.schemas import PARTITION_COLUMNS
@@ -32,7 +29,7 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     )
 
 
-def _folder(path: str, retailer: str, day: str) -> str:
+def partition_folder(path: str, retailer: str, day: str) -> str:
     """The folder of one retailer-day, with the escapes Spark uses in partition names."""
 
     def escaped(value: str) -> str:
@@ -41,22 +38,6 @@ def _folder(path: str, retailer: str, day: str) -> str:
     return "/".join([path, *(f"{c}={escaped(v)}" for c, v in zip(PARTITION_COLUMNS, (retailer, day)))])
 
 
-def publish_days(df: DataFrame, path: str, days: Iterable[tuple[str, str]]) -> None:
-    """Publish the given (retailer, day) pairs: one without rows in ``df`` loses its earlier rows.
-
-    ``df`` holds rows of these pairs only; all other retailer-days stay as they are.
-    """
-    publish(df, path)
-    spark = df.sparkSession
-    filled = {tuple(r) for r in df.select(*(F.col(c).cast("string") for c in PARTITION_COLUMNS)).distinct().collect()}
-    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name not in PARTITION_COLUMNS]))
-    for retailer, day in sorted(set(days) - filled):
-        folder = _folder(path, retailer, day)
-        place = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
-            nothing.write.mode("overwrite").parquet(folder)
-
-
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a published table back with its declared schema and original column order.
 
