@@ -9,27 +9,35 @@ A conversation is cut into parts of ``part_turns`` turn numbers, so one very lon
 rendered by many tasks. Participants are found by a distinct over all turns, and each part is
 joined to them, so output grows with turns times participants of the same conversation only.
 
+Texts and names can't forge a turn: in them, ``<|`` gets one more bar, which a reader takes away again, and names
+have no line breaks.
+
 Null roles are the speaker ``unknown``; null texts are empty; turns without a number come first.
 Repeated rows are said once. Ties in turn number are ordered by role and text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|start|>", "<|end|>\n"
 PART_TURNS = 1024
 
 
+def _plain(text: Column) -> Column:
+    """The text without anything that reads as a mark."""
+    return F.replace(text, F.lit("<|"), F.lit("<||"))
+
+
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", part_turns: int = PART_TURNS) -> DataFrame:
     """``turn, role, text`` rows to one row per conversation, part and perspective."""
     said = turns.select(
         F.col(f"`{conversation}`").alias("conv_id"),
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
         F.col("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.translate(_plain(F.coalesce("role", F.lit("unknown"))), "\r\n", "  ").alias("role"),
+        _plain(F.coalesce("text", F.lit(""))).alias("text"),
     ).distinct()
     speakers = said.where("role != 'system'").select(F.col("conv_id").alias("spoken_in"), F.col("role").alias("perspective")).distinct()
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))

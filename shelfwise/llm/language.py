@@ -32,7 +32,7 @@ UNKNOWN = "und"
 PER_LANGUAGE, SAMPLE_CHARS = 200, 2000
 SAMPLE_PIECES = 8
 _TABLE_BITS = 17
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,11 @@ class Model:
     moves: np.ndarray  # language before, language after
 
 
+def _has_letter(text: str) -> bool:
+    """Whether a text has a letter; superscripts, fractions and circled digits are none."""
+    return any(match.group().isalpha() for match in _MAYBE_LETTER.finditer(text))
+
+
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Table rows of every word's affixes and lexicon entry, and of the n-gram at every byte."""
     raw = texts.raw.astype(np.uint64)
@@ -185,7 +190,7 @@ def identify(spark: SparkSession, documents: DataFrame, model: Model) -> DataFra
                     np.cumsum(posteriors(_scores(texts, known.weights), texts.bounds, known.moves), axis=0, out=total[1:])
                 expected = total[texts.bounds[1:]] - total[texts.bounds[:-1]]
                 share = expected.max(axis=1) / np.maximum(1, np.diff(texts.bounds))
-                found = [bool(known.languages) and _LETTER.search(text) is not None for text in part.column(1).to_pylist()]
+                found = [bool(known.languages) and _has_letter(text) for text in part.column(1).to_pylist()]
                 names = [known.languages[i] if ok else UNKNOWN for i, ok in zip(expected.argmax(axis=1), found)]
                 score = np.where(found, np.clip(share, 0.0, 1.0), 0.0)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])

@@ -30,7 +30,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     """``source, source_size`` to ``source, source_size, target``.
 
     Targets are min(cap, level x weight) with the one level that makes them add up to the total.
-    Sources are visited by cap / weight; those before the level are capped.
+    Sources are visited by cap / weight; those before the level are capped. Of sources with an equal ratio, the first
+    one visited fixes the level, which is the highest.
     """
     order = Window.orderBy(F.col("source").isNull(), F.col("source"))
     by_ratio = Window.orderBy("ratio", F.col("source").isNull(), "source")
@@ -43,8 +44,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
         sizes.withColumns({"weight": weight, "cap": cap.cast("double")})
         .withColumn("ratio", F.col("cap") / F.col("weight"))
         .withColumn("level", (F.sum("source_size").over(everything) - before) / rest)
-        .withColumn("level", F.min(F.when(F.col("ratio") > F.col("level"), F.struct("ratio", "level"))).over(everything)["level"])
-        .select("source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))
+        .withColumn("level", F.min(F.when(F.col("ratio") > F.col("level"), F.struct("ratio", -F.col("level")))).over(everything)["col2"])
+        .select("source", "source_size", F.least("cap", F.coalesce(-F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))
     )
 
 

@@ -11,7 +11,8 @@ in groups, and each pair of group and block is one task of bounded size, whateve
 distribution. Only the best ``k`` of each block leave it.
 
 Vectors that are null, all zero, or hold null or non-finite values take no part. Ties go to the
-smaller id, and repeated vectors count each. With fewer candidates than ``k`` all are returned.
+smaller id, and repeated vectors count each. With fewer candidates than ``k`` all are returned. Rows
+without an id take no part, and without candidates or queries there are no rows.
 """
 
 from __future__ import annotations
@@ -56,10 +57,10 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest ``vec_id, embedding`` rows of each query row, without the query's own id."""
     ship_package(spark)
-    good = vectors.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
-    asked = queries.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    good = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    asked = queries.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     chosen = np.array([r["vector"] for r in good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()], dtype=float)
-    chosen = chosen.reshape(len(chosen), -1)
+    chosen = chosen.reshape(len(chosen), chosen.shape[-1])
     chosen /= np.maximum(np.linalg.norm(chosen, axis=1, keepdims=True), 1e-300)
     depth = min(prefix, max(1, len(chosen) // 2))
     farthest = reach * depth * (depth + 1)

@@ -11,7 +11,7 @@ task leaves no double records. Payloads are found equal by digest and key alone,
 partition reports one smallest key per digest, so one page copied many times stays cheap.
 
 A null payload is empty. Repeated rows give repeated records; only a key above the smallest one
-becomes a revisit. An empty table gives no archive and no rows. An archive that breaks off or a
+becomes a revisit. Rows without a key are always responses. Different pages may share a key. An empty table gives no archive and no rows. An archive that breaks off or a
 payload that fails its digest raises an error.
 """
 
@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -83,13 +84,14 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         yield Record(headers, payload)
 
 
-def _headers(page_id: int, url: str | None, digest: str, size: int, refers_to: int | None, run: str) -> dict[str, str]:
-    def name(key: int) -> str:
-        return f"<urn:page:{run}:{key}>"
+def _headers(page_id: int | None, url: str | None, digest: str, size: int, refers_to: int | None, run: str, date: str) -> dict[str, str]:
+    def name(key: int | None) -> str:
+        return f"<urn:page:{run}:{digest}:{'' if key is None else key}>"
 
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": name(page_id),
+        "WARC-Date": date,
         "WARC-Payload-Digest": f"sha256:{digest}",
         "X-Payload-Length": str(size),
     }
@@ -118,9 +120,11 @@ def write_archives(
     )
     revisits = known.select("page_id", "digest").join(shared, F.col("digest") == F.col("shared_digest")).where(F.col("page_id") > F.col("first"))
     named = known.join(
-        revisits.select(F.col("page_id").alias("revisit"), "first").distinct(), F.col("page_id") == F.col("revisit"), "left"
+        revisits.select(F.col("page_id").alias("revisit"), "shared_digest", "first").distinct(),
+        (F.col("page_id") == F.col("revisit")) & (F.col("digest") == F.col("shared_digest")), "left",
     ).select("page_id", "url", "payload", "digest", "size", "first")
     run, target = uuid.uuid4().hex, folder.rstrip("/")
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(target)
@@ -139,7 +143,7 @@ def write_archives(
                     close()
                     name, count, size = f"{uuid.uuid4().hex}.warc.gz", 0, 0
                     sink = store.open_output_stream(f"{root}/{name}", compression=None)
-                record = record_bytes(_headers(page_id, address, digest, length, first, run), body if first is None else b"")
+                record = record_bytes(_headers(page_id, address, digest, length, first, run, date), body if first is None else b"")
                 sink.write(record)
                 count, size = count + 1, size + len(record)
         close()
@@ -175,14 +179,16 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
                             rows, held = [], 0
                 yield _batch(rows, kinds, names)
 
-    return archives.repartition(F.col("archive")).mapInArrow(read, schema)
+    # A given number of partitions stays as it is, however small the table of names.
+    return archives.repartition(max(1, archives.count())).mapInArrow(read, schema)
 
 
 def _row(record: Record) -> tuple:
     headers = record.headers
 
     def key(name: str) -> int | None:
-        return int(headers[name].rstrip(">").rpartition(":")[2]) if name in headers else None
+        key = headers.get(name, "").rstrip(">").rpartition(":")[2]
+        return int(key) if key else None
 
     return (
         key("WARC-Record-ID"), int(headers["X-Payload-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha256:"),
