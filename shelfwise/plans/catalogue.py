@@ -13,7 +13,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.time import utc_date
@@ -244,10 +244,16 @@ def incremental_catalogue_job(spark: SparkSession, data_root: str, out_root: str
         # The plain lower bound lets the scan skip the row groups of earlier days.
         since = F.lit(f"{min(new)}T00:00:00Z").cast("timestamp")
         pages = responses.where((F.col("fetched_at") >= since) & utc_date("fetched_at").cast("string").isin(list(new)))
-        for shop in profiles.select("profile", "retailer_locale_name").collect():
+
+        def build(shop: Row) -> None:
             fields = materialize(shop_fields(pages, requests, profiles, shop["profile"]), fresh_dir(spark, f"fields-{shop['profile']}"))
             tables = shop_tables(fields, utc_date("fetched_at").cast("string"))
             publish_shop(tables, out_root, [(shop["retailer_locale_name"], day) for day in new])
+
+        ship_package(spark)
+        shops = profiles.select("profile", "retailer_locale_name").collect()
+        with ThreadPoolExecutor(max(1, len(shops))) as pool:
+            list(pool.map(build, shops))
         spark.createDataFrame(sorted((built | new).items()), "day string, digest string").coalesce(1).write.mode("overwrite").parquet(done)
     register_release(spark, out_root, table, since=started)
     return read_released(spark, out_root, "list", LIST_SCHEMA)

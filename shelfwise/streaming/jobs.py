@@ -152,6 +152,7 @@ def read_emitted_requests(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- latest job status -----------------------------------------------------------------------
 
+STATUS_KEYS = ["job_name"]
 _STATUS_SCHEMA = T.StructType(
     [
         T.StructField("job_name", T.StringType()),
@@ -166,7 +167,7 @@ def stream_latest_job_status(spark: SparkSession, landing: str, data_root: str,
 
     The aggregation state (latest ``(ts, event_id, status)`` per job) lives in the query
     checkpoint, so redelivered and late events are absorbed; each micro-batch's changed jobs
-    are merged into a versioned table.
+    are added to a change log, from which :func:`sinks.keyed_table` reads the latest.
     """
     schema = read_table(spark, data_root, "job_events").schema
     stream = sinks.stream_table(spark, landing, "job_events", schema, files_per_trigger)
@@ -176,10 +177,9 @@ def stream_latest_job_status(spark: SparkSession, landing: str, data_root: str,
         .agg(F.max(F.struct("ts", "event_id", "status")).alias("m"))
         .select("job_name", F.col("m.status").alias("status"), F.col("m.ts").alias("ts"))
     )
-    sinks.init_versions(spark, f"{out}/state", _STATUS_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_versioned(batch, batch_id, f"{out}/state", ["job_name"], _STATUS_SCHEMA)
+        sinks.upsert(batch, batch_id, f"{out}/state", STATUS_KEYS, _STATUS_SCHEMA)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(each_batch), f"{out}/_checkpoint")
 
@@ -187,11 +187,12 @@ def stream_latest_job_status(spark: SparkSession, landing: str, data_root: str,
 def stream_latest_job_status_job(spark: SparkSession, data_root: str, out: str | None = None) -> DataFrame:
     out = out or fresh_dir(spark, "stream-ledger")
     stream_latest_job_status(spark, data_root, data_root, out)
-    return sinks.latest_version(spark, f"{out}/state", _STATUS_SCHEMA)
+    return sinks.keyed_table(spark, f"{out}/state", STATUS_KEYS, _STATUS_SCHEMA)
 
 
 # ---- hourly crawl monitor --------------------------------------------------------------------
 
+HOURLY_KEYS = ["profile", "window_start"]
 _HOURLY_SCHEMA = T.StructType(
     [
         T.StructField("profile", T.StringType()),
@@ -216,10 +217,9 @@ def fetches_per_hour(spark: SparkSession, landing: str, data_root: str, out: str
         .agg(F.count(F.lit(1)).alias("n_fetches"), F.sum((F.col("status") == 200).cast("bigint")).alias("n_ok"))
         .select("profile", F.col("w.start").alias("window_start"), "n_fetches", "n_ok")
     )
-    sinks.init_versions(spark, f"{out}/state", _HOURLY_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_versioned(batch, batch_id, f"{out}/state", ["profile", "window_start"], _HOURLY_SCHEMA)
+        sinks.upsert(batch, batch_id, f"{out}/state", HOURLY_KEYS, _HOURLY_SCHEMA)
 
     _run(hourly.writeStream.outputMode("update").foreachBatch(each_batch), f"{out}/_checkpoint")
 
@@ -227,7 +227,7 @@ def fetches_per_hour(spark: SparkSession, landing: str, data_root: str, out: str
 def fetches_per_hour_stream(spark: SparkSession, data_root: str, out: str | None = None) -> DataFrame:
     out = out or fresh_dir(spark, "stream-hourly")
     fetches_per_hour(spark, data_root, data_root, out)
-    return sinks.latest_version(spark, f"{out}/state", _HOURLY_SCHEMA)
+    return sinks.keyed_table(spark, f"{out}/state", HOURLY_KEYS, _HOURLY_SCHEMA)
 
 
 # ---- reference SQL (DuckDB, tables as views by name) used to cross-check the jobs above ----

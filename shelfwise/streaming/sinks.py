@@ -58,36 +58,30 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
 
 
-def upsert_versioned(batch: DataFrame, batch_id: int, path: str, keys: list[str], schema: T.StructType) -> None:
-    """Apply changed rows to a keyed state table, writing version ``batch_id``.
+#: Every so many micro-batches, a keyed table is written in full, and readers need no earlier ones.
+FULL_EVERY = 100
 
-    Version ``n`` = version ``n-1`` without the changed keys, plus the changed rows. Each
-    version is a complete table of one row per key, so a replayed batch recomputes the same
-    version from the same predecessor.
+
+def upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str], schema: T.StructType) -> None:
+    """Add a micro-batch's changed rows to the change log of a keyed table.
+
+    A batch writes only its own rows, but for every :data:`FULL_EVERY`-th, which writes the whole table. One that runs again
+    replaces its own folder.
     """
-    spark = batch.sparkSession
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    prev = (
-        spark.read.schema(full)
-        .option("basePath", path)
-        .parquet(path)
-        .filter(F.col("batch_id") == batch_id - 1)
-        .drop("batch_id")
-    )
-    changed = batch.select(*[f.name for f in schema.fields])
-    nxt = prev.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    nxt.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest version of a table written by :func:`upsert_versioned`."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(full).option("basePath", path).parquet(path)
-    # A global aggregate has exactly one row.
-    newest = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(F.broadcast(newest), "batch_id", "left_semi").drop("batch_id")
+    rows = batch.select(*schema.fieldNames())
+    if batch_id % FULL_EVERY == 0:
+        earlier = keyed_table(batch.sparkSession, path, keys, schema, before=batch_id)
+        rows = earlier.join(rows.select(*keys), keys, "left_anti").select(*schema.fieldNames()).unionByName(rows)
+    write_batch(rows, path, batch_id)
 
 
-def init_versions(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Version -1 of a keyed state table: empty."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+def keyed_table(spark: SparkSession, path: str, keys: list[str], schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The latest row of each key in a change log written by :func:`upsert`."""
+    ensure_table(spark, path, schema)
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).option("basePath", path).parquet(path)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
+    # A global aggregate has exactly one row.
+    full = log.filter(F.col("batch_id") % FULL_EVERY == 0).agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("full"))
+    recent = log.join(F.broadcast(full), F.col("batch_id") >= F.col("full"))
+    return recent.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), "batch_id").alias("r")).select("r.*")

@@ -61,7 +61,7 @@ def test_latest_status_stream_absorbs_late_and_repeated_events(spark, sf001, lan
         jobs.stream_latest_job_status(spark, landing, sf001, out)
     write_piece(land(sf001, "job_events", landing, ["event_id"], 1)[0], landing, "job_events", 9)  # redelivery
     jobs.stream_latest_job_status(spark, landing, sf001, out)
-    got = sinks.latest_version(spark, f"{out}/state", jobs._STATUS_SCHEMA)
+    got = sinks.keyed_table(spark, f"{out}/state", jobs.STATUS_KEYS, jobs._STATUS_SCHEMA)
     assert spark_rows(got) == duckdb_rows(sf001, ledger.LATEST_JOB_STATUS_SQL)
 
 
@@ -71,5 +71,18 @@ def test_hourly_monitor_counts_late_rows_once(spark, sf001, landing, workdir):
         write_piece(piece, landing, "crawl_responses", i)
         jobs.fetches_per_hour(spark, landing, sf001, out)
     jobs.fetches_per_hour(spark, landing, sf001, out)
-    got = sinks.latest_version(spark, f"{out}/state", jobs._HOURLY_SCHEMA)
+    got = sinks.keyed_table(spark, f"{out}/state", jobs.HOURLY_KEYS, jobs._HOURLY_SCHEMA)
     assert spark_rows(got) == duckdb_rows(sf001, jobs.FETCHES_PER_HOUR_SQL)
+
+
+def test_a_change_log_holds_changes_and_now_and_then_the_whole_table(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sinks, "FULL_EVERY", 3)
+    schema, expected = spark.createDataFrame([], "k int, v int").schema, {}
+    for batch_id in range(8):
+        changed = {batch_id: 0, batch_id // 2: batch_id}
+        expected |= changed
+        for _ in range(1 + batch_id % 2):  # some batches run again
+            sinks.upsert(spark.createDataFrame(list(changed.items()), schema), batch_id, workdir, ["k"], schema)
+        assert dict(tuple(r) for r in sinks.keyed_table(spark, workdir, ["k"], schema).collect()) == expected
+    sizes = [spark.read.parquet(f"{workdir}/batch_id={i}").count() for i in range(8)]
+    assert sizes == [1, 2, 2, 4, 2, 2, 7, 2]
