@@ -28,10 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from shelfwise.llm.columns import written
 from shelfwise.llm.hashing import Texts, mix, slices
 from shelfwise.operators.numbering import number_rows
-from shelfwise.session import ship_package
+from shelfwise.session import ship_package, written
 
 #: ASCII characters that separate terms.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -23,9 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import written
 from shelfwise.operators.numbering import number_rows
-from shelfwise.session import ship_package
+from shelfwise.session import ship_package, written
 
 ARITY, DEPTH = 3, 6
 

@@ -25,10 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import written
 from shelfwise.llm.neighbours import usable
 from shelfwise.operators.components import components
-from shelfwise.session import ship_package
+from shelfwise.session import ship_package, written
 
 #: Vectors per cell and side of a tile, and the most pivots that are sent to the tasks.
 TILE, MOST_PIVOTS = 4096, 4096
