@@ -5,6 +5,7 @@ paths hold them. The ledger is a folder with two Parquet tables: ``scans`` (blob
 which rule versions have seen a blob, ``findings`` holds the spans. A run scans only pairs of
 blob and rule version that the ledger lacks, appends them, and joins the findings of the current
 rules back to all paths. Raising a rule's version scans every blob again with that rule alone.
+The ledger is asked by content address alone, so texts that it knows are not moved.
 
 Matches are located without Python: the pieces between matches come from splitting on the
 pattern, and a running sum of piece and match lengths gives each match's place in code points.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.llm.columns import free_name
+from shelfwise.session import written
 
 PLACEHOLDER = "<secret>"
 
@@ -107,21 +109,21 @@ def update_ledger(spark: SparkSession, versions: DataFrame, ledger: str, text: s
     scans, findings = f"{ledger}/scans", f"{ledger}/findings"
     keys = [r.key for r in rules]
     seen = _table(spark, scans, "blob binary, rules array<string>").groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-    wanted = F.array(*map(F.lit, keys))
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    blobs = versions.select(blob_id(content).alias("blob"), content.alias("text")).dropDuplicates(["blob"])
+    lacking = F.array_except(F.array(*map(F.lit, keys)), F.coalesce("seen", F.array().cast("array<string>")))
+    # Only ids meet the ledger. Written, their table tells Spark how few texts it has to fetch.
+    new = written(
+        versions.select(blob_id(content).alias("blob")).distinct().join(seen, "blob", "left").select("blob", lacking.alias("rules")).where(F.size("rules") > 0),
+        "unseen-blobs",
+    )
     pending = (
-        blobs.join(seen, "blob", "left")
-        .withColumn("pending", F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>"))))
-        .where(F.size("pending") > 0)
+        versions.select(blob_id(content).alias("blob"), content.alias("text"))
+        .join(new.withColumnRenamed("rules", "pending"), "blob")
+        .dropDuplicates(["blob"])
     )
     # Findings come first: a run that stops in between scans these pairs again and repeats no finding.
     find_spans(pending, rules).write.mode("append").parquet(findings)
-    ids = versions.select(blob_id(F.col(f"`{text}`")).alias("blob")).distinct()
-    new = ids.join(seen, "blob", "left").select(
-        "blob", F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules")
-    )
-    new.where(F.size("rules") > 0).write.mode("append").parquet(scans)
+    new.write.mode("append").parquet(scans)
     kept = _table(spark, findings, "blob binary, rule string, kind string, start bigint, end bigint")
     return kept.where(F.col("rule").isin(keys)).distinct()
 

@@ -106,6 +106,19 @@ def test_secrets_are_scanned_once_per_rule_version(spark, workdir):
     assert safe[0] == "ö <secret>' and <secret> then token: short" and safe[2] is None and safe[3] == "nothing"
 
 
+def test_known_contents_stay_where_they_are(spark, workdir):
+    rows = documents(spark, PROSE, PROSE + " token=abcdefgh12", None)  # The token is made up for the test.
+    secret_scan.scan(spark, rows, workdir + "/ledger").count()
+    blob = secret_scan.blob_id(F.col("text")).alias("blob")
+    before = {tuple(r) for r in spark.read.parquet(workdir + "/ledger/findings").collect()}
+    more = rows.union(documents(spark, "password: longenough9").withColumn("doc_id", F.lit(9).cast("bigint")))
+    found = {r.doc_id: len(r.spans) for r in secret_scan.scan(spark, more, workdir + "/ledger").collect()}
+    assert found == {0: 0, 1: 1, 2: 0, 9: 1}
+    scanned = spark.read.parquet(workdir + "/ledger/scans")
+    assert scanned.count() == 4 == scanned.select("blob").distinct().count() and more.select(blob).distinct().count() == 4
+    assert before < {tuple(r) for r in spark.read.parquet(workdir + "/ledger/findings").collect()}
+
+
 def test_mix_targets_and_copies(spark):
     rows = spark.createDataFrame([(i, "w " * 10, s) for i, s in enumerate("aaaabbbbcc")] + [(99, None, None)], "doc_id int, text string, source string")
     plan = mixing.plan_mix(spark, rows)
