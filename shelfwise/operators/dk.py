@@ -52,6 +52,16 @@ def _row_lines(rows: Column) -> Column:
     )
 
 
+def section_route(title: Column) -> Column:
+    """Where a titled section goes: ``ingredients``, ``specification``, ``dropped`` or ``description``."""
+    return (
+        F.when(_eq(title, P.DK_INGREDIENTS_TITLE), "ingredients")
+        .when(_eq(title, P.DK_SPEC_TITLE), "specification")
+        .when(F.coalesce(title.isin(*P.DK_DROPPED_TITLES), F.lit(False)), "dropped")
+        .otherwise("description")
+    )
+
+
 def section_parts(sections: Column) -> Column:
     """Description parts in page order, by section title.
 
@@ -60,14 +70,11 @@ def section_parts(sections: Column) -> Column:
     the read-more link) and then its styled two-cell rows.
     """
     def part(s: Column) -> Column:
-        title = s["title"]
-        is_dropped = F.lit(False)
-        for t in P.DK_DROPPED_TITLES:
-            is_dropped = is_dropped | _eq(title, t)
+        route = section_route(s["title"])
         block = F.replace(non_empty_stripped_join(s["tab_nodes"], "\n "), F.lit(P.DK_READ_MORE), F.lit(""))
         return (
-            F.when(_eq(title, P.DK_INGREDIENTS_TITLE) | is_dropped, F.array().cast("array<string>"))
-            .when(_eq(title, P.DK_SPEC_TITLE), _row_lines(s["table_rows"]))
+            F.when(route.isin("ingredients", "dropped"), F.array().cast("array<string>"))
+            .when(route == "specification", _row_lines(s["table_rows"]))
             .otherwise(F.concat(F.array(block), _row_lines(s["styled_rows"])))
         )
 

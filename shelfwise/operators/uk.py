@@ -38,13 +38,30 @@ def _has(m: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
 
 
-def _key_label(title: Column) -> Column:
+def key_label(title: Column) -> Column:
     out = F.when(F.lit(False), F.lit(None))
     for part, label in P.UK_KEY_LABELS:
         out = out.when(contains_text(title, part), F.lit(label))
     return out.otherwise(title)
 
 
+def entry_route(title: Column) -> Column:
+    """Where an information entry goes, by its title-cased key.
+
+    ``dropped``, ``ingredients``, ``specification`` (dimensions) or ``description``.
+    """
+    key = key_label(title)
+    dimension = F.lit(False)
+    for name in P.UK_DIMENSION_KEYS:
+        dimension = dimension | contains_text(key, name)
+    return (
+        F.when(contains_text(title, "Uses"), "dropped")
+        .when(contains_text(key, "Ingredients"), "ingredients")
+        .when(dimension, "specification")
+        .otherwise("description")
+    )
+
+
 def parse_uk_documents(responses: DataFrame, requests: DataFrame | None) -> DataFrame:
     """Decoded uk product responses with the parsed document and the request's brand."""
     docs = payloads(responses, "uk", "product", keep_undecodable=True)
@@ -117,7 +134,7 @@ def uk_fields(docs: DataFrame) -> DataFrame:
     on_sale = _has(pm, "formattedOldValue")
     raw_price = F.when(on_sale, pm["formattedOldValue"]).otherwise(pm["formattedValue"])
     raw_sale = F.when(on_sale, F.coalesce(pm["formattedValue"], F.lit("N/A")))
-    kept = F.filter(F.col("titled"), lambda e: ~contains_text(e["title"], "Uses"))
+    kept = F.filter(F.col("titled"), lambda e: entry_route(e["title"]) != "dropped")
     s3 = s2.select(
         "*",
         raw_price.alias("raw_price"),
@@ -125,7 +142,8 @@ def uk_fields(docs: DataFrame) -> DataFrame:
         F.transform(
             kept,
             lambda e: F.struct(
-                _key_label(e["title"]).alias("key"),
+                key_label(e["title"]).alias("key"),
+                entry_route(e["title"]).alias("route"),
                 F.replace(
                     F.regexp_replace(e["raw_value"], r"(?d)(?<=/p/)(.*?/.*?)/", ""), F.col("short"), F.lit("")
                 ).alias("value"),
@@ -158,29 +176,20 @@ def uk_fields(docs: DataFrame) -> DataFrame:
         .when(~_has(sel, "variantOptionQualifiers"), F.lit("missing variantOptionQualifiers"))
     )
 
-    items = F.col("items")
-
-    def is_ingr(e: Column) -> Column:
-        return contains_text(e["key"], "Ingredients")
-
-    def is_dim(e: Column) -> Column:
-        out = F.lit(False)
-        for k in P.UK_DIMENSION_KEYS:
-            out = out | contains_text(e["key"], k)
-        return out
+    def routed(route: str) -> Column:
+        return F.filter("items", lambda e: e["route"] == route)
 
-    ingr = F.filter(items, is_ingr)
+    ingr = routed("ingredients")
     active = F.filter(ingr, lambda e: contains_text(e["value"], P.UK_ACTIVE_LABEL))
     full = F.filter(ingr, lambda e: ~contains_text(e["value"], P.UK_ACTIVE_LABEL))
     key_ingredients = strip(
         F.replace(F.try_element_at(active, F.lit(-1))["value"], F.lit(P.UK_ACTIVE_LABEL + ":"), F.lit(""))
     )
     full_ingredients = strip(F.regexp_replace(F.try_element_at(full, F.lit(-1))["value"], r"(?d)<.*?>", " "))
-    rest = F.filter(items, lambda e: ~is_ingr(e))
-    spec = F.transform(F.filter(rest, is_dim), lambda e: F.concat(e["key"], F.lit(": "), e["value"]))
+    spec = F.transform(routed("specification"), lambda e: F.concat(e["key"], F.lit(": "), e["value"]))
     parts = F.concat(
         F.array(F.col("short")),
-        F.transform(F.filter(rest, lambda e: ~is_dim(e)), lambda e: F.concat(e["key"], F.lit("\n"), e["value"])),
+        F.transform(routed("description"), lambda e: F.concat(e["key"], F.lit("\n"), e["value"])),
         F.array(F.concat(F.lit("Product Specification:\n "), F.array_join(spec, ", "))),
     )
     descriptions = F.regexp_replace(

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.sizes import size_from_text as size_pattern
 from shelfwise.functions.sizes import size_from_unit_price as unit_price_size
+from shelfwise.functions.text import title_case
 from shelfwise.operators.de import brand_from_url as de_brand
 from shelfwise.operators.de import clean_description
 from shelfwise.operators.details import conform_details
+from shelfwise.operators.dk import dk_pages, section_route
+from shelfwise.operators.uk import entry_route, key_label, parse_uk_documents
 from shelfwise.plans.catalogue import latest_fetch_day, parsed_shop_fields
 from shelfwise.sources.responses import read_table
 
@@ -197,45 +200,16 @@ def conform_details_all(spark: SparkSession, root: str) -> DataFrame:
 
 def route_sections(spark: SparkSession, root: str) -> DataFrame:
     """How each titled section (dk) or information entry (uk) is routed, and its output key."""
-    from shelfwise import profiles as P
-    from shelfwise.functions.text import contains_text, title_case
-    from shelfwise.operators.dk import dk_pages
-
     responses = read_table(spark, root, "crawl_responses")
-    dk = dk_pages(responses).select("seq", F.posexplode("sections").alias("pos", "s"))
-    title = F.col("s.title")
-    dropped = F.lit(False)
-    for t in P.DK_DROPPED_TITLES:
-        dropped = dropped | F.coalesce(title == t, F.lit(False))
-    dk_route = (
-        F.when(F.coalesce(title == P.DK_INGREDIENTS_TITLE, F.lit(False)), F.lit("ingredients"))
-        .when(F.coalesce(title == P.DK_SPEC_TITLE, F.lit(False)), F.lit("specification"))
-        .when(dropped, F.lit("dropped"))
-        .otherwise(F.lit("description"))
-    )
-    dk_out = dk.select("seq", F.lit("dk").alias("profile"), "pos", title.alias("key"), dk_route.alias("route"))
-
-    from shelfwise.operators.uk import parse_uk_documents
-
+    dk = dk_pages(responses).select("seq", F.lit("dk").alias("profile"), F.posexplode("sections").alias("pos", "s"))
     uk = parse_uk_documents(responses, None).select(
-        "seq", F.posexplode_outer("doc.productInformation.entry").alias("pos", "e")
-    ).filter(F.col("e").isNotNull())
-    key = title_case(F.col("e")["key"])
-    label = F.when(F.lit(False), F.lit(None))
-    for part, lab in P.UK_KEY_LABELS:
-        label = label.when(contains_text(key, part), F.lit(lab))
-    renamed = label.otherwise(key)
-    dims = F.lit(False)
-    for k in P.UK_DIMENSION_KEYS:
-        dims = dims | contains_text(renamed, k)
-    uk_route = (
-        F.when(contains_text(key, "Uses"), F.lit("dropped"))
-        .when(contains_text(renamed, "Ingredients"), F.lit("ingredients"))
-        .when(dims, F.lit("specification"))
-        .otherwise(F.lit("description"))
+        "seq", F.lit("uk").alias("profile"), F.posexplode("doc.productInformation.entry").alias("pos", "e")
+    )
+    title = title_case(F.col("e.key"))
+    return (
+        dk.select("seq", "profile", "pos", F.col("s.title").alias("key"), section_route(F.col("s.title")).alias("route"))
+        .unionByName(uk.where("e is not null").select("seq", "profile", "pos", key_label(title).alias("key"), entry_route(title).alias("route")))
     )
-    uk_out = uk.select("seq", F.lit("uk").alias("profile"), "pos", renamed.alias("key"), uk_route.alias("route"))
-    return dk_out.unionByName(uk_out)
 
 
 # HTML page kinds and the profile field lists that read them.

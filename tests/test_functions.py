@@ -43,6 +43,12 @@ def test_strip_removes_unicode_space(spark):
         ("Set 3 St. extra", "de", "3 St."),
         ("Duft 1.7 fl. oz", "uk", "1.7 fl. oz"),
         ("Nothing here", "de", None),
+        ("Badesalt 1,25 kg", "dk", "1,25 kg"),
+        ("Sæt 30 mlx", "dk", None),
+        ("Olie 15 g Mini 30 ml", "de", "15 g "),
+        ("Pack of 3 stk.", "uk", None),
+        ("", "uk", None),
+        (None, "dk", None),
     ],
 )
 def test_size_patterns(spark, text, profile, expected):
