@@ -67,3 +67,17 @@ def test_unknown_declarations_are_comments():
     from shelfwise.sources.html import parse_html, texts_under
 
     assert texts_under(parse_html("<p>a</p><![foo><p>b</p><![if x]>c")) == ["a", "b", "c"]
+
+
+def test_batches_are_read_a_few_pages_at_a_time():
+    import pyarrow as pa
+
+    from shelfwise.sources.html import PAGES_AT_ONCE, read_batches
+
+    n = 3 * PAGES_AT_ONCE + 7
+    pages = pa.RecordBatch.from_pydict({"id": list(range(n)), "text": [f"<p>{i}</p>" for i in range(n - 1)] + [None]})
+    schema = pa.schema([("id", pa.int64()), ("p", pa.string())])
+    parts = list(read_batches(iter([pages]), (Field("p", "p"),), "text", ["id"], schema))
+    assert max(part.num_rows for part in parts) <= PAGES_AT_ONCE
+    rows = [(r["id"], r["p"]) for part in parts for r in part.to_pylist()]
+    assert rows == [(i, str(i)) for i in range(n - 1)] + [(n - 1, None)]
