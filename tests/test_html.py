@@ -81,3 +81,17 @@ def test_batches_are_read_a_few_pages_at_a_time():
     assert max(part.num_rows for part in parts) <= PAGES_AT_ONCE
     rows = [(r["id"], r["p"]) for part in parts for r in part.to_pylist()]
     assert rows == [(i, str(i)) for i in range(n - 1)] + [(n - 1, None)]
+
+
+def test_page_trees_are_freed_at_once():
+    import gc
+
+    from shelfwise.sources.html import Node
+
+    gc.collect()
+    gc.disable()
+    try:
+        extract_fields(SNIPPET, (Field("t", "li a", "each_text"),))
+        assert not [o for o in gc.get_objects() if isinstance(o, Node)]
+    finally:
+        gc.enable()
