@@ -95,3 +95,21 @@ def test_page_trees_are_freed_at_once():
         assert not [o for o in gc.get_objects() if isinstance(o, Node)]
     finally:
         gc.enable()
+
+
+@pytest.mark.parametrize("text", [
+    '<DIV Class="a" class="b">x</DIV>y', '<div class="a>b">x</div >y', "<div class='a'>x</div>y", '<div class="a&amp;b">x</div>y',
+    '<div class="a"id="b">x</div>y', "<div class=a hidden>x</div>y", '<div class="a"/>x</div>y', '<script src="a"><p class="b">x</p></script>y',
+    '<title class="a">x<b>z</title>y', '<div class="a\n">x</div x>y', '<div class="">x', '<div class="a',
+])
+def test_plain_tags_read_like_any_others(text, monkeypatch):
+    from shelfwise.sources import html as source
+
+    def tree(node):
+        return node if isinstance(node, str) else (node.tag, node.attrs, [tree(c) for c in node.children])
+
+    short = tree(source.parse_html(text))
+    never = re.compile(r"(?!)")
+    monkeypatch.setattr(source, "_PLAIN_START", never)
+    monkeypatch.setattr(source, "_PLAIN_END", never)
+    assert short == tree(source.parse_html(text))
