@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 import shelfwise.plans.catalogue as catalogue
+from shelfwise.plans.fields import product_names
 
 
 def test_failed_shop_does_not_block_others(spark, sf001, workdir, monkeypatch):
@@ -40,3 +41,17 @@ def test_workflow_with_no_accepted_pages_leaves_empty_tables(spark, sf001, workd
     listing = catalogue.all_shops_catalogue_job(spark, sf001, out_root=workdir, table="workflow_empty_details")
     assert listing.count() == 0
     assert listing.columns == ["retailer_locale", "retailer_locale_name", "brand_name", "product_name", "product_url", "scrape_date"]
+
+
+def test_shops_are_parsed_at_the_same_time(spark, sf001, monkeypatch):
+    from threading import Barrier
+
+    real, together = catalogue.parsed_shop_fields, Barrier(3, timeout=60)
+
+    def waiting(*args):
+        together.wait()
+        return real(*args)
+
+    monkeypatch.setattr(catalogue, "parsed_shop_fields", waiting)
+    names = product_names(spark, sf001)
+    assert {r["profile"] for r in names.select("profile").distinct().collect()} == {"dk", "de", "uk"}
