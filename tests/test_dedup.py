@@ -56,7 +56,8 @@ def test_a_stream_emits_each_get_once_over_batches_and_restarts(spark, workdir):
         [(7, "GET", "https://shop/b", 1), (8, "GET", "https://shop/c", 2), (9, "GET", "https://shop/c", 2)],
     ]
     for i, piece in enumerate(pieces[:2]):
-        requests(spark, *piece).write.parquet(f"{landing}/crawl_requests-{i}.parquet")
+        # One file each, so that a piece is one micro-batch.
+        requests(spark, *piece).coalesce(1).write.parquet(f"{landing}/crawl_requests-{i}.parquet")
     jobs.stream_request_dedup(spark, landing, landing, out, files_per_trigger=1)
     requests(spark, *pieces[2]).write.parquet(f"{landing}/crawl_requests-2.parquet")
     for _ in range(2):
