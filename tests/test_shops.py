@@ -258,3 +258,25 @@ def test_de_state_ends_with_its_script_and_quoted_null_is_no_ingredient(spark):
     row = build(spark, "de", [(1, 101, "de", "product", f"{DE}/a/b/p-1/", 200, page)]).details.first()
     assert (row["price"], row["sale"], row["sale_price"], row["full_ingredients"]) == ("19.9", "N", "N/A", "N/A")
     assert row["descriptions"].endswith("Characteristics\n  Typ: trocken,normal")
+
+
+def test_rules_read_shared_values_instead_of_repeating_them(spark):
+    # one made-up page each; only the plans matter
+    pages = S.responses(spark, [(1, 101, "de", "product", f"{DE}/a/b/p-1", 200, ""), (2, 102, "uk", "product", "u", 200, "{}")])
+    spark.conf.set("spark.sql.debug.maxToStringFields", "2000")
+    try:
+        de, uk = (shop_fields(pages, None, S.profiles(spark), p)._jdf.queryExecution().optimizedPlan().toString() for p in ("de", "uk"))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    # the decimal comma of a size
+    assert de.count(r"(?<=\d),") == 1
+    # the document's top level: read for its only value and for the number of values
+    assert uk.count("(allowSingleQuotes,false)") == 2
+
+
+@pytest.mark.parametrize("profile, first", [("de", "no variant id"), ("uk", "body is not a JSON object")])
+def test_null_empty_and_repeated_pages_each_keep_a_row(spark, profile, first):
+    # made-up bodies: empty, missing, not UTF-8, and the empty one again
+    rows = [(seq, None, profile, "product", "u", 200, text) for seq, text in ((1, ""), (2, None), (3, b"\xff"), (1, ""))]
+    found = shop_fields(S.responses(spark, rows), None, S.profiles(spark), profile).select("seq", "reject_reason").collect()
+    assert sorted(map(tuple, found)) == [(1, first), (1, first), (2, "body is not valid UTF-8"), (3, "body is not valid UTF-8")]
