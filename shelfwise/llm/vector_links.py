op13_metric_range_join: look further only at vectors near the threshold

Symptom: comparing vectors takes far more Python CPU than computing their cosines.
Evidence: the stage that compares tiles took 21 s of the query's 40 s in tasks over 51,282 vectors. After each matrix product, several passes went over every pair of the tile, though few pairs come near the threshold.
Fix: 128 vectors at a time are compared with the tile's other side, and only rows and columns with a score near the threshold are tested, counted and grouped.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 556 -> 388 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 12791 -> 4425 s, shuffle 36.10 -> 36.10 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 73 -> 46 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 436 -> 338 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -31,6 +31,8 @@ from shelfwise.session import ship_package, written
 
 #: Vectors per cell and side of a tile, and the most pivots that are sent to the tasks.
 TILE, MOST_PIVOTS = 4096, 4096
+#: Vectors compared at a time with the other side of a tile.
+ROWS = 128
 #: More than the rounding error of an angle, and of a cosine.
 ANGLE_ERROR, COSINE_ERROR = 1e-6, 1e-12
 
@@ -65,19 +67,26 @@ def linked(owners: pd.DataFrame, members: pd.DataFrame, least: float) -> pd.Data
     inner = (members["home"] == members["cell"]).to_numpy()
     n, other_n = np.zeros(len(ids), "int64"), np.zeros(len(other_ids), "int64")
     partner, group = np.full(len(ids), -1), np.arange(len(other_ids))
-    for start in range(0, len(ids), 512):
-        rows = slice(start, start + 512)
-        score = left[rows] @ right.T
+    for start in range(0, len(ids), ROWS):
+        score = left[start : start + ROWS] @ right.T
+        # Few vectors come this close to any other, so only their rows and columns are looked at further.
+        near = score >= least - 2 * COSINE_ERROR
+        rows, columns = (np.flatnonzero(near.any(axis=axis)) for axis in (1, 0))
+        if not len(rows):
+            continue
+        score = score[np.ix_(rows, columns)]
+        rows += start
         link = score >= least
         for i, j in zip(*np.nonzero(np.abs(score - least) <= COSINE_ERROR)):
-            link[i, j] = cosine(owners["embedding"].iat[start + i], members["embedding"].iat[j]) >= least
+            link[i, j] = cosine(owners["embedding"].iat[rows[i]], members["embedding"].iat[columns[j]]) >= least
         # A pair within the cell appears twice, once from each side.
-        link &= np.where(inner, other_ids < ids[rows, None], other_ids != ids[rows, None])
-        n[rows] = link @ other_copies
-        other_n += copies[rows] @ link
+        own, other = ids[rows, None], other_ids[columns]
+        link &= np.where(inner[columns], other < own, other != own)
+        n[rows] = link @ other_copies[columns]
+        other_n[columns] += copies[rows] @ link
         for i in np.flatnonzero(link.any(axis=1)):
-            met = np.flatnonzero(link[i])
-            partner[start + i] = met[0]
+            met = columns[link[i]]
+            partner[rows[i]] = met[0]
             groups = np.unique(group[met])
             if len(groups) > 1:
                 renamed = np.arange(len(group))

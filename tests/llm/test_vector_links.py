@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from shelfwise.llm import queries
+from shelfwise.llm import queries, vector_links
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, id int, cell string"
 
@@ -63,3 +65,16 @@ def test_exact_threshold_short_vectors_and_chains(spark, workdir):
 def test_no_vectors(spark, workdir):
     assert groups(spark, workdir, []) == []
     assert groups(spark, f"{workdir}/null", [(1, None)]) == [(1, 0, 1, True)]
+
+
+def test_vectors_without_links_take_little_memory():
+    """Only scores are held for all pairs of some rows; a tile has no other arrays of that size."""
+    random = np.random.default_rng(3)
+    vectors = pd.DataFrame({"embedding": list(random.normal(size=(4096, 32)).astype(np.float32)), "id": range(4096), "copies": 1, "home": 0, "cell": 0})
+    vectors.at[4000, "embedding"] = vectors.at[7, "embedding"] * 2
+    tracemalloc.start()
+    found = vector_links.linked(vectors, vectors, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(found["id"], found["n"])) == [(7, 1), (4000, 1)] and set(found["root"]) == {7}
+    assert peak < 8 * 512 * 4096
