op8_parity_sketch_join: move only the texts that are compared

Symptom: grouping near duplicates shuffles several times the size of the documents.
Evidence: event logs over 0.10 GB of documents show 766 MB shuffled. Four steps moved the whole corpus, 464 MB together, to fetch at most 2,843 of 47,257 texts each.
Fix: documents are first filtered where they are read, by the hash buckets of the texts to compare. At most 2^20 buckets are broadcast, however large the tables are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1186 -> 1141 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9309 -> 7551 s, shuffle 57.50 -> 30.05 GB, spill 0.00 -> 0.00 GB, read 42.10 -> 42.11 GB, longest task 49 -> 41 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 1867 -> 1603 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -40,6 +40,8 @@ from shelfwise.session import fresh_dir, ship_package
 SHINGLE = 5
 PERCENT = 80
 TILE = 4096
+#: Most hash buckets by which texts are picked before a join; with far more texts to pick, most pass.
+BUCKETS = 1 << 20
 _BAND = 1.7
 
 
@@ -283,6 +285,20 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
+def _asked_for(documents: DataFrame, ends: DataFrame) -> DataFrame:
+    """The documents that may be among the ``keeper, keeper_key`` of ``ends``, and few others.
+
+    Only a small part of all texts is ever compared. The others are dropped where they are read, before a
+    join moves them. Hash buckets tell them apart: there are never more than ``BUCKETS`` to broadcast.
+    """
+
+    def bucket(*key: str) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(BUCKETS))
+
+    asked = ends.select(bucket("keeper", "keeper_key").alias("bucket")).distinct()
+    return documents.join(F.broadcast(asked), bucket("doc_id", "text_key") == F.col("bucket"), "left_semi")
+
+
 def _grouped(spark: SparkSession, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``doc_id, text_key, n_shingles, component`` for each row; an empty set has no component."""
     ship_package(spark)
@@ -303,9 +319,9 @@ def _grouped(spark: SparkSession, documents: DataFrame, shingle: int, percent: i
     sketches = sets.groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("bits").alias("bits"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(keepers, "set_id")
+        ends = written(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(keepers, "set_id"), f"{name}-ends")
         own = F.col("doc_id").eqNullSafe(F.col("keeper")) & (F.col("text_key") == F.col("keeper_key"))
-        texts = written(given.join(ends, own).select("set_id", "text").dropDuplicates(["set_id"]), f"{name}-texts")
+        texts = written(_asked_for(given, ends).join(ends, own).select("set_id", "text").dropDuplicates(["set_id"]), f"{name}-texts")
         return written(_verified(pairs, texts, shingle, percent), name)
 
     def joined(groups: DataFrame, edges: DataFrame, name: str) -> DataFrame:
